@@ -33,9 +33,13 @@ def append_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("received_
 
 
 def write_partitioned(df: DataFrame, path: str, by: Sequence[str] = ("received_date",),
-                      sort_by: Sequence[str] = ("date",)) -> None:
-    """Writes a whole new table at ``path`` partitioned by ``by`` (fails if it exists)."""
-    _layout(df, by, sort_by).write.mode("errorifexists").partitionBy(*by).parquet(path)
+                      sort_by: Sequence[str] = ("date",), mode: str = "errorifexists") -> None:
+    """Writes a whole table at ``path`` partitioned by ``by``.
+
+    By default it fails if the table exists; ``mode="overwrite"`` replaces it
+    as a whole, for rebuilds.
+    """
+    _layout(df, by, sort_by).write.mode(mode).partitionBy(*by).parquet(path)
 
 
 def _sql_literal(value, dtype: T.DataType) -> str:

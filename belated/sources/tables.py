@@ -15,8 +15,8 @@ def table_path(tables_dir: str, name: str) -> str:
 
 def read_parquet(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
     """A Parquet table or folder with a declared schema: no inference, and partition folders
-    (``key=value``) below ``path`` come back as typed columns."""
-    return spark.read.schema(schema).parquet(path)
+    (``key=value``) below ``path`` come back as typed columns, in the schema's order."""
+    return spark.read.schema(schema).parquet(path).select(*schema.fieldNames())
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
