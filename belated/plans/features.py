@@ -5,9 +5,10 @@ from __future__ import annotations
 from collections.abc import Iterable
 
 from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from belated.constants import MAX_LAG_DAYS, PRODUCT_KEYS, TOKEN_SEPARATOR
-from belated.operators.events import affected_window, drop_late, project_events
+from belated.operators.events import affected_window, drop_late, product_mentions, project_events
 from belated.operators.features import funnel, normalize_products, partial_counts, report_totals
 
 
@@ -17,6 +18,19 @@ def feature_partials(events: DataFrame, keys: Iterable[str] = PRODUCT_KEYS, sep:
     return partial_counts(drop_late(project_events(events), max_lag), keys, sep)
 
 
+def mention_rows(events: DataFrame, keys: Iterable[str] = PRODUCT_KEYS, sep: str = TOKEN_SEPARATOR,
+                 max_lag: int = MAX_LAG_DAYS) -> DataFrame:
+    """One row per product mention of kept events, shaped like a partial with ``count`` 1.
+
+    Summing these gives the same funnel as summing stored partials, without
+    materialising the per-arrival-day counts first.
+    """
+    kept = drop_late(project_events(events), max_lag)
+    mentions = product_mentions(kept, keys, sep, carry=("e_key", "date", "country", "os", "received_date"),
+                                key_name="feature", token_name="value")
+    return mentions.withColumn("count", F.lit(1).cast("bigint"))
+
+
 def report_from_partials(partials: DataFrame, require_all: bool = True, keep_null_keys: bool = False) -> DataFrame:
     """Funnel, normalising and 'All' totals over whatever partials are given."""
     return report_totals(normalize_products(funnel(partials, require_all=require_all, keep_null_keys=keep_null_keys)))
@@ -37,7 +51,7 @@ def feature_report_from_events(events: DataFrame, start, end=None, keys: Iterabl
                                sep: str = TOKEN_SEPARATOR, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
     """The feature report computed straight from raw events, with no stored feature store.
 
-    The window filter sits on grouping columns of the partial counts, so Spark
-    pushes it through the aggregation into the event scan.
+    Mentions feed the funnel's single aggregation directly (two shuffles in
+    all), and the window and stage filters reach the event scan.
     """
-    return feature_report(feature_partials(events, keys, sep, max_lag), start, end, max_lag=max_lag)
+    return feature_report(mention_rows(events, keys, sep, max_lag), start, end, max_lag=max_lag)
