@@ -62,6 +62,10 @@ ACTIVE_USERS = T.StructType([
     T.StructField("latest", T.BooleanType()),
 ])
 
+# The two reports as computed, before publishing adds the ``latest`` flag.
+FEATURE_REPORT = T.StructType([f for f in EVENT_COUNT.fields if f.name != "latest"])
+USER_REPORT = T.StructType([f for f in ACTIVE_USERS.fields if f.name != "latest"])
+
 PRODUCT_CATALOG = T.StructType([
     T.StructField("product_guid", _S),
     T.StructField("segment_key", _S),
