@@ -6,6 +6,8 @@ with the affected rows swapped.  Arrivals 2024-03-01 to 2024-03-07 restate
 event days from 2024-01-31 (weeks from Monday 2024-01-29).
 """
 
+import datetime as dt
+
 from belated.jobs.reports_sql import (_CONSOLIDATED, _CUBE, _KEPT, _NORMALIZED, _PARTIALS_FROM_EVENTS, _TOKENS,
                                       _funnel, _user_report)
 
@@ -118,3 +120,82 @@ WHERE (duration = 'daily' AND date < DATE '2024-01-02') OR (duration = 'weekly'
 UNION ALL
 SELECT *, true AS latest FROM fresh
 """
+
+
+# --- one refresh per arrival day, 2024-03-01 through 2024-03-07 in order ----------------------------
+
+def _feature_report_over(source: str, lo: str, hi: str, rhi: str) -> str:
+    """Feature report SQL for event days ``lo``..``hi`` of ``source``, arrivals ``lo``..``rhi``."""
+    windowed = f"""windowed AS (
+  SELECT * FROM {source}
+  WHERE date BETWEEN DATE '{lo}' AND DATE '{hi}' AND received_date BETWEEN DATE '{lo}' AND DATE '{rhi}'
+)"""
+    return "WITH " + windowed + ",\n" + _funnel("windowed") + ",\n" + _NORMALIZED + ",\n" + _CUBE + _CONSOLIDATED
+
+
+def _fresh_partials_of(day: str) -> str:
+    kept = f"""kept AS (
+  SELECT * FROM app_events
+  WHERE received_date = DATE '{day}' AND f_timestamp_day IS NOT NULL
+    AND date_diff('day', f_timestamp_day, received_date) BETWEEN 0 AND 30
+)"""
+    return "WITH " + kept + ",\n" + _TOKENS + ",\n" + _PARTIALS_FROM_EVENTS + "\nSELECT * FROM partials"
+
+
+def _shift(day: str, days: int) -> str:
+    return (dt.date.fromisoformat(day) + dt.timedelta(days=days)).isoformat()
+
+
+def _monday(day: str) -> str:
+    d = dt.date.fromisoformat(day)
+    return (d - dt.timedelta(days=d.weekday())).isoformat()
+
+
+_SEQUENTIAL_DAYS = [f"2024-03-0{i}" for i in range(1, 8)]
+
+
+def _sequential_feature_refresh() -> str:
+    ctes = ["store_0 AS MATERIALIZED (SELECT * FROM feature_partials)",
+            "published_0 AS MATERIALIZED (SELECT * FROM event_count)"]
+    for k, day in enumerate(_SEQUENTIAL_DAYS, start=1):
+        lo, rhi = _shift(day, -30), _shift(day, 30)
+        ctes.append(f"""store_{k} AS MATERIALIZED (
+  SELECT * FROM store_{k - 1} WHERE received_date <> DATE '{day}'
+  UNION ALL SELECT * FROM ({_fresh_partials_of(day)})
+)""")
+        ctes.append(f"""published_{k} AS MATERIALIZED (
+  SELECT * FROM published_{k - 1} WHERE date NOT BETWEEN DATE '{lo}' AND DATE '{day}'
+  UNION ALL SELECT *, true AS latest FROM ({_feature_report_over(f"store_{k}", lo, day, rhi)})
+)""")
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM published_{len(_SEQUENTIAL_DAYS)}"
+
+
+def _sequential_user_refresh() -> str:
+    ctes = ["store_0 AS MATERIALIZED (SELECT * FROM device_presence)",
+            "published_0 AS MATERIALIZED (SELECT * FROM active_users)"]
+    for k, day in enumerate(_SEQUENTIAL_DAYS, start=1):
+        lo, rhi = _shift(day, -30), _shift(day, 30)
+        presence = f"""p AS (
+  SELECT DISTINCT date, f_device_id, received_date FROM store_{k}
+  WHERE date BETWEEN DATE '{lo}' AND DATE '{day}' AND received_date BETWEEN DATE '{lo}' AND DATE '{rhi}'
+)"""
+        report = _user_report(presence).replace("ORDER BY date, duration", "")
+        ctes.append(f"""store_{k} AS MATERIALIZED (
+  SELECT * FROM store_{k - 1} WHERE received_date <> DATE '{day}'
+  UNION ALL
+  SELECT DISTINCT f_timestamp_day AS date, f_device_id, received_date FROM app_events
+  WHERE received_date = DATE '{day}' AND f_timestamp_day IS NOT NULL
+    AND date_diff('day', f_timestamp_day, received_date) BETWEEN 0 AND 30
+)""")
+        ctes.append(f"""published_{k} AS MATERIALIZED (
+  SELECT * FROM published_{k - 1}
+  WHERE NOT ((duration = 'daily' AND date BETWEEN DATE '{lo}' AND DATE '{day}')
+          OR (duration = 'weekly' AND date BETWEEN DATE '{_monday(lo)}' AND DATE '{day}'))
+  UNION ALL SELECT *, true AS latest FROM ({report})
+)""")
+    return "WITH " + ",\n".join(ctes) + f"\nSELECT * FROM published_{len(_SEQUENTIAL_DAYS)}"
+
+
+SEQUENTIAL_FEATURE_REFRESH_SQL = _sequential_feature_refresh()
+
+SEQUENTIAL_USER_REFRESH_SQL = _sequential_user_refresh()

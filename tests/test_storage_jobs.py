@@ -20,6 +20,8 @@ CASES = [
     (S.user_rebuild, Q.USER_REBUILD_SQL),
     (S.late_event_quarantine, Q.LATE_EVENT_QUARANTINE_SQL),
     (S.user_backfill, Q.USER_BACKFILL_SQL),
+    (S.sequential_feature_refresh, Q.SEQUENTIAL_FEATURE_REFRESH_SQL),
+    (S.sequential_user_refresh, Q.SEQUENTIAL_USER_REFRESH_SQL),
 ]
 
 
