@@ -9,6 +9,7 @@ from belated.constants import CAPTURE
 from belated.functions.products import feature_name as feature_name_of
 from belated.functions.products import product_id as product_id_of
 from belated.functions.products import sku_or_item as sku_or_item_of
+from belated.operators import catalog as cat
 from belated.operators import events as ev
 from belated.operators import features as fe
 from belated.operators import quality as qa
@@ -277,3 +278,20 @@ def approx_daily_active(spark: SparkSession, tables_dir: str) -> DataFrame:
 def approx_weekly_active(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Estimated distinct active devices per Monday week (1% relative standard deviation)."""
     return qa.approx_active(_events(spark, tables_dir), "weekly")
+
+
+# --- product catalog ------------------------------------------------------------------------------
+
+def brand_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tryout, capture and save counts per event day and brand over the whole feature store."""
+    return cat.brand_funnel(fe.funnel(_partials(spark, tables_dir)), read_table(spark, tables_dir, "product_catalog"))
+
+
+def unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Product ids in the feature store that the product catalog does not list."""
+    return cat.unknown_products(_partials(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"))
+
+
+def top_tried_products(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products most tried on per event day, over the whole feature store."""
+    return cat.top_tried_products(fe.normalize_products(fe.funnel(_partials(spark, tables_dir))))

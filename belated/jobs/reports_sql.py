@@ -342,3 +342,31 @@ SELECT received_date,
        (count(*) - count(DISTINCT event_id))::BIGINT AS repeated_rows
 FROM lagged GROUP BY received_date
 """
+
+
+# --- product catalog ----------------------------------------------------------------------------
+
+BRAND_FUNNEL_SQL = "WITH " + _funnel("feature_partials") + """
+SELECT f.date, c.brand_name, sum(f.tryout_count)::BIGINT AS tryout_count,
+       sum(f.capture_count)::BIGINT AS capture_count, sum(f.save_count)::BIGINT AS save_count
+FROM funnel f JOIN product_catalog c ON lower(f.value) = c.product_guid
+GROUP BY f.date, c.brand_name
+"""
+
+UNKNOWN_PRODUCTS_SQL = """
+SELECT lower(value) AS product_guid, sum(count)::BIGINT AS mentions FROM feature_partials
+WHERE lower(value) NOT IN (SELECT product_guid FROM product_catalog)
+GROUP BY lower(value)
+"""
+
+TOP_TRIED_PRODUCTS_SQL = "WITH " + _funnel("feature_partials") + ",\n" + _NORMALIZED + """,
+totals AS (
+  SELECT date, feature, value, sku_or_item, sum(tryout_count)::BIGINT AS tryout_count
+  FROM normalized GROUP BY date, feature, value, sku_or_item
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY date ORDER BY tryout_count DESC, feature, value, sku_or_item) AS rank
+  FROM totals
+)
+SELECT date, rank::INTEGER AS rank, feature, value, sku_or_item, tryout_count FROM ranked WHERE rank <= 10
+"""

@@ -50,6 +50,9 @@ CASES = [
     (R.scan_partitioned, Q.SCAN_PARTITIONED_SQL),
     (R.arrival_lag_profile, Q.ARRIVAL_LAG_PROFILE_SQL),
     (R.arrival_day_quality, Q.ARRIVAL_DAY_QUALITY_SQL),
+    (R.brand_funnel, Q.BRAND_FUNNEL_SQL),
+    (R.unknown_products, Q.UNKNOWN_PRODUCTS_SQL),
+    (R.top_tried_products, Q.TOP_TRIED_PRODUCTS_SQL),
 ]
 
 ORDERED = {R.user_report, R.user_report_from_events, R.user_report_distinct_devices, R.user_report_keep_empty,
