@@ -39,13 +39,14 @@ def user_report(presence: DataFrame, start, end=None, *, distinct_devices: bool
     * ``whole_weeks``: weekly rows cover whole Monday-to-Sunday weeks.
     """
     lo, hi, rlo, rhi = window_bounds(start, end if end is not None else start, max_lag)
-    daily_rows = _between(presence, lo, hi, rlo, rhi)
+    # One distinct pass over the window; every branch below starts from its exchange.
+    daily_rows = _between(presence, lo, hi, rlo, rhi).distinct()
     if whole_weeks:
         wlo, whi = monday_of(lo), sunday_of(hi)
-        weekly_rows = _between(presence, wlo, whi, wlo, whi + dt.timedelta(days=max_lag))
+        weekly_rows = _between(presence, wlo, whi, wlo, whi + dt.timedelta(days=max_lag)).distinct()
     else:
         weekly_rows = daily_rows
-    daily_firsts = first_seen(presence if full_history else daily_rows)
+    daily_firsts = first_seen(presence.select(*PRESENCE_KEYS) if full_history else daily_rows)
     weekly_firsts = daily_firsts if (full_history or not whole_weeks) else first_seen(weekly_rows)
     daily = join_active_new(daily_active(daily_rows, distinct_devices), new_per_period(daily_firsts, DAILY),
                             DAILY, keep_empty)
@@ -55,7 +56,7 @@ def user_report(presence: DataFrame, start, end=None, *, distinct_devices: bool
 
 def user_report_all(presence: DataFrame) -> DataFrame:
     """The user report over a whole store with no window, so new means first seen ever."""
-    rows = presence.select(*PRESENCE_KEYS)
+    rows = presence.select(*PRESENCE_KEYS).distinct()
     firsts = first_seen(rows)
     daily = join_active_new(daily_active(rows), new_per_period(firsts, DAILY), DAILY)
     weekly = join_active_new(weekly_active(rows), new_per_period(firsts, WEEKLY), WEEKLY)

@@ -138,9 +138,10 @@ class PresenceStoreUpdate:
                         touched: list) -> None:
         # A device's first day can only move earlier; the day it left loses a new device.
         devices = new.select("f_device_id").distinct()
-        before = store.where(F.col(BATCH) < F.lit(batch_id))
-        moved = (before.join(devices, _null_safe(before, devices, ["f_device_id"]), "left_semi")
-                 .groupBy("f_device_id").agg(F.min("date").alias("d")))
+        # Aggregate before joining: a hot device collapses to one row per task on the map side.
+        before = (store.where(F.col(BATCH) < F.lit(batch_id)).groupBy("f_device_id")
+                  .agg(F.min("date").alias("d")))
+        moved = before.join(devices, _null_safe(before, devices, ["f_device_id"]), "left_semi")
         days = sorted(set(touched) | set(_values(moved, "d")))
         weeks = sorted({monday_of(d) for d in days})
         rows = store.select(*PRESENCE_KEYS)
