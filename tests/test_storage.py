@@ -125,3 +125,24 @@ def test_user_rows_in_range_starts_weekly_on_monday():
     cond = rf.user_rows_in_range(D(2024, 1, 31), D(2024, 3, 7))
     text = str(cond)
     assert "2024-01-29" in text and "2024-01-31" in text
+
+
+def test_day_by_day_refresh_equals_rebuild(spark, scratch):
+    # Arrivals on three consecutive days, every event day covered by a later arrival.
+    def ev(rec, day, stage, ids):
+        return {"received_date": rec, "f_timestamp_day": day, "e_key": stage, "f_country": "US", "f_os": "iOS",
+                "e_segment_map": {"lipstick_sku_guid": ids}}
+    rows = []
+    for rec in (D(2024, 3, 1), D(2024, 3, 2), D(2024, 3, 3)):
+        for day in (D(2024, 2, 28), D(2024, 3, 1), rec):
+            for stage in ("YMK_Tryout", "YMK_Capture", "YMK_Save"):
+                rows.append(ev(rec, day, stage, "p^q" if rec.day % 2 else "p"))
+    events_path = f"{scratch}/events"
+    raw_events(spark, rows).write.parquet(events_path)
+    store, published = f"{scratch}/store", f"{scratch}/published"
+    days = [D(2024, 3, 1), D(2024, 3, 2), D(2024, 3, 3)]
+    rf.run_daily(spark, lambda d: rf.refresh_features(spark, events_path, store, published, d, d), days,
+                 f"{scratch}/progress")
+    daily = read_parquet(spark, published, schemas.EVENT_COUNT).drop("latest")
+    rebuilt = rf.rebuild_features(spark, events_path, f"{scratch}/s2", f"{scratch}/p2")
+    assert_same_rows(spark_rows(daily), spark_rows(rebuilt))
