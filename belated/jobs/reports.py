@@ -3,7 +3,6 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
 from belated.constants import CAPTURE
 from belated.functions.products import feature_name as feature_name_of
