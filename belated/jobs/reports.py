@@ -291,6 +291,11 @@ def unknown_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     return cat.unknown_products(_partials(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"))
 
 
+def retired_product_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Mentions in the feature store of products after their catalog retirement date."""
+    return cat.retired_product_mentions(_partials(spark, tables_dir), read_table(spark, tables_dir, "product_catalog"))
+
+
 def top_tried_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten products most tried on per event day, over the whole feature store."""
     return cat.top_tried_products(fe.normalize_products(fe.funnel(_partials(spark, tables_dir))))

@@ -1,4 +1,4 @@
-"""Reference SQL for the read-only jobs, in DuckDB's dialect, over views named after the tables.
+"""Expected-result SQL for the read-only jobs, in DuckDB's dialect, over views named after the tables.
 
 Each statement spells its job out the plain way (stage joins, a grouped cube,
 explicit distincts), independent of the Spark plans in ``reports.py``, so that
@@ -359,6 +359,14 @@ WHERE lower(value) NOT IN (SELECT product_guid FROM product_catalog)
 GROUP BY lower(value)
 """
 
+RETIRED_PRODUCT_MENTIONS_SQL = """
+SELECT c.product_guid, c.brand_name, c.retired_on, sum(p.count)::BIGINT AS mentions,
+       min(p.date) AS first_date, max(p.date) AS last_date
+FROM feature_partials p JOIN product_catalog c ON lower(p.value) = c.product_guid
+WHERE c.retired_on IS NOT NULL AND p.date > c.retired_on
+GROUP BY c.product_guid, c.brand_name, c.retired_on
+"""
+
 TOP_TRIED_PRODUCTS_SQL = "WITH " + _funnel("feature_partials") + ",\n" + _NORMALIZED + """,
 totals AS (
   SELECT date, feature, value, sku_or_item, sum(tryout_count)::BIGINT AS tryout_count

@@ -1,4 +1,4 @@
-"""Reference SQL for the store-maintaining jobs, in DuckDB's dialect.
+"""Expected-result SQL for the store-maintaining jobs, in DuckDB's dialect.
 
 Each statement states the table a job leaves behind directly from the source
 tables: the store with the arrival days replaced, then the published report

@@ -28,6 +28,20 @@ def unknown_products(partials: DataFrame, catalog: DataFrame) -> DataFrame:
     return ids.join(catalog.select("product_guid"), "product_guid", "left_anti")
 
 
+def retired_product_mentions(partials: DataFrame, catalog: DataFrame) -> DataFrame:
+    """Mentions of products on event days after the catalog retired them.
+
+    Either the catalog's retirement date is wrong or devices report products
+    they should no longer offer; both are worth a look.
+    """
+    retired = catalog.where(F.col("retired_on").isNotNull()).select("product_guid", "brand_name", "retired_on")
+    joined = partials.join(retired, F.lower(partials["value"]) == retired["product_guid"], "inner").where(
+        F.col("date") > F.col("retired_on"))
+    return joined.groupBy("product_guid", "brand_name", "retired_on").agg(
+        F.sum("count").cast("bigint").alias("mentions"), F.min("date").alias("first_date"),
+        F.max("date").alias("last_date"))
+
+
 def top_tried_products(normalized: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products most tried on per event day, summed over country and OS.
 

@@ -28,7 +28,6 @@ def spark():
                .config("spark.sql.adaptive.enabled", "true")
                .config("spark.sql.warehouse.dir", os.path.join(scratch, "warehouse"))
                .config("spark.checkpoint.dir", os.path.join(scratch, "checkpoints"))
-               .config("spark.driver.extraJavaOptions", f"-Dderby.system.home={scratch}")
                .getOrCreate())
     session.sparkContext.setLogLevel("ERROR")
     yield session
@@ -47,5 +46,5 @@ def sf01() -> str:
 
 @pytest.fixture(scope="session")
 def odd() -> str:
-    return os.path.join(os.path.dirname(data_root().rstrip("/")), "odd") if not os.path.isdir(
-        os.path.join(data_root(), "odd")) else os.path.join(data_root(), "odd")
+    """A small copy of the tables with nulls, repeated rows and repeated keys."""
+    return os.path.join(data_root(), "odd")

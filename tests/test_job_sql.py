@@ -1,4 +1,4 @@
-"""Each read-only job against its reference SQL run by DuckDB over the same tables."""
+"""Each read-only job against its expected-result SQL run by DuckDB over the same tables."""
 
 from __future__ import annotations
 
@@ -53,6 +53,7 @@ CASES = [
     (R.brand_funnel, Q.BRAND_FUNNEL_SQL),
     (R.unknown_products, Q.UNKNOWN_PRODUCTS_SQL),
     (R.top_tried_products, Q.TOP_TRIED_PRODUCTS_SQL),
+    (R.retired_product_mentions, Q.RETIRED_PRODUCT_MENTIONS_SQL),
 ]
 
 ORDERED = {R.user_report, R.user_report_from_events, R.user_report_distinct_devices, R.user_report_keep_empty,
@@ -61,7 +62,7 @@ ORDERED = {R.user_report, R.user_report_from_events, R.user_report_distinct_devi
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_job_matches_reference_sql(spark, request, folder, job, sql):
+def test_job_matches_its_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
     df = job(spark, tables_dir)
     cols, expected = duck_rows(tables_dir, sql)

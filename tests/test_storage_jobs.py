@@ -1,4 +1,4 @@
-"""Store-maintaining jobs against reference SQL that states the resulting tables directly."""
+"""Store-maintaining jobs against SQL that states the resulting tables directly."""
 
 from __future__ import annotations
 
@@ -27,7 +27,7 @@ CASES = [
 
 @pytest.mark.parametrize("folder", ["sf01", "odd"])
 @pytest.mark.parametrize("job,sql", CASES, ids=[c[0].__name__ for c in CASES])
-def test_storage_job_matches_reference_sql(spark, request, folder, job, sql):
+def test_storage_job_matches_its_sql(spark, request, folder, job, sql):
     tables_dir = request.getfixturevalue(folder)
     df = job(spark, tables_dir)
     cols, expected = duck_rows(tables_dir, sql)
