@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Iterable
 
 from pyspark.errors import AnalysisException
@@ -58,6 +59,13 @@ def _dates_in(col: str, days: Iterable) -> Column:
     return F.col(col).isin([as_date(d) for d in days])
 
 
+def _could_hold(days: list, max_lag: int, span: int = 0) -> Column:
+    """Arrival days that can hold rows of the given event days (or of weeks ``span`` days long):
+    a partition filter, so restating a batch never scans the whole store."""
+    lo, hi = min(days), max(days) + dt.timedelta(days=span + max_lag)
+    return F.col("received_date").between(as_date(lo), as_date(hi))
+
+
 class FeatureStoreUpdate:
     """``foreachBatch`` handler: appends each batch's partials; optionally restates the report.
 
@@ -79,7 +87,8 @@ class FeatureStoreUpdate:
             days = _values(partials, "date")
             if not days:
                 return
-            stored = read_store(spark, self.store, schemas.FEATURE_PARTIALS).where(_dates_in("date", days))
+            stored = read_store(spark, self.store, schemas.FEATURE_PARTIALS).where(
+                _could_hold(days, self.max_lag) & _dates_in("date", days))
             fresh = report_from_partials(stored.drop(BATCH))
             replace_partitions(spark, fresh, self.report, schemas.FEATURE_REPORT, ["date"], _dates_in("date", days))
         finally:
@@ -129,7 +138,7 @@ class PresenceStoreUpdate:
             new.unpersist()
 
     def _restate_daily(self, spark: SparkSession, store: DataFrame, touched: list) -> None:
-        counts = (store.where(_dates_in("date", touched)).groupBy("date")
+        counts = (store.where(_could_hold(touched, self.max_lag) & _dates_in("date", touched)).groupBy("date")
                   .agg(F.count(F.lit(1)).alias("active_users_count")))
         schema = T.StructType([schemas.USER_REPORT["date"], schemas.USER_REPORT["active_users_count"]])
         replace_partitions(spark, counts, self.daily, schema, ["date"], _dates_in("date", touched))
@@ -146,11 +155,12 @@ class PresenceStoreUpdate:
         weeks = sorted({monday_of(d) for d in days})
         rows = store.select(*PRESENCE_KEYS)
         firsts = first_seen(rows)
-        daily_active = rows.where(_dates_in("date", days)).groupBy("date").agg(
+        daily_active = rows.where(_could_hold(days, self.max_lag) & _dates_in("date", days)).groupBy("date").agg(
             F.count(F.lit(1)).alias("active_users_count"))
         daily_new = firsts.where(_dates_in("first_date", days)).groupBy(F.col("first_date").alias("date")).agg(
             F.count(F.lit(1)).alias("new_users_count"))
-        weekly_rows = rows.select(week_start("date").alias("date"), "f_device_id").where(_dates_in("date", weeks))
+        weekly_rows = (rows.where(_could_hold(weeks, self.max_lag, span=6))
+                       .select(week_start("date").alias("date"), "f_device_id").where(_dates_in("date", weeks)))
         weekly_active = weekly_rows.distinct().groupBy("date").agg(F.count(F.lit(1)).alias("active_users_count"))
         weekly_new = firsts.where(_dates_in("first_week", weeks)).groupBy(F.col("first_week").alias("date")).agg(
             F.count(F.lit(1)).alias("new_users_count"))
