@@ -13,13 +13,16 @@ from pyspark.sql import types as T
 from belated import schemas
 from belated.constants import DAILY, MAX_LAG_DAYS, PRODUCT_KEYS, TOKEN_SEPARATOR, WEEKLY
 from belated.functions.dates import as_date, monday_of, week_start
-from belated.operators.users import PRESENCE_KEYS, first_seen
+from belated.operators.users import PRESENCE_KEYS
 from belated.plans.features import feature_partials, report_from_partials
 from belated.plans.users import presence_rows
 from belated.sources.store import replace_partitions
 
 BATCH = "batch_id"
 
+# Per-batch changes of a device's first event day, kept by the stream user report.
+FIRST_SEEN = T.StructType([T.StructField("f_device_id", T.StringType()), T.StructField("first_date", T.DateType())])
+
 
 def with_batch(schema: T.StructType) -> T.StructType:
     """A store schema plus the micro-batch id folder level."""
@@ -108,12 +111,16 @@ class PresenceStoreUpdate:
 
     A row already stored by an earlier batch is not added again, so the store
     stays distinct however often an upload is repeated.  Optionally restates
-    the daily active table and the user report for the periods the batch changes.
+    the daily active table and the user report for the periods the batch
+    changes; the report keeps a ``first_seen`` table of (device, first day)
+    changes per batch, so new-device counts never rescan the presence store.
     """
 
     def __init__(self, store: str, daily: str | None = None, report: str | None = None,
-                 max_lag: int = MAX_LAG_DAYS):
-        self.store, self.daily, self.report, self.max_lag = store, daily, report, max_lag
+                 first_seen: str | None = None, max_lag: int = MAX_LAG_DAYS):
+        if report is not None and first_seen is None:
+            raise ValueError("a stream user report needs a first_seen table location")
+        self.store, self.daily, self.report, self.first_seen, self.max_lag = store, daily, report, first_seen, max_lag
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
@@ -145,24 +152,34 @@ class PresenceStoreUpdate:
 
     def _restate_report(self, spark: SparkSession, store: DataFrame, new: DataFrame, batch_id: int,
                         touched: list) -> None:
-        # A device's first day can only move earlier; the day it left loses a new device.
-        devices = new.select("f_device_id").distinct()
-        # Aggregate before joining: a hot device collapses to one row per task on the map side.
-        before = (store.where(F.col(BATCH) < F.lit(batch_id)).groupBy("f_device_id")
-                  .agg(F.min("date").alias("d")))
-        moved = before.join(devices, _null_safe(before, devices, ["f_device_id"]), "left_semi")
-        days = sorted(set(touched) | set(_values(moved, "d")))
+        # First days only move earlier.  Record, per batch, the devices whose first day
+        # appeared or moved; the day a device left loses one new device.
+        firsts = read_store(spark, self.first_seen, FIRST_SEEN)
+        prior = (firsts.where(F.col(BATCH) < F.lit(batch_id)).groupBy("f_device_id")
+                 .agg(F.min("first_date").alias("p")))
+        mins = new.groupBy("f_device_id").agg(F.min("date").alias("d"))
+        joined = mins.join(prior, _null_safe(mins, prior, ["f_device_id"]), "left")
+        changed = joined.where(F.col("p").isNull() | (F.col("d") < F.col("p"))).select(
+            mins["f_device_id"], F.col("d"), F.col("p")).persist()
+        try:
+            (changed.select("f_device_id", F.col("d").alias("first_date")).write.mode("overwrite")
+             .parquet(f"{self.first_seen}/{BATCH}={batch_id}"))
+            days = sorted(set(touched) | set(_values(changed, "p")))
+        finally:
+            changed.unpersist()
         weeks = sorted({monday_of(d) for d in days})
+        current = (read_store(spark, self.first_seen, FIRST_SEEN).groupBy("f_device_id")
+                   .agg(F.min("first_date").alias("first_date")))
+        current = current.select("f_device_id", "first_date", week_start("first_date").alias("first_week"))
         rows = store.select(*PRESENCE_KEYS)
-        firsts = first_seen(rows)
         daily_active = rows.where(_could_hold(days, self.max_lag) & _dates_in("date", days)).groupBy("date").agg(
             F.count(F.lit(1)).alias("active_users_count"))
-        daily_new = firsts.where(_dates_in("first_date", days)).groupBy(F.col("first_date").alias("date")).agg(
+        daily_new = current.where(_dates_in("first_date", days)).groupBy(F.col("first_date").alias("date")).agg(
             F.count(F.lit(1)).alias("new_users_count"))
         weekly_rows = (rows.where(_could_hold(weeks, self.max_lag, span=6))
                        .select(week_start("date").alias("date"), "f_device_id").where(_dates_in("date", weeks)))
         weekly_active = weekly_rows.distinct().groupBy("date").agg(F.count(F.lit(1)).alias("active_users_count"))
-        weekly_new = firsts.where(_dates_in("first_week", weeks)).groupBy(F.col("first_week").alias("date")).agg(
+        weekly_new = current.where(_dates_in("first_week", weeks)).groupBy(F.col("first_week").alias("date")).agg(
             F.count(F.lit(1)).alias("new_users_count"))
         fresh = (daily_active.join(daily_new, "date").select("date", F.lit(DAILY).alias("duration"),
                                                             "active_users_count", "new_users_count")

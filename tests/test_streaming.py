@@ -54,7 +54,7 @@ def test_repeated_upload_in_later_batch_adds_no_presence(spark, work):
     landing, store, daily, report = f"{work}/landing", f"{work}/store", f"{work}/daily", f"{work}/report"
     _land(events, landing)
     _land(events.where(F.col("received_date") == F.lit(D(2024, 1, 1))), landing)
-    handler = st.PresenceStoreUpdate(store, daily=daily, report=report)
+    handler = st.PresenceStoreUpdate(store, daily=daily, report=report, first_seen=f"{work}/first_seen")
     st.run_available(st.event_stream(spark, landing, 2), handler, f"{work}/ckpt")
     presence = up.presence_rows(events)
     stored = st.current_presence(spark, store)
