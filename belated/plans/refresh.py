@@ -105,14 +105,19 @@ def refresh_features(spark: SparkSession, events_path: str, store_path: str, pub
 
 
 def refresh_users(spark: SparkSession, events_path: str, store_path: str, published_path: str,
-                  start, end=None, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
+                  start, end=None, max_lag: int = MAX_LAG_DAYS, **report_options) -> DataFrame:
     """The daily user update: ingest arrivals ``start``..``end``, then restate the days from
-    ``start - max_lag`` and the weeks from that day's Monday, through ``end``."""
+    ``start - max_lag`` and the weeks from that day's Monday, through ``end``.
+
+    ``report_options`` are those of :func:`belated.plans.users.user_report`.
+    With ``full_history`` and ``whole_weeks`` on, refreshing every arrival day
+    in order leaves the same table as a rebuild with the same options.
+    """
     s, e = check_range(start, end)
     ingest_users(spark, events_path, store_path, s, e)
     store = scan_partitioned(spark, store_path, schemas.DEVICE_PRESENCE)
     lo = s - dt.timedelta(days=max_lag)
-    publish_user_report(spark, user_report(store, s, e, max_lag=max_lag), published_path,
+    publish_user_report(spark, user_report(store, s, e, max_lag=max_lag, **report_options), published_path,
                         user_rows_in_range(lo, e))
     return read_parquet(spark, published_path, schemas.ACTIVE_USERS)
 

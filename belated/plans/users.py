@@ -54,12 +54,16 @@ def user_report(presence: DataFrame, start, end=None, *, distinct_devices: bool
     return order_report(daily.unionByName(weekly))
 
 
-def user_report_all(presence: DataFrame) -> DataFrame:
-    """The user report over a whole store with no window, so new means first seen ever."""
+def user_report_all(presence: DataFrame, distinct_devices: bool = False, keep_empty: bool = False) -> DataFrame:
+    """The user report over a whole store with no window, so new means first seen ever.
+
+    ``distinct_devices`` and ``keep_empty`` correct the daily count and empty
+    periods as in :func:`user_report`.
+    """
     rows = presence.select(*PRESENCE_KEYS).distinct()
     firsts = first_seen(rows)
-    daily = join_active_new(daily_active(rows), new_per_period(firsts, DAILY), DAILY)
-    weekly = join_active_new(weekly_active(rows), new_per_period(firsts, WEEKLY), WEEKLY)
+    daily = join_active_new(daily_active(rows, distinct_devices), new_per_period(firsts, DAILY), DAILY, keep_empty)
+    weekly = join_active_new(weekly_active(rows), new_per_period(firsts, WEEKLY), WEEKLY, keep_empty)
     return order_report(daily.unionByName(weekly))
 
 

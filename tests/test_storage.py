@@ -146,3 +146,19 @@ def test_day_by_day_refresh_equals_rebuild(spark, scratch):
     daily = read_parquet(spark, published, schemas.EVENT_COUNT).drop("latest")
     rebuilt = rf.rebuild_features(spark, events_path, f"{scratch}/s2", f"{scratch}/p2")
     assert_same_rows(spark_rows(daily), spark_rows(rebuilt))
+
+
+def test_corrected_day_by_day_user_refresh_equals_rebuild(spark, scratch):
+    from tests.fixtures import user_fixture
+    from belated.plans import users as up
+    events = user_fixture(spark)
+    events_path = f"{scratch}/events"
+    events.write.parquet(events_path)
+    days = sorted({r.received_date for r in events.select("received_date").distinct().collect()})
+    store, published = f"{scratch}/store", f"{scratch}/published"
+    options = dict(distinct_devices=True, keep_empty=True, full_history=True, whole_weeks=True)
+    rf.run_daily(spark, lambda d: rf.refresh_users(spark, events_path, store, published, d, d, **options),
+                 days, f"{scratch}/progress")
+    daily = read_parquet(spark, published, schemas.ACTIVE_USERS).drop("latest")
+    rebuilt = up.user_report_all(up.presence_rows(events), distinct_devices=True, keep_empty=True)
+    assert_same_rows(spark_rows(daily), spark_rows(rebuilt))
