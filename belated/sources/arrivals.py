@@ -70,6 +70,7 @@ def scan_arrival_folders(spark: SparkSession, root: str, start=None, end=None) -
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
         return spark.createDataFrame([], schemas.APP_EVENTS)
-    stamped = files.withColumn(
-        "received_date", F.to_date(F.regexp_extract(F.col("_metadata.file_path"), day_pattern, 1), "yyyy-MM-dd"))
+    # A folder named like a date that is not one (2024-13-45) gives a null day, not an error.
+    day_text = F.regexp_extract(F.col("_metadata.file_path"), day_pattern, 1)
+    stamped = files.withColumn("received_date", F.try_to_date(day_text, "yyyy-MM-dd"))
     return stamped.select(*schemas.APP_EVENTS.fieldNames())

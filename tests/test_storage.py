@@ -28,7 +28,7 @@ def _landing(spark, root, days_rows):
     for day, rows, nested in days_rows:
         df = raw_events(spark, rows).drop("received_date")
         path = f"{root}/{day.isoformat()}" + ("/a_complex_time=1_0330" if nested else "")
-        df.write.parquet(path)
+        df.write.mode("append").parquet(path)
 
 
 def test_check_range():
@@ -48,6 +48,10 @@ def test_scan_arrival_folders(spark, scratch):
     assert every.count() == 4
     assert scan_arrival_folders(spark, root, "2025-01-01", "2025-01-02").count() == 0
     assert every.columns == schemas.APP_EVENTS.fieldNames()
+    _landing(spark, root, [(D(2024, 3, 1), [row], False)])
+    raw_events(spark, [row]).drop("received_date").write.parquet(f"{root}/2024-13-45")
+    days = sorted((r.received_date is None, r.received_date or D.min) for r in scan_arrival_folders(spark, root).collect())
+    assert len(days) == 6 and days[-1][0]
 
 
 def test_scan_arrivals_prunes_to_range(spark, sf01):
