@@ -46,8 +46,9 @@ def top_tried_products(normalized: DataFrame, k: int = 10) -> DataFrame:
     """The ``k`` products most tried on per event day, summed over country and OS.
 
     Ties are broken by feature, id and kind so the ranking is deterministic.
-    The limit is the point of the report; the ranking runs over per-day
-    product totals, already aggregated.
+    The limit is the point of the report.  Spark plans ``row_number() <= k``
+    as a partial top-k on each map task before the shuffle on date, so a day
+    with many products never reaches one task whole.
     """
     totals = normalized.groupBy("date", "feature", "value", "sku_or_item").agg(
         F.sum("tryout_count").cast("bigint").alias("tryout_count"))

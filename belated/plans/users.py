@@ -39,7 +39,7 @@ def user_report(presence: DataFrame, start, end=None, *, distinct_devices: bool
     * ``whole_weeks``: weekly rows cover whole Monday-to-Sunday weeks.
     """
     lo, hi, rlo, rhi = window_bounds(start, end if end is not None else start, max_lag)
-    # One distinct pass over the window; every branch below starts from its exchange.
+    # Distinct window rows; Catalyst drops the distinct under branches that ignore repeats.
     daily_rows = _between(presence, lo, hi, rlo, rhi).distinct()
     if whole_weeks:
         wlo, whi = monday_of(lo), sunday_of(hi)
