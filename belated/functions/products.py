@@ -27,8 +27,13 @@ def distinct_tokens(value: str | Column, sep: str = TOKEN_SEPARATOR) -> Column:
     """
     v = _col(value)
     q = _quoted(sep)
-    only_separators = v.rlike("\\A(?:" + q + ")+\\z")
-    stripped = F.regexp_replace(v, "(?:" + q + ")+\\z", "")
+    if len(sep) == 1:
+        # One-character separator: trimming it from the right is exactly "drop trailing empty tokens".
+        stripped = F.rtrim(v, F.lit(sep))
+        only_separators = (stripped == F.lit("")) & (v != F.lit(""))
+    else:
+        stripped = F.regexp_replace(v, "(?:" + q + ")+\\z", "")
+        only_separators = v.rlike("\\A(?:" + q + ")+\\z")
     return F.when(only_separators, F.array().cast("array<string>")).otherwise(
         F.array_distinct(F.split(stripped, q)))
 

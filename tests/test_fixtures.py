@@ -182,3 +182,11 @@ def test_total_cell_is_sum_of_base_cells(spark, sf01):
     total = report.where((F.col("country") == "All") & (F.col("os") == "All") & (F.col("feature") == "All")
                          & (F.col("value") == "All")).select("date", "sku_or_item", F.col("tryout_count").alias("t"))
     assert_same_rows(spark_rows(base), spark_rows(total))
+
+
+def test_token_rules_with_a_longer_separator(spark):
+    from belated.functions.products import distinct_tokens
+    cases = [("a||b||a", ["a", "b"]), ("a||", ["a"]), ("||", []), ("||a", ["", "a"]), ("", [""]), ("a|b", ["a|b"])]
+    df = spark.createDataFrame([(v,) for v, _ in cases], "v string")
+    got = [sorted(r.t) for r in df.select(distinct_tokens("v", "||").alias("t")).collect()]
+    assert got == [e for _, e in cases]
