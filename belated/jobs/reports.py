@@ -299,3 +299,8 @@ def retired_product_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 def top_tried_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten products most tried on per event day, over the whole feature store."""
     return cat.top_tried_products(fe.normalize_products(fe.funnel(_partials(spark, tables_dir))))
+
+
+def funnel_by_app_version(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Tryout, capture and save mentions per event day and app version, from raw events."""
+    return feature_plan.funnel_by_app_version(_events(spark, tables_dir))

@@ -378,3 +378,23 @@ ranked AS (
 )
 SELECT date, rank::INTEGER AS rank, feature, value, sku_or_item, tryout_count FROM ranked WHERE rank <= 10
 """
+
+
+FUNNEL_BY_APP_VERSION_SQL = "WITH " + _KEPT + """,
+entries AS (
+  SELECT e_key, f_timestamp_day AS date, f_app_version, unnest(map_entries(e_segment_map)) AS kv FROM kept
+),
+tokens AS (
+  SELECT e_key, date, f_app_version,
+         unnest(list_distinct(CASE WHEN regexp_matches(kv.value, '^\\^+$') THEN []::VARCHAR[]
+                                   ELSE string_split(regexp_replace(kv.value, '\\^+$', ''), '^') END)) AS value
+  FROM entries
+  WHERE kv.key IN """ + _PRODUCT_KEYS_SQL + """ AND kv.value IS NOT NULL
+)
+SELECT date, f_app_version,
+       count(*) FILTER (WHERE e_key = 'YMK_Tryout')::BIGINT AS tryout_count,
+       count(*) FILTER (WHERE e_key = 'YMK_Capture')::BIGINT AS capture_count,
+       count(*) FILTER (WHERE e_key = 'YMK_Save')::BIGINT AS save_count
+FROM tokens WHERE e_key IN ('YMK_Tryout', 'YMK_Capture', 'YMK_Save')
+GROUP BY date, f_app_version
+"""

@@ -127,3 +127,17 @@ def report_totals(normalized: DataFrame, fixed: Sequence[str] = ("date", "sku_or
     expanded = normalized.select(*fixed, *measures, F.inline(F.array(*variants)))
     keys = [c for c in REPORT_KEYS if c in (*fixed, *dims)]
     return expanded.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
+
+
+def stage_mentions_by(mentions: DataFrame, keys: Sequence[str], stages: Sequence[str] = STAGES,
+                      stage_columns: Sequence[str] | None = None) -> DataFrame:
+    """Product mentions per stage for any grouping of mention rows (no all-stage requirement).
+
+    Rows of other event names are dropped first; a group appears if it has a
+    mention in at least one stage, and a stage without mentions counts 0.
+    """
+    if stage_columns is None:
+        stage_columns = [STAGE_COLUMNS.get(s, s.lower() + "_count") for s in stages]
+    df = mentions.where(F.col("e_key").isin(list(stages)))
+    return df.groupBy(*keys).agg(*[F.count(F.when(F.col("e_key") == F.lit(s), F.lit(1))).cast("bigint").alias(c)
+                                   for s, c in zip(stages, stage_columns)])

@@ -9,7 +9,8 @@ from pyspark.sql import functions as F
 
 from belated.constants import MAX_LAG_DAYS, PRODUCT_KEYS, TOKEN_SEPARATOR
 from belated.operators.events import affected_window, drop_late, product_mentions, project_events
-from belated.operators.features import funnel, normalize_products, partial_counts, report_totals
+from belated.operators.features import (funnel, normalize_products, partial_counts, report_totals,
+                                        stage_mentions_by)
 
 
 def feature_partials(events: DataFrame, keys: Iterable[str] = PRODUCT_KEYS, sep: str = TOKEN_SEPARATOR,
@@ -55,3 +56,15 @@ def feature_report_from_events(events: DataFrame, start, end=None, keys: Iterabl
     all), and the window and stage filters reach the event scan.
     """
     return feature_report(mention_rows(events, keys, sep, max_lag), start, end, max_lag=max_lag)
+
+
+def funnel_by_app_version(events: DataFrame, keys: Iterable[str] = PRODUCT_KEYS, sep: str = TOKEN_SEPARATOR,
+                          max_lag: int = MAX_LAG_DAYS) -> DataFrame:
+    """Tryout, capture and save mentions per event day and app version, over every kept event.
+
+    Shows whether a release changed how far users get in the funnel; a null
+    version is a group of its own.
+    """
+    kept = drop_late(events.withColumn("date", F.col("f_timestamp_day")), max_lag)
+    mentions = product_mentions(kept, keys, sep, carry=("e_key", "date", "f_app_version"))
+    return stage_mentions_by(mentions, ["date", "f_app_version"])
