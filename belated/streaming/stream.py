@@ -73,7 +73,8 @@ class FeatureStoreUpdate:
     """``foreachBatch`` handler: appends each batch's partials; optionally restates the report.
 
     With ``report`` set, the feature report rows of every event day the batch
-    touched are recomputed from the whole store and swapped in.
+    touched are recomputed from all stored partials of those days (read from
+    the arrival partitions that can hold them) and swapped in.
     """
 
     def __init__(self, store: str, report: str | None = None, keys: Iterable[str] = PRODUCT_KEYS,
