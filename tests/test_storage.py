@@ -166,3 +166,18 @@ def test_corrected_day_by_day_user_refresh_equals_rebuild(spark, scratch):
     daily = read_parquet(spark, published, schemas.ACTIVE_USERS).drop("latest")
     rebuilt = up.user_report_all(up.presence_rows(events), distinct_devices=True, keep_empty=True)
     assert_same_rows(spark_rows(daily), spark_rows(rebuilt))
+
+
+def test_failed_publish_keeps_old_rows(spark, scratch):
+    published = f"{scratch}/published"
+    old = spark.createDataFrame(
+        [(D(2024, 3, 1), "US", "iOS", "lipstick", "A", "sku", 1, 1, 1, False),
+         (D(2024, 3, 2), "US", "iOS", "lipstick", "A", "sku", 2, 2, 2, True)], schemas.EVENT_COUNT)
+    append_partitioned(old, published, by=["date"], sort_by=[])
+    before = spark_rows(read_parquet(spark, published, schemas.EVENT_COUNT))
+    # The fresh rows fail while being computed, in the middle of the write.
+    fresh = old.drop("latest").withColumn("tryout_count", F.when(F.col("save_count") > 0, F.raise_error(
+        F.lit("computation failed"))).otherwise(F.col("tryout_count")).cast("bigint"))
+    with pytest.raises(Exception):
+        rf.publish_feature_report(spark, fresh, published, D(2024, 3, 1), D(2024, 3, 2))
+    assert_same_rows(spark_rows(read_parquet(spark, published, schemas.EVENT_COUNT)), before)
