@@ -36,7 +36,9 @@ def arrival_day_quality(events: DataFrame, keys: Iterable[str] = PRODUCT_KEYS,
     """
     keys = list(dict.fromkeys(keys))
     lag = arrival_lag("received_date", "f_timestamp_day")
-    null_values = F.size(F.map_filter("e_segment_map", lambda k, v: k.isin(keys) & v.isNull()))
+    # A null map has no entries; say so explicitly, as legacy settings make size(null) -1.
+    null_values = F.when(F.col("e_segment_map").isNull(), F.lit(0)).otherwise(
+        F.size(F.map_filter("e_segment_map", lambda k, v: k.isin(keys) & v.isNull())))
     return events.groupBy("received_date").agg(
         F.count(F.lit(1)).alias("row_count"),
         _count_when(lag.between(0, max_lag)).alias("kept_rows"),

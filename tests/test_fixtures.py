@@ -190,3 +190,18 @@ def test_token_rules_with_a_longer_separator(spark):
     df = spark.createDataFrame([(v,) for v, _ in cases], "v string")
     got = [sorted(r.t) for r in df.select(distinct_tokens("v", "||").alias("t")).collect()]
     assert got == [e for _, e in cases]
+
+
+def test_quality_counts_do_not_depend_on_ansi_mode(spark):
+    from belated.operators.quality import arrival_day_quality
+    rows = [{"received_date": DAY, "f_timestamp_day": DAY, "event_id": 1, "e_segment_map": None},
+            {"received_date": DAY, "f_timestamp_day": DAY, "event_id": 1, "e_segment_map": {"lipstick_sku_guid": None}}]
+    events = raw_events(spark, rows)
+    previous = spark.conf.get("spark.sql.ansi.enabled")
+    try:
+        for ansi in ("true", "false"):
+            spark.conf.set("spark.sql.ansi.enabled", ansi)
+            r = arrival_day_quality(events).collect()[0]
+            assert (r.row_count, r.null_map_rows, r.null_value_entries, r.repeated_rows) == (2, 1, 1, 1)
+    finally:
+        spark.conf.set("spark.sql.ansi.enabled", previous)
