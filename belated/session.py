@@ -1,24 +1,28 @@
 """Where jobs keep the tables they write when the caller gives no location.
 
-Jobs never invent a machine-local folder: scratch tables go under the shared
-folder the cluster names in ``spark.checkpoint.dir`` (or the context's
-checkpoint directory), which every executor can reach.
+Scratch tables go under the shared folder the cluster names in
+``spark.checkpoint.dir`` (or the context's checkpoint directory), which every
+executor can reach.  Only a local-mode session without one gets a temporary
+folder of its own; on a cluster a missing setting is an error, since a
+machine-local folder is not visible to other executors.
 """
 
 from __future__ import annotations
 
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
 
 
 def shared_dir(spark: SparkSession) -> str:
-    """The session's shared checkpoint folder; an error if none is configured."""
-    found = spark.conf.get("spark.checkpoint.dir", None)
+    """The session's shared checkpoint folder."""
+    found = spark.conf.get("spark.checkpoint.dir", None) or spark.sparkContext.getCheckpointDir()
     if not found:
+        if not spark.sparkContext.master.startswith("local"):
+            raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
+        spark.sparkContext.setCheckpointDir(tempfile.mkdtemp(prefix="belated-checkpoints-"))
         found = spark.sparkContext.getCheckpointDir()
-    if not found:
-        raise RuntimeError("set spark.checkpoint.dir to a folder every executor can reach")
     return str(found).rstrip("/")
 
 
