@@ -37,11 +37,21 @@ def event_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFrame:
-    """A batch-folder store with its batch ids; empty before the first batch lands."""
+def read_store(spark: SparkSession, path: str, schema: T.StructType, arrivals: Iterable | None = None) -> DataFrame:
+    """A stream store with its batch ids; empty before the first batch lands.
+
+    With ``arrivals`` only those arrival-day folders are listed and read, so a
+    micro-batch's work does not grow with the number of batches stored.
+    """
     full = with_batch(schema)
+    target = path
+    if arrivals is not None:
+        days = sorted(set(arrivals))
+        if not days:
+            return spark.createDataFrame([], full)
+        target = f"{path}/received_date={{{','.join(d.isoformat() for d in days)}}}"
     try:
-        return spark.read.schema(full).parquet(path).select(*full.fieldNames())
+        return spark.read.schema(full).option("basePath", path).parquet(target).select(*full.fieldNames())
     except AnalysisException as exc:
         if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
             raise
@@ -49,8 +59,9 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType) -> DataFram
 
 
 def _write_batch(df: DataFrame, store: str, batch_id: int) -> None:
-    # The batch's own folder: a replay of the same batch replaces its earlier attempt.
-    df.write.mode("overwrite").partitionBy("received_date").parquet(f"{store}/{BATCH}={batch_id}")
+    # Leaves received_date=D/batch_id=N: a replay of the same batch replaces exactly its earlier attempt.
+    (df.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
+     .option("partitionOverwriteMode", "dynamic").partitionBy("received_date", BATCH).parquet(store))
 
 
 def _values(df: DataFrame, col: str) -> list:
@@ -62,11 +73,10 @@ def _dates_in(col: str, days: Iterable) -> Column:
     return F.col(col).isin([as_date(d) for d in days])
 
 
-def _could_hold(days: list, max_lag: int, span: int = 0) -> Column:
-    """Arrival days that can hold rows of the given event days (or of weeks ``span`` days long):
-    a partition filter, so restating a batch never scans the whole store."""
+def _arrivals_for(days: list, max_lag: int, span: int = 0) -> list[dt.date]:
+    """Arrival days that can hold rows of the given event days (or of weeks ``span`` days long)."""
     lo, hi = min(days), max(days) + dt.timedelta(days=span + max_lag)
-    return F.col("received_date").between(as_date(lo), as_date(hi))
+    return [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
 
 
 class FeatureStoreUpdate:
@@ -91,8 +101,8 @@ class FeatureStoreUpdate:
             days = _values(partials, "date")
             if not days:
                 return
-            stored = read_store(spark, self.store, schemas.FEATURE_PARTIALS).where(
-                _could_hold(days, self.max_lag) & _dates_in("date", days))
+            stored = read_store(spark, self.store, schemas.FEATURE_PARTIALS,
+                                _arrivals_for(days, self.max_lag)).where(_dates_in("date", days))
             fresh = report_from_partials(stored.drop(BATCH))
             replace_partitions(spark, fresh, self.report, schemas.FEATURE_REPORT, ["date"], _dates_in("date", days))
         finally:
@@ -129,30 +139,29 @@ class PresenceStoreUpdate:
         arrivals = _values(rows, "received_date")
         if not arrivals:
             return
-        stored = read_store(spark, self.store, schemas.DEVICE_PRESENCE)
-        earlier = stored.where(_dates_in("received_date", arrivals) & (F.col(BATCH) < F.lit(batch_id)))
+        earlier = read_store(spark, self.store, schemas.DEVICE_PRESENCE, arrivals).where(
+            F.col(BATCH) < F.lit(batch_id))
         new = rows.join(earlier, _null_safe(rows, earlier, PRESENCE_KEYS), "left_anti").persist()
         try:
             _write_batch(new, self.store, batch_id)
             touched = _values(new, "date")
             if not touched:
                 return
-            store = read_store(spark, self.store, schemas.DEVICE_PRESENCE)
             if self.daily is not None:
-                self._restate_daily(spark, store, touched)
+                self._restate_daily(spark, touched)
             if self.report is not None:
-                self._restate_report(spark, store, new, batch_id, touched)
+                self._restate_report(spark, new, batch_id, touched)
         finally:
             new.unpersist()
 
-    def _restate_daily(self, spark: SparkSession, store: DataFrame, touched: list) -> None:
-        counts = (store.where(_could_hold(touched, self.max_lag) & _dates_in("date", touched)).groupBy("date")
+    def _restate_daily(self, spark: SparkSession, touched: list) -> None:
+        store = read_store(spark, self.store, schemas.DEVICE_PRESENCE, _arrivals_for(touched, self.max_lag))
+        counts = (store.where(_dates_in("date", touched)).groupBy("date")
                   .agg(F.count(F.lit(1)).alias("active_users_count")))
         schema = T.StructType([schemas.USER_REPORT["date"], schemas.USER_REPORT["active_users_count"]])
         replace_partitions(spark, counts, self.daily, schema, ["date"], _dates_in("date", touched))
 
-    def _restate_report(self, spark: SparkSession, store: DataFrame, new: DataFrame, batch_id: int,
-                        touched: list) -> None:
+    def _restate_report(self, spark: SparkSession, new: DataFrame, batch_id: int, touched: list) -> None:
         # First days only move earlier.  Record, per batch, the devices whose first day
         # appeared or moved; the day a device left loses one new device.
         firsts = read_store(spark, self.first_seen, FIRST_SEEN)
@@ -163,8 +172,9 @@ class PresenceStoreUpdate:
         changed = joined.where(F.col("p").isNull() | (F.col("d") < F.col("p"))).select(
             mins["f_device_id"], F.col("d"), F.col("p")).persist()
         try:
-            (changed.select("f_device_id", F.col("d").alias("first_date")).write.mode("overwrite")
-             .parquet(f"{self.first_seen}/{BATCH}={batch_id}"))
+            (changed.select("f_device_id", F.col("d").alias("first_date"), F.lit(batch_id).cast("bigint").alias(BATCH))
+             .write.mode("overwrite").option("partitionOverwriteMode", "dynamic").partitionBy(BATCH)
+             .parquet(self.first_seen))
             days = sorted(set(touched) | set(_values(changed, "p")))
         finally:
             changed.unpersist()
@@ -172,13 +182,13 @@ class PresenceStoreUpdate:
         current = (read_store(spark, self.first_seen, FIRST_SEEN).groupBy("f_device_id")
                    .agg(F.min("first_date").alias("first_date")))
         current = current.select("f_device_id", "first_date", week_start("first_date").alias("first_week"))
-        rows = store.select(*PRESENCE_KEYS)
-        daily_active = rows.where(_could_hold(days, self.max_lag) & _dates_in("date", days)).groupBy("date").agg(
+        rows = read_store(spark, self.store, schemas.DEVICE_PRESENCE,
+                          _arrivals_for(weeks, self.max_lag, span=6)).select(*PRESENCE_KEYS)
+        daily_active = rows.where(_dates_in("date", days)).groupBy("date").agg(
             F.count(F.lit(1)).alias("active_users_count"))
         daily_new = current.where(_dates_in("first_date", days)).groupBy(F.col("first_date").alias("date")).agg(
             F.count(F.lit(1)).alias("new_users_count"))
-        weekly_rows = (rows.where(_could_hold(weeks, self.max_lag, span=6))
-                       .select(week_start("date").alias("date"), "f_device_id").where(_dates_in("date", weeks)))
+        weekly_rows = rows.select(week_start("date").alias("date"), "f_device_id").where(_dates_in("date", weeks))
         weekly_active = weekly_rows.distinct().groupBy("date").agg(F.count(F.lit(1)).alias("active_users_count"))
         weekly_new = current.where(_dates_in("first_week", weeks)).groupBy(F.col("first_week").alias("date")).agg(
             F.count(F.lit(1)).alias("new_users_count"))
