@@ -17,13 +17,13 @@ from pyspark.sql import functions as F
 
 from belated import schemas
 from belated.constants import DAILY, MAX_LAG_DAYS, WEEKLY
-from belated.functions.dates import as_date, monday_of, to_day
+from belated.functions.dates import as_date, monday_of, sunday_of, to_day
 from belated.operators.users import order_report
 from belated.plans.features import feature_partials, feature_report, report_from_partials
 from belated.plans.users import presence_rows, user_report, user_report_all
 from belated.sources.arrivals import check_range, scan_arrivals
 from belated.sources.store import replace_partitions, write_partitioned
-from belated.sources.tables import read_parquet, scan_partitioned
+from belated.sources.tables import read_parquet, scan_days, scan_partitioned
 
 REPORT_COLUMNS = [f.name for f in schemas.EVENT_COUNT.fields if f.name != "latest"]
 USER_REPORT_COLUMNS = [f.name for f in schemas.ACTIVE_USERS.fields if f.name != "latest"]
@@ -98,7 +98,8 @@ def refresh_features(spark: SparkSession, events_path: str, store_path: str, pub
     they can change in the published report.  An ingest error stops before publishing."""
     s, e = check_range(start, end)
     ingest_features(spark, events_path, store_path, s, e)
-    store = scan_partitioned(spark, store_path, schemas.FEATURE_PARTIALS)
+    lag = dt.timedelta(days=max_lag)
+    store = scan_days(spark, store_path, schemas.FEATURE_PARTIALS, s - lag, e + lag)
     lo, hi = feature_report_range(s, e, max_lag)
     publish_feature_report(spark, feature_report(store, s, e, max_lag=max_lag), published_path, lo, hi)
     return read_parquet(spark, published_path, schemas.EVENT_COUNT)
@@ -115,8 +116,14 @@ def refresh_users(spark: SparkSession, events_path: str, store_path: str, publis
     """
     s, e = check_range(start, end)
     ingest_users(spark, events_path, store_path, s, e)
-    store = scan_partitioned(spark, store_path, schemas.DEVICE_PRESENCE)
     lo = s - dt.timedelta(days=max_lag)
+    if report_options.get("full_history"):
+        store = scan_partitioned(spark, store_path, schemas.DEVICE_PRESENCE)
+    elif report_options.get("whole_weeks"):
+        store = scan_days(spark, store_path, schemas.DEVICE_PRESENCE, monday_of(lo),
+                          sunday_of(e) + dt.timedelta(days=max_lag))
+    else:
+        store = scan_days(spark, store_path, schemas.DEVICE_PRESENCE, lo, e + dt.timedelta(days=max_lag))
     publish_user_report(spark, user_report(store, s, e, max_lag=max_lag, **report_options), published_path,
                         user_rows_in_range(lo, e))
     return read_parquet(spark, published_path, schemas.ACTIVE_USERS)

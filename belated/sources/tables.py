@@ -2,6 +2,9 @@
 
 from __future__ import annotations
 
+import datetime as dt
+
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import types as T
 
@@ -31,3 +34,23 @@ def scan_partitioned(spark: SparkSession, path: str, schema: T.StructType = sche
     schema, so filters on them prune folders.
     """
     return read_parquet(spark, path, schema)
+
+
+def scan_days(spark: SparkSession, path: str, schema: T.StructType, lo: dt.date, hi: dt.date,
+              column: str = "received_date") -> DataFrame:
+    """The ``column=YYYY-MM-DD`` partitions of a stored table from ``lo`` to ``hi``, in one scan.
+
+    Only those folders are listed (a glob of the days), so a windowed read costs
+    the same however much history the table holds.  Missing days are no error.
+    """
+    days = [lo + dt.timedelta(days=i) for i in range((hi - lo).days + 1)]
+    if not days:
+        return spark.createDataFrame([], schema)
+    target = f"{path.rstrip('/')}/{column}={{{','.join(d.isoformat() for d in days)}}}"
+    try:
+        df = spark.read.schema(schema).option("basePath", path).parquet(target)
+    except AnalysisException as exc:
+        if "PATH_NOT_FOUND" not in str(exc) and "does not exist" not in str(exc):
+            raise
+        return spark.createDataFrame([], schema)
+    return df.select(*schema.fieldNames())

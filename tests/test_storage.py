@@ -181,3 +181,15 @@ def test_failed_publish_keeps_old_rows(spark, scratch):
     with pytest.raises(Exception):
         rf.publish_feature_report(spark, fresh, published, D(2024, 3, 1), D(2024, 3, 2))
     assert_same_rows(spark_rows(read_parquet(spark, published, schemas.EVENT_COUNT)), before)
+
+
+def test_scan_days_reads_only_the_range(spark, scratch):
+    from belated.sources.tables import scan_days
+    path = f"{scratch}/store"
+    rows = [(D(2024, 3, d), f"dev{d}", D(2024, 3, d)) for d in (1, 2, 5, 9)]
+    append_partitioned(spark.createDataFrame(rows, schemas.DEVICE_PRESENCE), path)
+    got = scan_days(spark, path, schemas.DEVICE_PRESENCE, D(2024, 3, 2), D(2024, 3, 6))
+    assert got.columns == schemas.DEVICE_PRESENCE.fieldNames()
+    assert sorted(r.f_device_id for r in got.collect()) == ["dev2", "dev5"]
+    assert len(got.inputFiles()) == 2
+    assert scan_days(spark, path, schemas.DEVICE_PRESENCE, D(2025, 1, 1), D(2025, 1, 3)).count() == 0
