@@ -44,7 +44,8 @@ def ingest_features(spark: SparkSession, events_path: str, store_path: str, star
     s, e = check_range(start, end)
     fresh = feature_partials(scan_arrivals(spark, events_path, s, e))
     replace_partitions(spark, fresh, store_path, schemas.FEATURE_PARTIALS, ["received_date"],
-                       _received_between(s, e), sort_by=["date"])
+                       _received_between(s, e), sort_by=["date"],
+                       read_range=lambda: scan_days(spark, store_path, schemas.FEATURE_PARTIALS, s, e))
     return scan_partitioned(spark, store_path, schemas.FEATURE_PARTIALS).where(_received_between(s, e))
 
 
@@ -53,7 +54,8 @@ def ingest_users(spark: SparkSession, events_path: str, store_path: str, start,
     s, e = check_range(start, end)
     fresh = presence_rows(scan_arrivals(spark, events_path, s, e))
     replace_partitions(spark, fresh, store_path, schemas.DEVICE_PRESENCE, ["received_date"],
-                       _received_between(s, e), sort_by=["date"])
+                       _received_between(s, e), sort_by=["date"],
+                       read_range=lambda: scan_days(spark, store_path, schemas.DEVICE_PRESENCE, s, e))
     return scan_partitioned(spark, store_path, schemas.DEVICE_PRESENCE).where(_received_between(s, e))
 
 
@@ -68,8 +70,10 @@ def feature_report_range(start, end=None, max_lag: int = MAX_LAG_DAYS) -> tuple[
 def publish_feature_report(spark: SparkSession, fresh: DataFrame, published_path: str, lo, hi) -> None:
     """Swaps the published feature report's rows dated ``lo``..``hi`` for ``fresh`` (flagged latest)."""
     rows = fresh.select(*REPORT_COLUMNS, F.lit(True).alias("latest"))
+    lo, hi = to_day(lo), to_day(hi)
     in_range = F.col("date").between(as_date(lo), as_date(hi))
-    replace_partitions(spark, rows, published_path, schemas.EVENT_COUNT, ["date"], in_range)
+    replace_partitions(spark, rows, published_path, schemas.EVENT_COUNT, ["date"], in_range,
+                       read_range=lambda: scan_days(spark, published_path, schemas.EVENT_COUNT, lo, hi, "date"))
 
 
 def user_rows_in_range(lo: dt.date, hi: dt.date | None, weekly_lo: dt.date | None = None) -> Column:

@@ -11,7 +11,7 @@ from __future__ import annotations
 
 import datetime as dt
 import uuid
-from collections.abc import Sequence
+from collections.abc import Callable, Sequence
 
 from pyspark import StorageLevel
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -81,20 +81,23 @@ def empty_partitions(spark: SparkSession, path: str, schema: T.StructType, by: S
 
 
 def replace_partitions(spark: SparkSession, fresh: DataFrame, path: str, schema: T.StructType,
-                       by: Sequence[str], in_range: Column, sort_by: Sequence[str] = ()) -> None:
+                       by: Sequence[str], in_range: Column, sort_by: Sequence[str] = (),
+                       read_range: Callable[[], DataFrame] | None = None) -> None:
     """Makes the rows of ``path`` that satisfy ``in_range`` (a test on partition columns only)
     exactly ``fresh``: partitions with fresh rows are overwritten, stale in-range ones emptied,
     and every partition outside the range is untouched.
 
     ``fresh`` is persisted for the duration, so it is computed once although it
-    is both written and listed.
+    is both written and listed.  ``read_range``, if given, reads just the
+    range's partitions (so the whole table is not listed); it is called after
+    the write.
     """
     fresh = fresh.where(in_range).select(*schema.fieldNames())
     fresh = fresh.persist(StorageLevel.MEMORY_AND_DISK)
     try:
         (_layout(fresh, by, sort_by).write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
          .partitionBy(*by).parquet(path))
-        existing = spark.read.schema(schema).parquet(path).where(in_range)
+        existing = (read_range() if read_range is not None else spark.read.schema(schema).parquet(path)).where(in_range)
         stale = existing.select(*by).distinct().join(fresh.select(*by).distinct(), list(by), "left_anti")
         empty_partitions(spark, path, schema, by, [tuple(r) for r in stale.collect()])
     finally:
