@@ -184,6 +184,11 @@ def join_active_new(spark: SparkSession, tables_dir: str) -> DataFrame:
     return daily.unionByName(weekly)
 
 
+def retention(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """New devices per first day and how many came back within 7 and 30 days, over the whole store."""
+    return us.retention(_presence(spark, tables_dir))
+
+
 def stack_grains(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Daily and weekly active device counts in one table tagged by grain."""
     presence = _presence(spark, tables_dir)

@@ -257,6 +257,21 @@ SELECT wa.date, 'weekly', wa.active_users_count, wn.n::BIGINT FROM wa JOIN wn ON
 STACK_GRAINS_SQL = ("SELECT date, 'daily' AS duration, active_users_count FROM (" + DAILY_ACTIVE_SQL + ")\n"
                     "UNION ALL\nSELECT date, 'weekly', active_users_count FROM (" + WEEKLY_ACTIVE_SQL + ")")
 
+RETENTION_SQL = """
+WITH days AS (SELECT DISTINCT f_device_id, date FROM device_presence),
+firsts AS (SELECT f_device_id, min(date) AS first_date FROM days GROUP BY f_device_id),
+per_device AS (
+  SELECT f.f_device_id, f.first_date,
+         max(CASE WHEN date_diff('day', f.first_date, d.date) BETWEEN 1 AND 7 THEN 1 ELSE 0 END) AS r7,
+         max(CASE WHEN date_diff('day', f.first_date, d.date) BETWEEN 1 AND 30 THEN 1 ELSE 0 END) AS r30
+  FROM firsts f JOIN days d ON f.f_device_id IS NOT DISTINCT FROM d.f_device_id
+  GROUP BY f.f_device_id, f.first_date
+)
+SELECT first_date AS date, count(*)::BIGINT AS new_users_count, sum(r7)::BIGINT AS retained_7d,
+       sum(r30)::BIGINT AS retained_30d
+FROM per_device GROUP BY first_date
+"""
+
 ORDER_REPORT_SQL = "SELECT * FROM active_users ORDER BY date, duration"
 
 

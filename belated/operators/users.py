@@ -81,3 +81,22 @@ def stack_grains(daily: DataFrame, weekly: DataFrame) -> DataFrame:
 def order_report(report: DataFrame) -> DataFrame:
     """The user report in ascending date order, daily before weekly on the same date."""
     return report.orderBy(F.col("date").asc(), F.col("duration").asc())
+
+
+def retention(presence: DataFrame, horizons: tuple[int, ...] = (7, 30)) -> DataFrame:
+    """Of the devices first seen on each day, how many were seen again within each horizon.
+
+    A device is retained for horizon ``h`` if it appears on some day 1 to ``h``
+    days after its first day; a null id is one device.  Devices are reduced to
+    distinct (device, day) pairs before the join with their first day, so a
+    hot device adds at most one row per active day.
+    """
+    days = presence.select("f_device_id", "date").distinct()
+    firsts = days.groupBy(F.col("f_device_id").alias("device")).agg(F.min("date").alias("first_date"))
+    joined = days.join(firsts, days["f_device_id"].eqNullSafe(firsts["device"]), "inner")
+    lag = F.datediff(F.col("date"), F.col("first_date"))
+    flags = [F.max(F.when(lag.between(1, h), F.lit(1)).otherwise(F.lit(0))).alias(f"r{h}") for h in horizons]
+    per_device = joined.groupBy("device", "first_date").agg(*flags)
+    return per_device.groupBy(F.col("first_date").alias("date")).agg(
+        F.count(F.lit(1)).alias("new_users_count"),
+        *[F.sum(f"r{h}").cast("bigint").alias(f"retained_{h}d") for h in horizons])

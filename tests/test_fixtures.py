@@ -205,3 +205,13 @@ def test_quality_counts_do_not_depend_on_ansi_mode(spark):
             assert (r.row_count, r.null_map_rows, r.null_value_entries, r.repeated_rows) == (2, 1, 1, 1)
     finally:
         spark.conf.set("spark.sql.ansi.enabled", previous)
+
+
+def test_retention_on_fixture(spark):
+    from belated.operators.users import retention
+    rows = {r.date: (r.new_users_count, r.retained_7d, r.retained_30d)
+            for r in retention(up.presence_rows(user_fixture(spark))).collect()}
+    # d2 first seen 2023-12-10, back on 2024-01-01 (22 days later); d1 first seen 2024-01-01,
+    # back on 01-02 and 01-08; d3, d4 and the null device are never seen again.
+    assert rows == {D(2023, 12, 10): (1, 0, 1), D(2024, 1, 1): (1, 1, 1), D(2024, 1, 7): (1, 0, 0),
+                    D(2024, 1, 8): (1, 0, 0), D(2024, 1, 11): (1, 0, 0)}

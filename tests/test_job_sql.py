@@ -55,6 +55,7 @@ CASES = [
     (R.top_tried_products, Q.TOP_TRIED_PRODUCTS_SQL),
     (R.retired_product_mentions, Q.RETIRED_PRODUCT_MENTIONS_SQL),
     (R.funnel_by_app_version, Q.FUNNEL_BY_APP_VERSION_SQL),
+    (R.retention, Q.RETENTION_SQL),
 ]
 
 ORDERED = {R.user_report, R.user_report_from_events, R.user_report_distinct_devices, R.user_report_keep_empty,
