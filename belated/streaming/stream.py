@@ -135,7 +135,13 @@ class PresenceStoreUpdate:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        rows = presence_rows(batch, self.max_lag)
+        rows = presence_rows(batch, self.max_lag).persist()
+        try:
+            self._update(spark, rows, batch_id)
+        finally:
+            rows.unpersist()
+
+    def _update(self, spark: SparkSession, rows: DataFrame, batch_id: int) -> None:
         arrivals = _values(rows, "received_date")
         if not arrivals:
             return
