@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
+import contextlib
 import datetime as dt
+import io
 import os
 import tempfile
 
@@ -193,3 +195,18 @@ def test_scan_days_reads_only_the_range(spark, scratch):
     assert sorted(r.f_device_id for r in got.collect()) == ["dev2", "dev5"]
     assert len(got.inputFiles()) == 2
     assert scan_days(spark, path, schemas.DEVICE_PRESENCE, D(2025, 1, 1), D(2025, 1, 3)).count() == 0
+
+
+def test_scan_arrivals_over_arrival_day_folders(spark, scratch):
+    path = f"{scratch}/events"
+    feature_fixture(spark).write.partitionBy("received_date").parquet(path)
+    got = scan_arrivals(spark, path, "2024-01-10", "2024-01-11")
+    assert got.columns == schemas.APP_EVENTS.fieldNames()
+    assert {r.received_date for r in got.collect()} == {D(2024, 1, 10), D(2024, 1, 11)}
+    assert got.count() == 13
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        got.explain(mode="formatted")
+    partition_filters = [line for line in out.getvalue().splitlines() if "PartitionFilters" in line][0]
+    assert "2024-01-10" in partition_filters and "2024-01-11" in partition_filters
+    assert scan_arrivals(spark, path).count() == 16
