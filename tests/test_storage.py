@@ -58,8 +58,12 @@ def test_scan_arrival_folders(spark, scratch):
 
 def test_scan_arrivals_prunes_to_range(spark, sf01):
     df = scan_arrivals(spark, f"{sf01}/app_events.parquet", "2024-03-01", "2024-03-07")
-    plan = df._jdf.queryExecution().executedPlan().toString()
-    assert "received_date" in plan and "PushedFilters" in plan
+    out = io.StringIO()
+    with contextlib.redirect_stdout(out):
+        df.explain(mode="formatted")
+    pushed = [line for line in out.getvalue().splitlines() if "PushedFilters" in line][0]
+    assert "GreaterThanOrEqual(received_date,2024-03-01)" in pushed
+    assert "LessThanOrEqual(received_date,2024-03-07)" in pushed
     days = {r.received_date for r in df.select("received_date").distinct().collect()}
     assert days <= {D(2024, 3, 1) + dt.timedelta(days=i) for i in range(7)}
 
