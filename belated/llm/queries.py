@@ -7,7 +7,7 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from belated.llm import line_cleaning, packing, personal_data, toxicity, warc
+from belated.llm import line_cleaning, packing, personal_data, signature_join, toxicity, warc
 from belated.llm.common import read_table
 from belated.llm.host_trust import Rule, judge_urls
 
@@ -60,3 +60,10 @@ def toxicity_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
     model = toxicity.train(docs, labels.where(~held_out))
     return toxicity.score(docs, model).select(
         "doc_id", held_out.alias("held_out"), "score", (F.col("score") >= 0.3).cast("int").alias("predicted"))
+
+
+def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Groups of documents linked by sharing 90 percent of their three-word shingles."""
+    how = signature_join.Similarity(shingle=3, percent=90)
+    return signature_join.near_duplicates(read_table(spark, tables_dir, "documents"), how).select(
+        "doc_id", "n_shingles", "component_id")
