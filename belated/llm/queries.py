@@ -4,10 +4,10 @@ from __future__ import annotations
 
 import os
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from belated.llm import line_cleaning, packing, personal_data, signature_join, toxicity, warc
+from belated.llm import count_filter, line_cleaning, packing, personal_data, signature_join, tiling, toxicity, warc
 from belated.llm.common import read_table
 from belated.llm.host_trust import Rule, judge_urls
 
@@ -67,3 +67,20 @@ def near_duplicate_components(spark: SparkSession, tables_dir: str) -> DataFrame
     how = signature_join.Similarity(shingle=3, percent=90)
     return signature_join.near_duplicates(read_table(spark, tables_dir, "documents"), how).select(
         "doc_id", "n_shingles", "component_id")
+
+
+def benchmark_leaks(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The benchmark items that documents repeat in good part, with how much of each."""
+    return tiling.find_leaks(read_table(spark, tables_dir, "documents"), read_table(spark, tables_dir, "benchmark")
+                             ).drop("text_id")
+
+
+def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How probable every document is under a model of all documents outside the held-out tenth."""
+    docs = read_table(spark, tables_dir, "documents")
+
+    def held_out(doc_id: Column) -> Column:
+        return F.coalesce(F.crc32(doc_id.cast("string")) % 10 == 0, F.lit(False))
+
+    scores = count_filter.score_texts(docs, docs.where(~held_out(docs.doc_id)))
+    return scores.select("doc_id", held_out(scores.doc_id).alias("held_out"), *scores.columns[1:])
