@@ -7,7 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from belated.llm import count_filter, line_cleaning, packing, personal_data, signature_join, tiling, toxicity, warc
+from belated.llm import (count_filter, line_cleaning, packing, personal_data, repeated_text, signature_join, tiling,
+                         toxicity, warc)
 from belated.llm.common import read_table
 from belated.llm.host_trust import Rule, judge_urls
 
@@ -84,3 +85,8 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 
     scores = count_filter.score_texts(docs, docs.where(~held_out(docs.doc_id)))
     return scores.select("doc_id", held_out(scores.doc_id).alias("held_out"), *scores.columns[1:])
+
+
+def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """What remains of every document without stretches of 100 bytes or more that stand earlier."""
+    return repeated_text.remove_repeats(read_table(spark, tables_dir, "documents"))

@@ -18,6 +18,7 @@ from pyspark.sql import functions as F
 
 from belated.llm.common import stored
 from belated.llm.shingles import WordHashes, window_hashes
+from belated.llm.slot_map import SlotMap
 
 _WORD = re.compile(r"[^\W_]+")
 #: Size of the map of benchmark windows that every task gets, in bits: 4 MB, whatever the benchmark's size.
@@ -89,17 +90,6 @@ def greedy_tiles(text: np.ndarray, item: np.ndarray, least: int) -> list[tuple[i
         size = max(least, size // 2)
 
 
-def _window_map(windows: DataFrame) -> np.ndarray:
-    """A bit for each slot that some window hash falls on, put together from parts of 4 KB."""
-    slot = F.shiftrightunsigned("window", 64 - _MAP_BITS) + 1
-    parts = (windows.groupBy(F.bitmap_bucket_number(slot).alias("n"))
-             .agg(F.bitmap_construct_agg(F.bitmap_bit_position(slot)).alias("bits")).collect())
-    whole = np.zeros((1 << _MAP_BITS) // 8, np.uint8)
-    for part in parts:
-        whole[(part.n - 1) * 4096:part.n * 4096] = np.frombuffer(part.bits, np.uint8)
-    return whole
-
-
 def find_leaks(docs: DataFrame, benchmark: DataFrame, how: Tiling = Tiling(), doc_id: str = "doc_id",
                text: str = "text", item_id: str = "item_id", item_text: str = "text") -> DataFrame:
     """``doc_id``, ``text_id``, ``item_id``, ``item_words``, ``matched_words``, ``tiles`` and ``coverage`` of each
@@ -120,7 +110,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, how: Tiling = Tiling(), do
                    .where("text IS NOT NULL").distinct()
                    .mapInPandas(cut_items, "item_id bigint, item array<bigint>, windows array<bigint>"), "items")
     seeds = items.select("item_id", "item", F.explode("windows").alias("window"))
-    present = _window_map(seeds.select("window"))
+    present = SlotMap(seeds.select(F.col("window").alias("hash")), _MAP_BITS)
 
     def passages(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """Stretches of documents all of whose windows may be in the benchmark."""
@@ -130,9 +120,7 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, how: Tiling = Tiling(), do
             for key, text_id, body in zip(batch.doc_id, batch.text_id, batch.text):
                 tokens = _tokens(body, hashes)
                 windows = window_hashes(tokens, how.tile)
-                slots = (windows >> np.uint64(64 - _MAP_BITS)).astype(np.int64)
-                hit = (present[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
-                for a, b in _runs(hit, 1):
+                for a, b in _runs(present.may_hold(windows), 1):
                     rows.append((key, text_id, a, tokens[a:b + how.tile - 1].view(np.int64),
                                  np.unique(windows[a:b]).view(np.int64)))
             yield pd.DataFrame(rows, columns=["doc_id", "text_id", "start", "part", "windows"]).astype({"doc_id": "Int64"})
