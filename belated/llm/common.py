@@ -36,6 +36,19 @@ def lower_ascii(text: Column) -> Column:
     return F.translate(text, "ABCDEFGHIJKLMNOPQRSTUVWXYZ", "abcdefghijklmnopqrstuvwxyz")
 
 
+#: Stands for a null id inside Python tasks, where a column with nulls would turn into imprecise floats.
+NO_ID = -(1 << 63)
+
+
+def whole_id(column: str | Column) -> Column:
+    """An id as a bigint without nulls, for Python tasks; :func:`real_id` turns it back."""
+    return F.coalesce((F.col(column) if isinstance(column, str) else column).cast("bigint"), F.lit(NO_ID))
+
+
+def real_id(column: str) -> Column:
+    return F.nullif(F.col(column), F.lit(NO_ID)).alias(column)
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet to the shared scratch folder and read back.
 

@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from belated.llm.common import stored
+from belated.llm.common import real_id, stored, whole_id
 from belated.llm.shingles import WordHashes, mix, plain_words
 
 _END = b""
@@ -190,14 +190,14 @@ def score_texts(docs: DataFrame, training: DataFrame, how: FilterModel = FilterM
             base = np.where(rare, 0, np.log10((exact + 0.1) / whole))
             others = [own[rare[a:b]].view(np.int64) for own, a, b in zip(arrays, starts, ends)]
             yield pd.DataFrame({
-                "row": row + np.arange(len(part)), "doc_id": part.doc_id.astype("Int64").to_numpy(),
+                "row": row + np.arange(len(part)), "doc_id": part.doc_id.to_numpy(),
                 "n_tokens": ends - starts, "n_common": np.add.reduceat((~rare).astype(np.int64), starts),
                 "common_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(lower), starts),
                 "others": others})
             row += len(part)
 
     # Written out, so that row numbers stay the same for both uses.
-    scored = stored(docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    scored = stored(docs.select(whole_id(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
                     .mapInPandas(rate, "row bigint, doc_id bigint, n_tokens bigint, n_common bigint, common_score double, "
                                        "score double, others array<bigint>"), "scored-texts")
     term = F.log10((F.col("count") + 0.1) / F.lit(whole))
@@ -206,5 +206,5 @@ def score_texts(docs: DataFrame, training: DataFrame, how: FilterModel = FilterM
     n_rare = F.coalesce("n_rare", F.lit(0))
     unknown = (F.size("others") - n_rare) * F.log10(F.lit(0.1 / whole))
     return scored.join(rest, "row", "left").select(
-        "doc_id", "n_tokens", (F.col("n_common") + n_rare).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
+        real_id("doc_id"), "n_tokens", (F.col("n_common") + n_rare).alias("n_known"), F.lit(total).cast("bigint").alias("train_tokens"),
         (F.col("common_score") + F.coalesce("rare_score", F.lit(0.0)) + unknown).alias("base_score"), "score")

@@ -18,7 +18,7 @@ from pyspark import TaskContext
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from belated.llm.common import stored
+from belated.llm.common import real_id, stored, whole_id
 
 #: Distinct words whose ids one task remembers before it starts anew.
 _REMEMBERED = 300_000
@@ -72,12 +72,11 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int,
                     rows.append((key, start, len(piece), zlib.crc32(piece.tobytes()), len(data), part,
                                  seen[len(piece)], *([piece.astype(np.int32)] if keep_ids else [])))
                     seen[len(piece)] += 1
-            out = pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "nth",
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "nth",
                                               *(["ids"] if keep_ids else [])])
-            yield out.astype({"doc_id": "Int64"})
 
-    source = docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    return source.mapInPandas(cut, _PIECES + (", ids array<int>" if keep_ids else ""))
+    source = docs.select(whole_id(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    return source.mapInPandas(cut, _PIECES + (", ids array<int>" if keep_ids else "")).withColumn("doc_id", real_id("doc_id"))
 
 
 @dataclass

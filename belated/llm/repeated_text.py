@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from belated.llm.common import stored
+from belated.llm.common import real_id, stored, whole_id
 from belated.llm.shingles import mix
 from belated.llm.slot_map import SlotMap
 
@@ -161,9 +161,11 @@ def repeated_stretches(docs: DataFrame, how: Repeats = Repeats()) -> DataFrame:
                             rows.append((key, text_id, a, b + length, None, None, None, None))
                         else:
                             rows.append((key, text_id, None, None, h, p, text[a:p], text[p:b + length]))
-            yield pd.DataFrame(rows, columns=["doc_id", "text_id", "start", "end", "anchor", "place", "head", "tail"]
-                               ).astype({c: "Int64" for c in ("start", "end", "anchor", "place")})
+            # Columns with gaps stay objects until they are made nullable integers: floats would lose digits.
+            frame = pd.DataFrame(rows, columns=found_columns, dtype=object)
+            yield frame.assign(**{c: pd.array(frame[c], "Int64") for c in found_columns[:-2]})
 
+    found_columns = ["doc_id", "text_id", "start", "end", "anchor", "place", "head", "tail"]
     found = stored(docs.mapInPandas(surroundings, f"{_SPAN}, anchor bigint, place bigint, head binary, tail binary"),
                    "anchored-text")
 
@@ -186,8 +188,7 @@ def remove_repeats(docs: DataFrame, how: Repeats = Repeats(), doc_id: str = "doc
     empty table gives no rows, and other columns are ignored.
     """
     data = F.encode(F.coalesce(text, F.lit("")), "UTF-8")
-    lowest = F.lit(-(1 << 63))
-    texts = docs.select(F.coalesce(F.col(doc_id).cast("bigint"), lowest).alias("doc_id"),
+    texts = docs.select(whole_id(doc_id).alias("doc_id"),
                         F.xxhash64(data).alias("text_id"), data.alias("data"))
     spans = stored(repeated_stretches(texts, how).groupBy("doc_id", "text_id")
                    .agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-stretches")
@@ -223,6 +224,5 @@ def remove_repeats(docs: DataFrame, how: Repeats = Repeats(), doc_id: str = "doc
                                            F.col("data").alias("kept"))
     parts = (marked.where("may").drop("may").join(spans, ["doc_id", "text_id"], "left").select("doc_id", "data", "spans")
              .mapInPandas(cut, "doc_id bigint, n_bytes bigint, n_removed bigint, n_spans bigint, kept binary"))
-    every = whole.unionByName(parts).withColumn("doc_id", F.nullif("doc_id", lowest))
-    return every.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
+    return whole.unionByName(parts).select(real_id("doc_id"), "n_bytes", "n_removed", "n_spans", F.sha2("kept", 256).alias("kept_sha256"),
                         *(["kept"] if keep_text else []))

@@ -21,7 +21,7 @@ import xxhash
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
-from belated.llm.common import stored
+from belated.llm.common import real_id, stored, whole_id
 from belated.llm.components import components
 from belated.llm.shingles import WordHashes, mix, plain_words, shingle_set
 
@@ -159,13 +159,13 @@ def signed_documents(docs: DataFrame, how: Similarity, doc_id: str = "doc_id", t
         for batch in batches:
             sets = [shingle_set(hashes(plain_words(t)), how.shingle) for t in batch.text]
             yield pd.DataFrame({
-                "doc_id": batch.doc_id.astype("Int64"), "text_id": batch.text_id,
+                "doc_id": batch.doc_id, "text_id": batch.text_id,
                 "set_id": np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64),
                 "n_shingles": [len(s) for s in sets], "keys": [slice_keys(s, how) for s in sets]})
 
     body = F.coalesce(text, F.lit(""))
-    return (docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(body).alias("text_id"),
-                        body.alias("text")).mapInPandas(sign, _SIGNED))
+    return (docs.select(whole_id(doc_id).alias("doc_id"), F.xxhash64(body).alias("text_id"),
+                        body.alias("text")).mapInPandas(sign, _SIGNED).withColumn("doc_id", real_id("doc_id")))
 
 
 def _links_in_blocks(blocks: DataFrame, how: Similarity) -> DataFrame:

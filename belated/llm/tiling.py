@@ -16,7 +16,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from belated.llm.common import stored
+from belated.llm.common import real_id, stored, whole_id
 from belated.llm.shingles import WordHashes, window_hashes
 from belated.llm.slot_map import SlotMap
 
@@ -103,10 +103,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, how: Tiling = Tiling(), do
         hashes = WordHashes()
         for batch in batches:
             tokens = [_tokens(t, hashes) for t in batch.text]
-            yield pd.DataFrame({"item_id": batch.item_id.astype("Int64"), "item": [t.view(np.int64) for t in tokens],
+            yield pd.DataFrame({"item_id": batch.item_id, "item": [t.view(np.int64) for t in tokens],
                                 "windows": [np.unique(window_hashes(t, how.tile)).view(np.int64) for t in tokens]})
 
-    items = stored(benchmark.select(F.col(item_id).cast("bigint").alias("item_id"), F.col(item_text).alias("text"))
+    items = stored(benchmark.select(whole_id(item_id).alias("item_id"), F.col(item_text).alias("text"))
                    .where("text IS NOT NULL").distinct()
                    .mapInPandas(cut_items, "item_id bigint, item array<bigint>, windows array<bigint>"), "items")
     seeds = items.select("item_id", "item", F.explode("windows").alias("window"))
@@ -123,10 +123,10 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, how: Tiling = Tiling(), do
                 for a, b in _runs(present.may_hold(windows), 1):
                     rows.append((key, text_id, a, tokens[a:b + how.tile - 1].view(np.int64),
                                  np.unique(windows[a:b]).view(np.int64)))
-            yield pd.DataFrame(rows, columns=["doc_id", "text_id", "start", "part", "windows"]).astype({"doc_id": "Int64"})
+            yield pd.DataFrame(rows, columns=["doc_id", "text_id", "start", "part", "windows"])
 
     found = stored(docs.where(F.col(text).isNotNull())
-                   .select(F.col(doc_id).cast("bigint").alias("doc_id"), F.xxhash64(text).alias("text_id"),
+                   .select(whole_id(doc_id).alias("doc_id"), F.xxhash64(text).alias("text_id"),
                            F.col(text).alias("text"))
                    .mapInPandas(passages, "doc_id bigint, text_id bigint, start int, part array<bigint>, "
                                           "windows array<bigint>"), "passages")
@@ -147,10 +147,11 @@ def find_leaks(docs: DataFrame, benchmark: DataFrame, how: Tiling = Tiling(), do
                 matched = sum(n for *_, n in tiles)
                 rows.append((key, text_id, item, len(tokens), matched, len(tiles), matched / len(tokens)))
             yield pd.DataFrame(rows, columns=["doc_id", "text_id", "item_id", "item_words", "matched_words", "tiles",
-                                              "coverage"]).astype({"doc_id": "Int64", "item_id": "Int64"})
+                                              "coverage"])
 
     return pairs.mapInPandas(tile, "doc_id bigint, text_id bigint, item_id bigint, item_words int, matched_words int, "
-                                   "tiles int, coverage double").where(F.col("coverage") >= how.coverage)
+                                   "tiles int, coverage double").where(F.col("coverage") >= how.coverage
+                                                                       ).withColumns({c: real_id(c) for c in ("doc_id", "item_id")})
 
 
 def drop_leaking(docs: DataFrame, benchmark: DataFrame, how: Tiling = Tiling(), doc_id: str = "doc_id",

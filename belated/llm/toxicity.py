@@ -14,6 +14,8 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+from belated.llm.common import real_id, whole_id
+
 _BITS = 20
 _ORDERS = (3, 4, 5, 6)
 
@@ -139,8 +141,8 @@ def score(docs: DataFrame, model: Model, doc_id: str = "doc_id", text: str = "te
             for i, body in enumerate(batch.text):
                 found = gram_buckets(body)
                 odds[i] += table[np.unique(found[table[found] != 0])].sum()
-            yield pd.DataFrame({"doc_id": batch.doc_id.astype("Int64"),
+            yield pd.DataFrame({"doc_id": batch.doc_id,
                                 "score": 1 / (1 + np.exp(-np.clip(odds, -30, 30)))})
 
-    return docs.select(F.col(doc_id).cast("bigint").alias("doc_id"), F.coalesce(text, F.lit("")).alias("text")
-                       ).mapInPandas(rate, "doc_id bigint, score double")
+    texts = docs.select(whole_id(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
+    return texts.mapInPandas(rate, "doc_id bigint, score double").withColumn("doc_id", real_id("doc_id"))

@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from belated.llm.common import remove_at_exit, stored
+from belated.llm.common import NO_ID, remove_at_exit, stored, whole_id
 from belated.session import new_work_dir
 
 _MAGIC = b"\x1f\x8b\x08"
@@ -69,16 +69,16 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, page
 
     def members(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
-            ids, newest = (batch[c].astype("object").where(batch[c].notna(), None) for c in ("page_id", "newest"))
+            ids, newest = ([None if i == NO_ID else i for i in batch[c].tolist()] for c in ("page_id", "newest"))
             out = []
             for i, u, p, n in zip(ids, batch.url, batch.payload, newest):
-                member = _member(_record(None if i is None else int(i), u, bytes(p), None if n is None else int(n), date))
+                member = _member(_record(i, u, p, n, date))
                 # A member ends with its length, low byte first: zero for all but the longest records. The text
                 # writer ends each row with that zero byte; longer records get an empty member after them.
                 out.append((member if member[-1] == 0 else member + _member(b""))[:-1])
             yield pd.DataFrame({"value": out})
 
-    (joined.mapInPandas(members, "value binary").select(F.col("value").cast("string"))
+    (joined.withColumns({c: whole_id(c) for c in ("page_id", "newest")}).mapInPandas(members, "value binary").select(F.col("value").cast("string"))
      .write.option("lineSep", "\x00").text(path))
 
 
@@ -177,7 +177,8 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 64 << 20, p
 
 
 def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:
-    return pd.DataFrame(rows, columns=columns).astype({"page_id": "Int64", "refers_to": "Int64"})
+    frame = pd.DataFrame(rows, columns=columns, dtype=object)
+    return frame.assign(**{c: pd.array(frame[c], "Int64") for c in ("page_id", "refers_to")})
 
 
 def archive_round_trip(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFrame:
