@@ -56,13 +56,6 @@ def stored(df: DataFrame, job: str) -> DataFrame:
     removed when the session's JVM ends.
     """
     spark = df.sparkSession
-    path = new_work_dir(spark, job)
-    df.write.parquet(path)
-    remove_at_exit(spark, path)
+    path = f"{new_work_dir(spark, job)}/table"
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
-
-
-def remove_at_exit(spark: SparkSession, path: str) -> None:
-    """Have Hadoop delete a scratch folder made in this run when the session's JVM ends."""
-    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
-    folder.getFileSystem(spark._jsc.hadoopConfiguration()).deleteOnExit(folder)

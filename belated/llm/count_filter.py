@@ -22,7 +22,7 @@ from belated.llm.shingles import WordHashes, mix, plain_words
 _END = b""
 #: Slices in which the filter is put together; an n-gram's bits all lie in one.
 _SLICE_BITS = 10
-_CHUNK_CHARS = 8 << 20
+_CHUNK_CHARS = 2 << 20
 
 
 @dataclass(frozen=True)
@@ -45,7 +45,7 @@ def _ends(tokens: list[np.ndarray]) -> np.ndarray:
 
 
 def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-    """Parts of the batches with about 8 million characters at most, or one text."""
+    """Parts of the batches with about 2 million characters at most, or one text."""
     for batch in batches:
         sizes = batch.text.str.len().to_numpy()
         group = (np.cumsum(sizes) - sizes) // _CHUNK_CHARS
@@ -132,7 +132,7 @@ def build_filter(counts: DataFrame, how: FilterModel) -> np.ndarray:
     parts = (counts.where(step >= lowest).select("gram", step.alias("step"))
              .repartition(F.shiftrightunsigned("gram", 64 - _SLICE_BITS)).mapInPandas(fill, "n int, bits binary"))
     whole = np.zeros(1 << (how.log_bits - 3), np.uint8)
-    for part in parts.toLocalIterator():
+    for part in parts.collect():
         whole[part.n * slice_bytes:(part.n + 1) * slice_bytes] = np.frombuffer(part.bits, np.uint8)
     return whole
 

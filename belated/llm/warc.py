@@ -18,7 +18,7 @@ import pandas as pd
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from belated.llm.common import NO_ID, remove_at_exit, stored, whole_id
+from belated.llm.common import NO_ID, stored, whole_id
 from belated.session import new_work_dir
 
 _MAGIC = b"\x1f\x8b\x08"
@@ -187,7 +187,6 @@ def archive_round_trip(pages: DataFrame, min_revisit_bytes: int = 0) -> DataFram
     One record per row: repeated rows give repeated records, an empty table gives none, other columns are ignored.
     """
     spark = pages.sparkSession
-    path = new_work_dir(spark, "archives")
+    path = f"{new_work_dir(spark, 'archives')}/warc"
     write_archives(pages, path, min_revisit_bytes)
-    remove_at_exit(spark, path)
     return read_archives(spark, path, payloads=False)
