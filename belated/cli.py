@@ -35,6 +35,7 @@ def parse(argv: list[str]) -> argparse.Namespace:
         p.add_argument("--events", required=True, help="raw events table (received_date column or folders)")
         p.add_argument("--store", required=True, help="store of partial results, partitioned by arrival day")
         p.add_argument("--published", required=True, help="published report table")
+        p.add_argument("--day-folders", action="store_true", help="events are one plain YYYY-MM-DD folder per arrival day")
     args = parser.parse_args(argv)
     if args.operation == "update":
         args.end = args.end or args.start
@@ -51,8 +52,8 @@ def main(argv: list[str] | None = None) -> int:
     spark = SparkSession.builder.appName(f"belated-{args.report}-{args.operation}").getOrCreate()
     if args.operation == "update":
         run = rf.refresh_features if args.report == "feature" else rf.refresh_users
-        run(spark, args.events, args.store, args.published, args.start, args.end)
+        run(spark, args.events, args.store, args.published, args.start, args.end, day_folders=args.day_folders)
     else:
         run = rf.rebuild_features if args.report == "feature" else rf.rebuild_users
-        run(spark, args.events, args.store, args.published)
+        run(spark, args.events, args.store, args.published, day_folders=args.day_folders)
     return 0

@@ -275,19 +275,19 @@ def arrival_lag_quantiles(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def approx_daily_active(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct active devices per event day (1% relative standard deviation)."""
+    """Estimated distinct active devices per event day (about 1% error)."""
     return qa.approx_active(_events(spark, tables_dir), "daily")
 
 
 def approx_weekly_active(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Estimated distinct active devices per Monday week (1% relative standard deviation)."""
+    """Estimated distinct active devices per Monday week (about 1% error)."""
     return qa.approx_active(_events(spark, tables_dir), "weekly")
 
 
 # --- product catalog ------------------------------------------------------------------------------
 
 def brand_funnel(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Tryout, capture and save counts per event day and brand over the whole feature store."""
+    """Tryout, capture and save counts of completed funnels per event day and brand, over the whole feature store."""
     return cat.brand_funnel(fe.funnel(_partials(spark, tables_dir)), read_table(spark, tables_dir, "product_catalog"))
 
 
@@ -303,7 +303,7 @@ def retired_product_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_tried_products(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The ten products most tried on per event day, over the whole feature store."""
-    return cat.top_tried_products(fe.normalize_products(fe.funnel(_partials(spark, tables_dir))))
+    return cat.top_tried_products(_partials(spark, tables_dir))
 
 
 def funnel_by_app_version(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -382,7 +382,9 @@ WHERE c.retired_on IS NOT NULL AND p.date > c.retired_on
 GROUP BY c.product_guid, c.brand_name, c.retired_on
 """
 
-TOP_TRIED_PRODUCTS_SQL = "WITH " + _funnel("feature_partials") + ",\n" + _NORMALIZED + """,
+TOP_TRIED_PRODUCTS_SQL = "WITH t AS (SELECT date, NULL AS country, NULL AS os, feature, value, count AS tryout_count, " \
+    "0 AS capture_count, 0 AS save_count FROM feature_partials WHERE e_key = 'YMK_Tryout'),\nfunnel AS (SELECT * FROM t),\n" \
+    + _NORMALIZED + """,
 totals AS (
   SELECT date, feature, value, sku_or_item, sum(tryout_count)::BIGINT AS tryout_count
   FROM normalized GROUP BY date, feature, value, sku_or_item

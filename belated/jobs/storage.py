@@ -1,17 +1,23 @@
 """Jobs that maintain the stores and the published reports.
 
-The warehouse folder's tables are the starting state.  Each run copies the
-store and the published report it changes into a fresh folder under the
-session's shared checkpoint folder, applies the update there, and returns the
-resulting table, so the source tables stay as they are.
+The warehouse folder's tables are the starting state and stay as they are: an
+update works on copies in ``work``, a folder of the caller's, or else a fresh one
+below the session's shared checkpoint folder.  Refreshes copy only the arrival days
+that the report window can read.  Called again with the same ``work`` after a stop,
+the day-by-day jobs go on at the first unfinished day.
 """
 
 from __future__ import annotations
 
+import datetime as dt
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from belated import schemas
+from belated.constants import MAX_LAG_DAYS
+from belated.functions.dates import as_date
 from belated.jobs.reports import REPORT_END, REPORT_START
 from belated.operators.events import late_event_quarantine as quarantine_rows
 from belated.plans import features as feature_plan
@@ -20,46 +26,48 @@ from belated.session import new_work_dir
 from belated.sources.arrivals import check_range, scan_arrivals
 from belated.sources.store import append_partitioned as append_rows
 from belated.sources.store import day_range, write_partitioned
-from belated.sources.tables import read_parquet, read_table, scan_partitioned, table_path
+from belated.sources.tables import read_parquet, read_table, table_path
+from belated.sources.versions import current_path, read_current, write_version
 
 # Arrival days the backfill job re-ingests.
 BACKFILL_START = "2024-02-01"
 BACKFILL_END = "2024-02-07"
 
-_LAYOUT = {
-    "feature_partials": (["received_date"], ["date"]),
-    "device_presence": (["received_date"], ["date"]),
-    "event_count": (["date"], []),
-    "active_users": (["duration", "date"], []),
-}
-
-
-def _seed(spark: SparkSession, tables_dir: str, name: str, work: str) -> str:
-    """A writable, partitioned copy of a source table; returns its path."""
-    by, sort_by = _LAYOUT[name]
+def _seed(spark: SparkSession, tables_dir: str, name: str, work: str, days: tuple | None = None) -> str:
+    """A writable copy of a source table, or of its arrival ``days``; made once per work folder."""
     dest = f"{work}/{name}"
-    write_partitioned(read_table(spark, tables_dir, name), dest, by, sort_by)
+    if current_path(spark, dest) == dest:
+        rows = read_table(spark, tables_dir, name)
+        if days:
+            rows = rows.where(F.col("received_date").between(as_date(days[0]), as_date(days[1])))
+        stored = "received_date" in rows.columns
+        write_version(rows, dest, ["received_date"] if stored else [], ["date"] if stored else [])
     return dest
 
 
+def _report_days(start, end) -> tuple:
+    """The arrival days that reports for arrivals ``start``..``end`` read."""
+    s, e = check_range(start, end)
+    lag = dt.timedelta(days=MAX_LAG_DAYS)
+    return s - lag, e + lag
+
+
 def _events_path(tables_dir: str) -> str:
     return table_path(tables_dir, "app_events")
 
 
 def feature_ingest(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
-    """Ingests arrivals ``start``..``end`` into the feature store; returns the rows written."""
+    """Ingests arrivals ``start``..``end`` into a new feature store; returns the rows written."""
     check_range(start, end)
     work = new_work_dir(spark, "feature_ingest")
-    store = _seed(spark, tables_dir, "feature_partials", work)
-    return rf.ingest_features(spark, _events_path(tables_dir), store, start, end)
+    return rf.ingest_features(spark, _events_path(tables_dir), f"{work}/feature_partials", start, end)
 
 
 def user_ingest(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
-    """Ingests arrivals ``start``..``end`` into the user store; returns the rows written."""
+    """Ingests arrivals ``start``..``end`` into a new user store; returns the rows written."""
     check_range(start, end)
     work = new_work_dir(spark, "user_ingest")
-    store = _seed(spark, tables_dir, "device_presence", work)
-    return rf.ingest_users(spark, _events_path(tables_dir), store, start, end)
+    return rf.ingest_users(spark, _events_path(tables_dir), f"{work}/device_presence", start, end)
 
 
 def append_partitioned(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -67,8 +75,9 @@ def append_partitioned(spark: SparkSession, tables_dir: str, start=REPORT_START,
     s, e = check_range(start, end)
     work = new_work_dir(spark, "append_partitioned")
     store = _seed(spark, tables_dir, "feature_partials", work)
-    append_rows(feature_plan.feature_partials(scan_arrivals(spark, _events_path(tables_dir), s, e)), store)
-    return scan_partitioned(spark, store, schemas.FEATURE_PARTIALS)
+    append_rows(feature_plan.feature_partials(scan_arrivals(spark, _events_path(tables_dir), s, e)),
+                current_path(spark, store))
+    return read_current(spark, store, schemas.FEATURE_PARTIALS)
 
 
 def replace_arrivals(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -77,7 +86,7 @@ def replace_arrivals(spark: SparkSession, tables_dir: str, start=REPORT_START, e
     work = new_work_dir(spark, "replace_arrivals")
     store = _seed(spark, tables_dir, "feature_partials", work)
     rf.ingest_features(spark, _events_path(tables_dir), store, start, end)
-    return scan_partitioned(spark, store, schemas.FEATURE_PARTIALS)
+    return read_current(spark, store, schemas.FEATURE_PARTIALS)
 
 
 def replace_date_range(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
@@ -87,14 +96,14 @@ def replace_date_range(spark: SparkSession, tables_dir: str, start=REPORT_START,
     fresh = feature_plan.feature_report(read_table(spark, tables_dir, "feature_partials"), start, end)
     lo, hi = rf.feature_report_range(start, end)
     rf.publish_feature_report(spark, fresh, published, lo, hi)
-    return read_parquet(spark, published, schemas.EVENT_COUNT)
+    return read_current(spark, published, schemas.EVENT_COUNT)
 
 
 def feature_refresh(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
     """The daily feature update for arrivals ``start``..``end``; returns the published report."""
     check_range(start, end)
     work = new_work_dir(spark, "feature_refresh")
-    store = _seed(spark, tables_dir, "feature_partials", work)
+    store = _seed(spark, tables_dir, "feature_partials", work, _report_days(start, end))
     published = _seed(spark, tables_dir, "event_count", work)
     return rf.refresh_features(spark, _events_path(tables_dir), store, published, start, end)
 
@@ -103,7 +112,7 @@ def user_refresh(spark: SparkSession, tables_dir: str, start=REPORT_START, end=R
     """The daily user update for arrivals ``start``..``end``; returns the published report."""
     check_range(start, end)
     work = new_work_dir(spark, "user_refresh")
-    store = _seed(spark, tables_dir, "device_presence", work)
+    store = _seed(spark, tables_dir, "device_presence", work, _report_days(start, end))
     published = _seed(spark, tables_dir, "active_users", work)
     return rf.refresh_users(spark, _events_path(tables_dir), store, published, start, end)
 
@@ -121,29 +130,29 @@ def user_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def sequential_feature_refresh(spark: SparkSession, tables_dir: str, start=REPORT_START,
-                               end=REPORT_END) -> DataFrame:
+                               end=REPORT_END, work: str | None = None) -> DataFrame:
     """The daily feature update run once per arrival day in order; returns the published report."""
     s, e = check_range(start, end)
-    work = new_work_dir(spark, "sequential_feature_refresh")
-    store = _seed(spark, tables_dir, "feature_partials", work)
+    work = work or new_work_dir(spark, "sequential_feature_refresh")
+    store = _seed(spark, tables_dir, "feature_partials", work, _report_days(start, end))
     published = _seed(spark, tables_dir, "event_count", work)
     events = _events_path(tables_dir)
     rf.run_daily(spark, lambda d: rf.refresh_features(spark, events, store, published, d, d),
                  day_range(s, e), f"{work}/_progress")
-    return read_parquet(spark, published, schemas.EVENT_COUNT)
+    return read_current(spark, published, schemas.EVENT_COUNT)
 
 
 def sequential_user_refresh(spark: SparkSession, tables_dir: str, start=REPORT_START,
-                            end=REPORT_END) -> DataFrame:
+                            end=REPORT_END, work: str | None = None) -> DataFrame:
     """The daily user update run once per arrival day in order; returns the published report."""
     s, e = check_range(start, end)
-    work = new_work_dir(spark, "sequential_user_refresh")
-    store = _seed(spark, tables_dir, "device_presence", work)
+    work = work or new_work_dir(spark, "sequential_user_refresh")
+    store = _seed(spark, tables_dir, "device_presence", work, _report_days(start, end))
     published = _seed(spark, tables_dir, "active_users", work)
     events = _events_path(tables_dir)
     rf.run_daily(spark, lambda d: rf.refresh_users(spark, events, store, published, d, d),
                  day_range(s, e), f"{work}/_progress")
-    return read_parquet(spark, published, schemas.ACTIVE_USERS)
+    return read_current(spark, published, schemas.ACTIVE_USERS)
 
 
 def user_backfill(spark: SparkSession, tables_dir: str, start=BACKFILL_START, end=BACKFILL_END) -> DataFrame:

@@ -65,20 +65,20 @@ def arrival_lag_quantiles(events: DataFrame, accuracy: int = 10000) -> DataFrame
         F.col("q")[2].cast("int").alias("lag_p99"))
 
 
-def _approx_devices(device: Column, rsd: float) -> Column:
+def _approx_devices(device: Column, log_size: int) -> Column:
     # The sketch ignores nulls; all null ids together are one more device.
     any_null = F.max(F.when(device.isNull(), F.lit(1)).otherwise(F.lit(0)))
-    return (F.approx_count_distinct(device, rsd) + any_null).cast("double")
+    return (F.hll_sketch_estimate(F.hll_sketch_agg(device, log_size)) + any_null).cast("double")
 
 
-def approx_active(events: DataFrame, grain: str = "daily", rsd: float = 0.01,
+def approx_active(events: DataFrame, grain: str = "daily", log_size: int = 14,
                   max_lag: int = MAX_LAG_DAYS) -> DataFrame:
     """Estimated distinct active devices per event day (``daily``) or Monday week (``weekly``).
 
-    HyperLogLog++ with relative standard deviation ``rsd``: memory per group is
-    fixed, whatever the number of devices or a hot device's row count.
+    HyperLogLog sketches of ``2**log_size`` registers, an error of about 0.8 percent by
+    default: memory per group is fixed, whatever the number of devices.
     """
     kept = drop_late(project_events(events), max_lag)
     period = F.col("date") if grain == "daily" else week_start("date")
     return kept.groupBy(period.alias("date")).agg(
-        _approx_devices(F.col("f_device_id"), rsd).alias("active_devices_estimate"))
+        _approx_devices(F.col("f_device_id"), log_size).alias("active_devices_estimate"))

@@ -2,7 +2,9 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from collections.abc import Sequence
+
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from belated.constants import DAILY, WEEKLY
@@ -68,6 +70,38 @@ def join_active_new(active: DataFrame, new: DataFrame, grain: str, keep_empty: b
                          F.coalesce(F.col("new_users_count"), F.lit(0).cast("bigint")).alias("new_users_count"))
 
 
+def period_counts(presence: DataFrame, inside: Column, grains: Sequence[str], distinct_devices: bool = False,
+                  keep_empty: bool = False, full_history: bool = False) -> DataFrame:
+    """Active and new devices per day and per week of the rows that are ``inside``, in one pass.
+
+    Rows are reduced to one per device and day, which carries its arrival days.  A
+    device is new on its first day, inside or, with ``full_history``, ever.  Each
+    row adds to its day and, if it is the device's first inside that week, to the
+    week.  Days bound the rows of a device, so a hot one stays small.
+    """
+    rows = presence.select(*PRESENCE_KEYS, inside.alias("inside"))
+    if not full_history:
+        rows = rows.where("inside")
+    days = rows.distinct().groupBy("f_device_id", "date").agg(F.count_if("inside").alias("arrivals"))
+    active = F.col("arrivals") > 0
+    device = Window.partitionBy("f_device_id")
+    days = days.select(
+        "date", week_start("date").alias("week"), "arrivals",
+        (F.col("date") == F.min("date").over(device)).alias("new"),
+        F.coalesce(F.col("date") == F.min(F.when(active, F.col("date"))).over(
+            Window.partitionBy("f_device_id", week_start("date"))), F.lit(False)).alias("opens_week"))
+    cells = {
+        DAILY: ("date", F.when(active, 1).otherwise(0) if distinct_devices else F.col("arrivals")),
+        WEEKLY: ("week", F.col("opens_week").cast("int")),
+    }
+    counted = days.select(F.inline(F.array(*(F.struct(
+        F.col(cells[g][0]).alias("date"), F.lit(g).alias("duration"), cells[g][1].cast("bigint").alias("active"),
+        F.col("new").cast("bigint").alias("new")) for g in grains))))
+    sums = counted.groupBy("date", "duration").agg(F.sum("active").alias("active_users_count"),
+                                                   F.sum("new").alias("new_users_count"))
+    return sums.where((F.col("active_users_count") > 0) & (F.lit(keep_empty) | (F.col("new_users_count") > 0)))
+
+
 def stack_grains(daily: DataFrame, weekly: DataFrame) -> DataFrame:
     """Daily and weekly rows in one table, tagged by ``duration``."""
     def tag(df: DataFrame, grain: str) -> DataFrame:
@@ -87,16 +121,14 @@ def retention(presence: DataFrame, horizons: tuple[int, ...] = (7, 30)) -> DataF
     """Of the devices first seen on each day, how many were seen again within each horizon.
 
     A device is retained for horizon ``h`` if it appears on some day 1 to ``h``
-    days after its first day; a null id is one device.  Devices are reduced to
-    distinct (device, day) pairs before the join with their first day, so a
-    hot device adds at most one row per active day.
+    days after its first day; a null id is one device.  Each device's first day
+    comes from a window over its distinct days, so the store is read once.
     """
     days = presence.select("f_device_id", "date").distinct()
-    firsts = days.groupBy(F.col("f_device_id").alias("device")).agg(F.min("date").alias("first_date"))
-    joined = days.join(firsts, days["f_device_id"].eqNullSafe(firsts["device"]), "inner")
+    first = F.min("date").over(Window.partitionBy("f_device_id"))
     lag = F.datediff(F.col("date"), F.col("first_date"))
     flags = [F.max(F.when(lag.between(1, h), F.lit(1)).otherwise(F.lit(0))).alias(f"r{h}") for h in horizons]
-    per_device = joined.groupBy("device", "first_date").agg(*flags)
+    per_device = days.withColumn("first_date", first).groupBy("f_device_id", "first_date").agg(*flags)
     return per_device.groupBy(F.col("first_date").alias("date")).agg(
         F.count(F.lit(1)).alias("new_users_count"),
         *[F.sum(f"r{h}").cast("bigint").alias(f"retained_{h}d") for h in horizons])

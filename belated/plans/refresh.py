@@ -1,10 +1,11 @@
 """Incremental refresh and full rebuild of both reports over Parquet stores.
 
-Layout: the raw events table has a ``received_date`` column; the feature and
-user stores are partitioned by ``received_date``; the published feature report
-is partitioned by ``date`` and the published user report by ``duration`` and
-``date``.  Every step replaces whole partitions, so each is idempotent: a rerun
-after a stop gives the same tables, and a failed write leaves the old rows.
+Layout: the raw events are a table with a ``received_date`` column, or one plain
+folder per arrival day (``day_folders=True``); the feature and user stores are
+partitioned by ``received_date``.  A store's arrival days are replaced as whole
+partitions, and a rerun after a stop repairs them.  Published reports, and stores
+that are rebuilt, are written as new versions that become current in one last step
+(:mod:`belated.sources.versions`), so a failed or stopped run leaves the old rows.
 """
 
 from __future__ import annotations
@@ -21,9 +22,10 @@ from belated.functions.dates import as_date, monday_of, sunday_of, to_day
 from belated.operators.users import order_report
 from belated.plans.features import feature_partials, feature_report, report_from_partials
 from belated.plans.users import presence_rows, user_report, user_report_all
-from belated.sources.arrivals import check_range, scan_arrivals
-from belated.sources.store import replace_partitions, write_partitioned
-from belated.sources.tables import read_parquet, scan_days, scan_partitioned
+from belated.sources.arrivals import check_range, scan_events
+from belated.sources.store import replace_partitions
+from belated.sources.tables import scan_days, scan_partitioned
+from belated.sources.versions import current_path, read_current, write_version
 
 REPORT_COLUMNS = [f.name for f in schemas.EVENT_COUNT.fields if f.name != "latest"]
 USER_REPORT_COLUMNS = [f.name for f in schemas.ACTIVE_USERS.fields if f.name != "latest"]
@@ -35,24 +37,28 @@ def _received_between(lo: dt.date, hi: dt.date) -> Column:
 
 # --- stores ---------------------------------------------------------------------------------------
 
-def ingest_features(spark: SparkSession, events_path: str, store_path: str, start, end=None) -> DataFrame:
+def ingest_features(spark: SparkSession, events_path: str, store_path: str, start, end=None,
+                    max_lag: int = MAX_LAG_DAYS, day_folders: bool = False) -> DataFrame:
     """Replaces the feature store's arrival days ``start``..``end`` with partials of those days' events.
 
     Reads only the in-range arrival days.  Days that now yield no rows are
     emptied too.  Returns the stored rows of the range.
     """
     s, e = check_range(start, end)
-    fresh = feature_partials(scan_arrivals(spark, events_path, s, e))
+    store_path = current_path(spark, store_path)
+    fresh = feature_partials(scan_events(spark, events_path, s, e, day_folders), max_lag=max_lag)
     replace_partitions(spark, fresh, store_path, schemas.FEATURE_PARTIALS, ["received_date"],
                        _received_between(s, e), sort_by=["date"],
                        read_range=lambda: scan_days(spark, store_path, schemas.FEATURE_PARTIALS, s, e))
     return scan_partitioned(spark, store_path, schemas.FEATURE_PARTIALS).where(_received_between(s, e))
 
 
-def ingest_users(spark: SparkSession, events_path: str, store_path: str, start, end=None) -> DataFrame:
+def ingest_users(spark: SparkSession, events_path: str, store_path: str, start, end=None,
+                  max_lag: int = MAX_LAG_DAYS, day_folders: bool = False) -> DataFrame:
     """Replaces the user store's arrival days ``start``..``end`` with those days' device presence."""
     s, e = check_range(start, end)
-    fresh = presence_rows(scan_arrivals(spark, events_path, s, e))
+    store_path = current_path(spark, store_path)
+    fresh = presence_rows(scan_events(spark, events_path, s, e, day_folders), max_lag=max_lag)
     replace_partitions(spark, fresh, store_path, schemas.DEVICE_PRESENCE, ["received_date"],
                        _received_between(s, e), sort_by=["date"],
                        read_range=lambda: scan_days(spark, store_path, schemas.DEVICE_PRESENCE, s, e))
@@ -67,13 +73,16 @@ def feature_report_range(start, end=None, max_lag: int = MAX_LAG_DAYS) -> tuple[
     return s - dt.timedelta(days=max_lag), e
 
 
+def _publish(fresh: DataFrame, published_path: str, schema, in_range: Column) -> None:
+    """Writes the next version of a report: ``fresh`` in range, the current rows elsewhere."""
+    rest = read_current(fresh.sparkSession, published_path, schema).where(~in_range)
+    rows = fresh.select(*[f.name for f in schema if f.name != "latest"], F.lit(True).alias("latest")).where(in_range)
+    write_version(rest.unionByName(rows), published_path)
+
+
 def publish_feature_report(spark: SparkSession, fresh: DataFrame, published_path: str, lo, hi) -> None:
     """Swaps the published feature report's rows dated ``lo``..``hi`` for ``fresh`` (flagged latest)."""
-    rows = fresh.select(*REPORT_COLUMNS, F.lit(True).alias("latest"))
-    lo, hi = to_day(lo), to_day(hi)
-    in_range = F.col("date").between(as_date(lo), as_date(hi))
-    replace_partitions(spark, rows, published_path, schemas.EVENT_COUNT, ["date"], in_range,
-                       read_range=lambda: scan_days(spark, published_path, schemas.EVENT_COUNT, lo, hi, "date"))
+    _publish(fresh, published_path, schemas.EVENT_COUNT, F.col("date").between(as_date(to_day(lo)), as_date(to_day(hi))))
 
 
 def user_rows_in_range(lo: dt.date, hi: dt.date | None, weekly_lo: dt.date | None = None) -> Column:
@@ -90,27 +99,32 @@ def user_rows_in_range(lo: dt.date, hi: dt.date | None, weekly_lo: dt.date | Non
 
 def publish_user_report(spark: SparkSession, fresh: DataFrame, published_path: str, in_range: Column) -> None:
     """Swaps the published user report's rows matching ``in_range`` for ``fresh`` (flagged latest)."""
-    rows = fresh.select(*USER_REPORT_COLUMNS, F.lit(True).alias("latest"))
-    replace_partitions(spark, rows, published_path, schemas.ACTIVE_USERS, ["duration", "date"], in_range)
+    _publish(fresh, published_path, schemas.ACTIVE_USERS, in_range)
 
 
 # --- daily update ---------------------------------------------------------------------------------
 
 def refresh_features(spark: SparkSession, events_path: str, store_path: str, published_path: str,
-                     start, end=None, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
+                     start, end=None, max_lag: int = MAX_LAG_DAYS, day_folders: bool = False,
+                     **report_options) -> DataFrame:
     """The daily feature update: ingest arrivals ``start``..``end``, then restate the event days
-    they can change in the published report.  An ingest error stops before publishing."""
+    they can change in the published report.  An ingest error stops before publishing.
+
+    ``report_options`` are those of :func:`belated.plans.features.report_from_partials`.
+    """
     s, e = check_range(start, end)
-    ingest_features(spark, events_path, store_path, s, e)
+    ingest_features(spark, events_path, store_path, s, e, max_lag, day_folders)
     lag = dt.timedelta(days=max_lag)
-    store = scan_days(spark, store_path, schemas.FEATURE_PARTIALS, s - lag, e + lag)
+    store = scan_days(spark, current_path(spark, store_path), schemas.FEATURE_PARTIALS, s - lag, e + lag)
     lo, hi = feature_report_range(s, e, max_lag)
-    publish_feature_report(spark, feature_report(store, s, e, max_lag=max_lag), published_path, lo, hi)
-    return read_parquet(spark, published_path, schemas.EVENT_COUNT)
+    publish_feature_report(spark, feature_report(store, s, e, max_lag=max_lag, **report_options), published_path,
+                           lo, hi)
+    return read_current(spark, published_path, schemas.EVENT_COUNT)
 
 
 def refresh_users(spark: SparkSession, events_path: str, store_path: str, published_path: str,
-                  start, end=None, max_lag: int = MAX_LAG_DAYS, **report_options) -> DataFrame:
+                  start, end=None, max_lag: int = MAX_LAG_DAYS, day_folders: bool = False,
+                  **report_options) -> DataFrame:
     """The daily user update: ingest arrivals ``start``..``end``, then restate the days from
     ``start - max_lag`` and the weeks from that day's Monday, through ``end``.
 
@@ -119,7 +133,8 @@ def refresh_users(spark: SparkSession, events_path: str, store_path: str, publis
     in order leaves the same table as a rebuild with the same options.
     """
     s, e = check_range(start, end)
-    ingest_users(spark, events_path, store_path, s, e)
+    ingest_users(spark, events_path, store_path, s, e, max_lag, day_folders)
+    store_path = current_path(spark, store_path)
     lo = s - dt.timedelta(days=max_lag)
     if report_options.get("full_history"):
         store = scan_partitioned(spark, store_path, schemas.DEVICE_PRESENCE)
@@ -130,11 +145,11 @@ def refresh_users(spark: SparkSession, events_path: str, store_path: str, publis
         store = scan_days(spark, store_path, schemas.DEVICE_PRESENCE, lo, e + dt.timedelta(days=max_lag))
     publish_user_report(spark, user_report(store, s, e, max_lag=max_lag, **report_options), published_path,
                         user_rows_in_range(lo, e))
-    return read_parquet(spark, published_path, schemas.ACTIVE_USERS)
+    return read_current(spark, published_path, schemas.ACTIVE_USERS)
 
 
 def backfill_users(spark: SparkSession, events_path: str, store_path: str, published_path: str,
-                   start, end=None, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
+                   start, end=None, max_lag: int = MAX_LAG_DAYS, day_folders: bool = False) -> DataFrame:
     """Re-ingests arrivals ``start``..``end`` late and restates the user report through the newest
     stored day, since a backfill can move first-seen dates anywhere after it.
 
@@ -143,7 +158,8 @@ def backfill_users(spark: SparkSession, events_path: str, store_path: str, publi
     with a rebuild.
     """
     s, e = check_range(start, end)
-    ingest_users(spark, events_path, store_path, s, e)
+    ingest_users(spark, events_path, store_path, s, e, max_lag, day_folders)
+    store_path = current_path(spark, store_path)
     store = scan_partitioned(spark, store_path, schemas.DEVICE_PRESENCE)
     newest = store.agg(F.max("date")).first()[0]
     newest = max(to_day(newest), e) if newest is not None else e
@@ -151,7 +167,7 @@ def backfill_users(spark: SparkSession, events_path: str, store_path: str, publi
                         whole_weeks=True, max_lag=max_lag)
     lo = s - dt.timedelta(days=max_lag)
     publish_user_report(spark, fresh, published_path, user_rows_in_range(lo, None))
-    return read_parquet(spark, published_path, schemas.ACTIVE_USERS)
+    return read_current(spark, published_path, schemas.ACTIVE_USERS)
 
 
 def _progress(spark: SparkSession, progress_path: str) -> set[dt.date]:
@@ -180,20 +196,26 @@ def run_daily(spark: SparkSession, update, days: Iterable, progress_path: str) -
 
 # --- full rebuild ---------------------------------------------------------------------------------
 
-def rebuild_features(spark: SparkSession, events_path: str, store_path: str, published_path: str) -> DataFrame:
-    """Rebuilds the feature store from every arrival day in one scan, then the whole report."""
-    write_partitioned(feature_partials(scan_arrivals(spark, events_path)), store_path, mode="overwrite")
-    store = scan_partitioned(spark, store_path, schemas.FEATURE_PARTIALS)
-    report = report_from_partials(store).select(*REPORT_COLUMNS, F.lit(True).alias("latest"))
-    write_partitioned(report, published_path, by=["date"], sort_by=[], mode="overwrite")
-    return read_parquet(spark, published_path, schemas.EVENT_COUNT).select(*REPORT_COLUMNS)
-
-
-def rebuild_users(spark: SparkSession, events_path: str, store_path: str, published_path: str) -> DataFrame:
+def rebuild_features(spark: SparkSession, events_path: str, store_path: str, published_path: str,
+                     max_lag: int = MAX_LAG_DAYS, day_folders: bool = False, **report_options) -> DataFrame:
+    """Rebuilds the feature store from every arrival day in one scan, then the whole report,
+    with the options of :func:`refresh_features`."""
+    partials = feature_partials(scan_events(spark, events_path, day_folders=day_folders), max_lag=max_lag)
+    write_version(partials, store_path, ["received_date"], ["date"])
+    store = read_current(spark, store_path, schemas.FEATURE_PARTIALS)
+    report = report_from_partials(store, **report_options).select(*REPORT_COLUMNS, F.lit(True).alias("latest"))
+    write_version(report, published_path)
+    return read_current(spark, published_path, schemas.EVENT_COUNT).select(*REPORT_COLUMNS)
+
+
+def rebuild_users(spark: SparkSession, events_path: str, store_path: str, published_path: str,
+                  max_lag: int = MAX_LAG_DAYS, day_folders: bool = False, distinct_devices: bool = False,
+                  keep_empty: bool = False) -> DataFrame:
     """Rebuilds the user store from every arrival day in one scan, then the whole report,
-    in which new means first seen ever."""
-    write_partitioned(presence_rows(scan_arrivals(spark, events_path)), store_path, mode="overwrite")
-    store = scan_partitioned(spark, store_path, schemas.DEVICE_PRESENCE)
-    report = user_report_all(store).select(*USER_REPORT_COLUMNS, F.lit(True).alias("latest"))
-    write_partitioned(report, published_path, by=["duration", "date"], sort_by=[], mode="overwrite")
-    return order_report(read_parquet(spark, published_path, schemas.ACTIVE_USERS).select(*USER_REPORT_COLUMNS))
+    in which new means first seen ever and all weeks are whole."""
+    presence = presence_rows(scan_events(spark, events_path, day_folders=day_folders), max_lag)
+    write_version(presence, store_path, ["received_date"], ["date"])
+    store = read_current(spark, store_path, schemas.DEVICE_PRESENCE)
+    report = user_report_all(store, distinct_devices, keep_empty).select(*USER_REPORT_COLUMNS, F.lit(True).alias("latest"))
+    write_version(report, published_path)
+    return order_report(read_current(spark, published_path, schemas.ACTIVE_USERS).select(*USER_REPORT_COLUMNS))

@@ -4,14 +4,13 @@ from __future__ import annotations
 
 import datetime as dt
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belated.constants import DAILY, MAX_LAG_DAYS, WEEKLY
 from belated.functions.dates import as_date, monday_of, sunday_of
 from belated.operators.events import drop_late, project_events, window_bounds
-from belated.operators.users import (PRESENCE_KEYS, daily_active, device_presence, first_seen, join_active_new,
-                                     new_per_period, order_report, weekly_active)
+from belated.operators.users import device_presence, order_report, period_counts
 
 
 def presence_rows(events: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
@@ -19,9 +18,9 @@ def presence_rows(events: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
     return device_presence(drop_late(project_events(events), max_lag))
 
 
-def _between(df: DataFrame, lo: dt.date, hi: dt.date, rlo: dt.date, rhi: dt.date) -> DataFrame:
-    return df.where(F.col("date").between(as_date(lo), as_date(hi))
-                    & F.col("received_date").between(as_date(rlo), as_date(rhi))).select(*PRESENCE_KEYS)
+def _between(lo: dt.date, hi: dt.date, rlo: dt.date, rhi: dt.date) -> Column:
+    return (F.col("date").between(as_date(lo), as_date(hi))
+            & F.col("received_date").between(as_date(rlo), as_date(rhi)))
 
 
 def user_report(presence: DataFrame, start, end=None, *, distinct_devices: bool = False, keep_empty: bool = False,
@@ -39,18 +38,13 @@ def user_report(presence: DataFrame, start, end=None, *, distinct_devices: bool
     * ``whole_weeks``: weekly rows cover whole Monday-to-Sunday weeks.
     """
     lo, hi, rlo, rhi = window_bounds(start, end if end is not None else start, max_lag)
-    # Distinct window rows; Catalyst drops the distinct under branches that ignore repeats.
-    daily_rows = _between(presence, lo, hi, rlo, rhi).distinct()
-    if whole_weeks:
-        wlo, whi = monday_of(lo), sunday_of(hi)
-        weekly_rows = _between(presence, wlo, whi, wlo, whi + dt.timedelta(days=max_lag)).distinct()
-    else:
-        weekly_rows = daily_rows
-    daily_firsts = first_seen(presence.select(*PRESENCE_KEYS) if full_history else daily_rows)
-    weekly_firsts = daily_firsts if (full_history or not whole_weeks) else first_seen(weekly_rows)
-    daily = join_active_new(daily_active(daily_rows, distinct_devices), new_per_period(daily_firsts, DAILY),
-                            DAILY, keep_empty)
-    weekly = join_active_new(weekly_active(weekly_rows), new_per_period(weekly_firsts, WEEKLY), WEEKLY, keep_empty)
+    inside = _between(lo, hi, rlo, rhi)
+    if not whole_weeks:
+        return order_report(period_counts(presence, inside, (DAILY, WEEKLY), distinct_devices, keep_empty, full_history))
+    wlo, whi = monday_of(lo), sunday_of(hi)
+    weeks = _between(wlo, whi, wlo, whi + dt.timedelta(days=max_lag))
+    daily = period_counts(presence, inside, (DAILY,), distinct_devices, keep_empty, full_history)
+    weekly = period_counts(presence, weeks, (WEEKLY,), distinct_devices, keep_empty, full_history)
     return order_report(daily.unionByName(weekly))
 
 
@@ -60,11 +54,7 @@ def user_report_all(presence: DataFrame, distinct_devices: bool = False, keep_em
     ``distinct_devices`` and ``keep_empty`` correct the daily count and empty
     periods as in :func:`user_report`.
     """
-    rows = presence.select(*PRESENCE_KEYS).distinct()
-    firsts = first_seen(rows)
-    daily = join_active_new(daily_active(rows, distinct_devices), new_per_period(firsts, DAILY), DAILY, keep_empty)
-    weekly = join_active_new(weekly_active(rows), new_per_period(firsts, WEEKLY), WEEKLY, keep_empty)
-    return order_report(daily.unionByName(weekly))
+    return order_report(period_counts(presence, F.lit(True), (DAILY, WEEKLY), distinct_devices, keep_empty))
 
 
 def user_report_from_events(events: DataFrame, start, end=None, max_lag: int = MAX_LAG_DAYS) -> DataFrame:

@@ -27,5 +27,13 @@ def shared_dir(spark: SparkSession) -> str:
 
 
 def new_work_dir(spark: SparkSession, job: str) -> str:
-    """A fresh, unique folder under the shared checkpoint folder for one run of ``job``."""
-    return f"{shared_dir(spark)}/belated/{job}-{uuid.uuid4().hex[:12]}"
+    """A fresh folder under the shared checkpoint folder for one run of ``job``.
+
+    Hadoop removes it when the session's JVM ends.
+    """
+    path = f"{shared_dir(spark)}/belated/{job}-{uuid.uuid4().hex[:12]}"
+    folder = spark._jvm.org.apache.hadoop.fs.Path(path)
+    files = folder.getFileSystem(spark._jsc.hadoopConfiguration())
+    files.mkdirs(folder)
+    files.deleteOnExit(folder)
+    return path

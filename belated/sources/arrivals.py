@@ -13,7 +13,6 @@ Two layouts are supported:
 from __future__ import annotations
 
 import datetime as dt
-from urllib.parse import urlparse
 
 from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
@@ -21,6 +20,7 @@ from pyspark.sql import functions as F
 
 from belated import schemas
 from belated.functions.dates import as_date, to_day
+from belated.sources.tables import path_exists
 
 
 def check_range(start, end=None) -> tuple[dt.date, dt.date]:
@@ -56,12 +56,15 @@ def scan_arrival_folders(spark: SparkSession, root: str, start=None, end=None) -
     """Raw events of a landing area with one folder per arrival day, in one scan.
 
     Reads the existing day folders in ``start``..``end`` (every day folder when
-    ``start`` is None); a missing day is no error.  Files may sit in nested
+    ``start`` is None); a missing day is no error, a missing root is.  Files may sit in nested
     subfolders of a day.  ``received_date`` is stamped from the day folder name.
     """
     root = root.rstrip("/")
     s, e = check_range(start, end) if start is not None else (None, None)
-    root_path = urlparse(root).path or root
+    if not path_exists(spark, root):
+        raise FileNotFoundError(f"no landing area at {root}")
+    # File paths come URL-encoded, so the root is compared in that form.
+    root_path = spark._jvm.org.apache.hadoop.fs.Path(root).toUri().getRawPath()
     day_pattern = "\\Q" + root_path + "\\E/(\\d{4}-\\d{2}-\\d{2})/"
     try:
         files = (spark.read.schema(schemas.LANDED_EVENTS).option("recursiveFileLookup", "true")
@@ -74,3 +77,9 @@ def scan_arrival_folders(spark: SparkSession, root: str, start=None, end=None) -
     day_text = F.regexp_extract(F.col("_metadata.file_path"), day_pattern, 1)
     stamped = files.withColumn("received_date", F.try_to_date(day_text, "yyyy-MM-dd"))
     return stamped.select(*schemas.APP_EVENTS.fieldNames())
+
+
+def scan_events(spark: SparkSession, path: str, start=None, end=None, day_folders: bool = False) -> DataFrame:
+    """Raw events of the given arrival days from either layout: a table, or plain ``day_folders``."""
+    scan = scan_arrival_folders if day_folders else scan_arrivals
+    return scan(spark, path, start, end)

@@ -63,3 +63,9 @@ def test_store_window_prunes_partitions(spark, sf01):
     text = plan_text(windowed)
     partition_filters = [l for l in text.splitlines() if "PartitionFilters" in l][0]
     assert "received_date" in partition_filters and "2024-04-06" in partition_filters
+
+
+@pytest.mark.parametrize("job,scans", [(R.user_report, 1), (R.user_report_from_events, 1), (R.user_report_full_history, 1),
+                                       (R.user_report_whole_weeks, 2), (R.retention, 1)], ids=lambda v: getattr(v, "__name__", v))
+def test_user_reports_read_their_source_once(spark, sf01, job, scans):
+    assert len(re.findall(r"^\(\d+\) Scan parquet", plan_text(job(spark, sf01)), re.M)) == scans

@@ -16,6 +16,7 @@ from belated.plans import refresh as rf
 from belated.sources.arrivals import check_range, scan_arrival_folders, scan_arrivals
 from belated.sources.store import append_partitioned, replace_partitions
 from belated.sources.tables import read_parquet
+from belated.sources.versions import current_path, read_current
 from tests.fixtures import D, feature_fixture, raw_events
 from tests.helpers import assert_same_rows, spark_rows
 
@@ -153,7 +154,7 @@ def test_day_by_day_refresh_equals_rebuild(spark, scratch):
     days = [D(2024, 3, 1), D(2024, 3, 2), D(2024, 3, 3)]
     rf.run_daily(spark, lambda d: rf.refresh_features(spark, events_path, store, published, d, d), days,
                  f"{scratch}/progress")
-    daily = read_parquet(spark, published, schemas.EVENT_COUNT).drop("latest")
+    daily = read_current(spark, published, schemas.EVENT_COUNT).drop("latest")
     rebuilt = rf.rebuild_features(spark, events_path, f"{scratch}/s2", f"{scratch}/p2")
     assert_same_rows(spark_rows(daily), spark_rows(rebuilt))
 
@@ -169,7 +170,7 @@ def test_corrected_day_by_day_user_refresh_equals_rebuild(spark, scratch):
     options = dict(distinct_devices=True, keep_empty=True, full_history=True, whole_weeks=True)
     rf.run_daily(spark, lambda d: rf.refresh_users(spark, events_path, store, published, d, d, **options),
                  days, f"{scratch}/progress")
-    daily = read_parquet(spark, published, schemas.ACTIVE_USERS).drop("latest")
+    daily = read_current(spark, published, schemas.ACTIVE_USERS).drop("latest")
     rebuilt = up.user_report_all(up.presence_rows(events), distinct_devices=True, keep_empty=True)
     assert_same_rows(spark_rows(daily), spark_rows(rebuilt))
 
@@ -180,13 +181,13 @@ def test_failed_publish_keeps_old_rows(spark, scratch):
         [(D(2024, 3, 1), "US", "iOS", "lipstick", "A", "sku", 1, 1, 1, False),
          (D(2024, 3, 2), "US", "iOS", "lipstick", "A", "sku", 2, 2, 2, True)], schemas.EVENT_COUNT)
     append_partitioned(old, published, by=["date"], sort_by=[])
-    before = spark_rows(read_parquet(spark, published, schemas.EVENT_COUNT))
+    before = spark_rows(read_current(spark, published, schemas.EVENT_COUNT))
     # The fresh rows fail while being computed, in the middle of the write.
     fresh = old.drop("latest").withColumn("tryout_count", F.when(F.col("save_count") > 0, F.raise_error(
         F.lit("computation failed"))).otherwise(F.col("tryout_count")).cast("bigint"))
     with pytest.raises(Exception):
         rf.publish_feature_report(spark, fresh, published, D(2024, 3, 1), D(2024, 3, 2))
-    assert_same_rows(spark_rows(read_parquet(spark, published, schemas.EVENT_COUNT)), before)
+    assert_same_rows(spark_rows(read_current(spark, published, schemas.EVENT_COUNT)), before)
 
 
 def test_scan_days_reads_only_the_range(spark, scratch):
@@ -214,3 +215,59 @@ def test_scan_arrivals_over_arrival_day_folders(spark, scratch):
     partition_filters = [line for line in out.getvalue().splitlines() if "PartitionFilters" in line][0]
     assert "2024-01-10" in partition_filters and "2024-01-11" in partition_filters
     assert scan_arrivals(spark, path).count() == 16
+
+
+def _late_events(spark):
+    # Made up for the test: one try-on each of lag 5, 20, 45 and 75 days, all arriving on one day.
+    arrival = D(2024, 4, 20)
+    return raw_events(spark, [
+        {"received_date": arrival, "f_timestamp_day": arrival - dt.timedelta(days=lag), "e_key": stage, "f_country": "US",
+         "f_os": "iOS", "f_device_id": f"d{lag}", "e_segment_map": {"lipstick_sku_guid": f"p{lag}"}}
+        for lag in (5, 20, 45, 75) for stage in ("YMK_Tryout", "YMK_Capture", "YMK_Save")])
+
+
+@pytest.mark.parametrize("max_lag,kept", [(10, {5}), (60, {5, 20, 45})])
+def test_refreshes_keep_the_callers_late_bound(spark, scratch, max_lag, kept):
+    _late_events(spark).write.parquet(f"{scratch}/events")
+    day = "2024-04-20"
+    report = rf.refresh_features(spark, f"{scratch}/events", f"{scratch}/fs", f"{scratch}/fp", day, max_lag=max_lag)
+    assert {r.value for r in report.collect()} - {"All"} == {f"P{lag}" for lag in kept}
+    rf.refresh_users(spark, f"{scratch}/events", f"{scratch}/us", f"{scratch}/up", day, max_lag=max_lag)
+    assert {r.f_device_id for r in read_parquet(spark, f"{scratch}/us", schemas.DEVICE_PRESENCE).collect()} == {
+        f"d{lag}" for lag in kept}
+
+
+def test_a_stopped_rebuild_keeps_the_old_report(spark, scratch):
+    _late_events(spark).write.parquet(f"{scratch}/events")
+    store, published = f"{scratch}/store", f"{scratch}/published"
+    before = spark_rows(rf.rebuild_features(spark, f"{scratch}/events", store, published))
+    # A version without its success mark is what a stop just before the last step leaves.
+    os.makedirs(f"{published}/version=000000000002")
+    assert_same_rows(spark_rows(read_current(spark, published, schemas.EVENT_COUNT).drop("latest")), before)
+    assert current_path(spark, published).endswith("version=000000000001")
+    assert_same_rows(spark_rows(rf.rebuild_features(spark, f"{scratch}/events", store, published)), before)
+    assert current_path(spark, published).endswith("version=000000000003")
+
+
+def test_refresh_and_rebuild_read_day_folders(spark, scratch):
+    events = feature_fixture(spark)
+    events.write.parquet(f"{scratch}/table")
+    root = f"{scratch}/land ing%20x"
+    for day in [r[0] for r in events.select("received_date").distinct().collect()]:
+        events.where(F.col("received_date") == F.lit(day)).drop("received_date").write.parquet(f"{root}/{day}")
+    for job, days in ((rf.refresh_features, ("2024-01-09", "2024-02-10")), (rf.rebuild_features, ()), (rf.rebuild_users, ())):
+        got = [spark_rows(job(spark, path, f"{scratch}/{job.__name__}{i}/s", f"{scratch}/{job.__name__}{i}/p", *days,
+                              day_folders=bool(i))) for i, path in enumerate((f"{scratch}/table", root))]
+        assert got[0]
+        assert_same_rows(*got)
+    with pytest.raises(FileNotFoundError):
+        scan_arrival_folders(spark, f"{scratch}/typo")
+
+
+def test_zero_filled_refreshes_equal_a_rebuild(spark, scratch):
+    _late_events(spark).where("e_key <> 'YMK_Save'").write.parquet(f"{scratch}/events")
+    options = dict(require_all=False, keep_null_keys=True)
+    daily = rf.refresh_features(spark, f"{scratch}/events", f"{scratch}/s1", f"{scratch}/p1", "2024-04-20", **options)
+    whole = rf.rebuild_features(spark, f"{scratch}/events", f"{scratch}/s2", f"{scratch}/p2", **options)
+    assert daily.count() > 0
+    assert_same_rows(spark_rows(daily.drop("latest")), spark_rows(whole))
