@@ -81,8 +81,12 @@ def test_windows_are_filled_without_gaps():
     for s, o, n in sorted(placed):
         assert o == ends.get(s, 0)
         ends[s] = o + n
-    # Whole pieces of even lengths cannot fill every window; little room may be left over.
-    assert max(ends.values()) <= 100 and sum(100 - e for e in ends.values()) <= 0.05 * sum(ends.values())
+    assert max(ends.values()) <= 100
+    # Room is left only where no piece that was still to be placed would have fitted.
+    shortest_later = 101
+    for fill in sorted({s for s in plan.sequence}, reverse=True):
+        assert 100 - ends[fill] < shortest_later
+        shortest_later = min(shortest_later, *(n for s, _, n in placed if s == fill))
 
 
 def _fillings(plan, counts):

@@ -77,7 +77,7 @@ def test_contexts_find_unseen_identifiers(spark):
 
 
 def test_pattern_matches(spark):
-    text = "a@b.c_d@e.f 1.2.3.4.5.6.7.8 300.1.1.1 4111 1111 1111 1111, 4111 1111 1111 1112 +49 30 1234567 x@y"
+    text = "a@b.c_d@e.f 1.2.3.4.5.6.7.8 300.1.1.1, 4111 1111 1111 1111, 4111 1111 1111 1112 +49 30 1234567 x@y"
     row = spark.createDataFrame([(text,)], "t string").select(personal_data.spans_text(
         personal_data.pattern_spans(F.col("t")))).first()
     assert [text[int(a):int(b)] for _, a, b in (s.split(":") for s in row[0].split(","))] == [
