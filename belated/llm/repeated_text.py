@@ -192,12 +192,7 @@ def remove_repeats(docs: DataFrame, how: Repeats = Repeats(), doc_id: str = "doc
                         F.xxhash64(data).alias("text_id"), data.alias("data"))
     spans = stored(repeated_stretches(texts, how).groupBy("doc_id", "text_id")
                    .agg(F.collect_set(F.struct("start", "end")).alias("spans")), "repeated-stretches")
-    touched = docs.sparkSession.sparkContext.broadcast(
-        SlotMap(spans.select(F.xxhash64("doc_id", "text_id").alias("hash")), _MAP_BITS))
-
-    @F.pandas_udf("boolean")
-    def may_repeat(row_hash: pd.Series) -> pd.Series:
-        return pd.Series(touched.value.may_hold(row_hash.to_numpy()))
+    touched = SlotMap(spans.select(F.xxhash64("doc_id", "text_id").alias("hash")), _MAP_BITS)
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
@@ -218,7 +213,7 @@ def remove_repeats(docs: DataFrame, how: Repeats = Repeats(), doc_id: str = "doc
             yield pd.DataFrame({"doc_id": batch.doc_id, "n_bytes": batch.data.str.len(), "n_removed": removed,
                                 "n_spans": runs, "kept": kept})
 
-    marked = texts.withColumn("may", may_repeat(F.xxhash64("doc_id", "text_id")))
+    marked = texts.withColumn("may", touched.flag(F.xxhash64("doc_id", "text_id")))
     whole = marked.where("NOT may").select("doc_id", F.octet_length("data").cast("bigint").alias("n_bytes"),
                                            F.lit(0).cast("bigint").alias("n_removed"), F.lit(0).cast("bigint").alias("n_spans"),
                                            F.col("data").alias("kept"))

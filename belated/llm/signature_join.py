@@ -24,9 +24,11 @@ from pyspark.sql import functions as F
 from belated.llm.common import real_id, stored, whole_id
 from belated.llm.components import components
 from belated.llm.shingles import WordHashes, mix, plain_words, shingle_set
+from belated.llm.slot_map import SlotMap
 
 _BITS = 2048
 _LEAF = 32
+_MAP_BITS = 27
 
 
 @dataclass(frozen=True)
@@ -191,11 +193,24 @@ def _links_in_blocks(blocks: DataFrame, how: Similarity) -> DataFrame:
 
 def linked_sets(docs: DataFrame, signed: DataFrame, how: Similarity, text: str = "text",
                 doc_id: str = "doc_id") -> DataFrame:
-    """Links (a, b) that connect all shingle sets which similar pairs connect."""
+    """Links (a, b) that connect all shingle sets which similar pairs connect.
+
+    Only what shares a slice is moved: a map of fixed size tells the rest apart before each join.
+    """
     rows = signed.select("set_id", F.explode("keys").alias("key"))
     shared = stored(rows.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
                     .where("low <> high").drop("high"), "shared-slices")
-    members = stored(rows.join(shared, "key").groupBy("set_id", "low").agg(F.count("*").alias("slices")),
+    held = docs.sparkSession.sparkContext.broadcast(SlotMap(shared.select(F.col("key").alias("hash")), _MAP_BITS))
+
+    def shared_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            keys = np.concatenate([*batch["keys"], np.empty(0, np.int64)]).astype(np.int64)
+            sets = np.repeat(batch.set_id.to_numpy(), batch["keys"].map(len))
+            may = held.value.may_hold(keys)
+            yield pd.DataFrame({"set_id": sets[may], "key": keys[may]})
+
+    likely = signed.select("set_id", "keys").mapInPandas(shared_keys, "set_id bigint, key bigint")
+    members = stored(likely.join(shared, "key").groupBy("set_id", "low").agg(F.count("*").alias("slices")),
                      "slice-members")
     groups = components(members.select(F.col("set_id").alias("a"), F.col("low").alias("b")))
     popular = members.groupBy("set_id").agg(F.sum("slices").alias("slices"))
@@ -213,6 +228,8 @@ def linked_sets(docs: DataFrame, signed: DataFrame, how: Similarity, text: str =
 
     body = F.coalesce(docs[text], F.lit(""))
     texts = docs.select(body.alias("text"), F.xxhash64(body).alias("own_text"), docs[doc_id].cast("bigint").alias("own_id"))
+    wanted = SlotMap(chosen.select(F.col("text_id").alias("hash")), _MAP_BITS)
+    texts = texts.where(wanted.flag(F.col("own_text")))
     sets = stored(texts.join(chosen, (texts.own_text == chosen.text_id) & texts.own_id.eqNullSafe(chosen.stands))
                   .select("set_id", "root", "slices", "text")
                   .mapInPandas(shingles, "set_id bigint, root bigint, slices bigint, shingles array<bigint>"),
@@ -276,12 +293,20 @@ def keep_one_of_each(docs: DataFrame, how: Similarity = Similarity(), doc_id: st
     The document with the smallest id stays, then the one with the smallest text hash; documents without words
     all stay unless they repeat a row.
     """
-    found = near_duplicates(docs, how, doc_id, text)
+    found = stored(near_duplicates(docs, how, doc_id, text), "near-duplicates")
     group = F.when(F.col("n_shingles") > 0, F.struct(F.lit(0).alias("k"), F.col("component_id").alias("v"))).otherwise(
         F.struct(F.lit(1).alias("k"), F.col("doc_id").alias("v")))
-    kept = stored(found.groupBy(group.alias("g")).agg(F.min(F.struct("doc_id", "text_id")).alias("one"))
-                  .select(F.col("one.doc_id").alias("id"), F.col("one.text_id").alias("hash")), "kept-documents")
+    groups = stored(found.select(group.alias("g"), "doc_id", "text_id").groupBy("g").agg(
+        F.min(F.struct("doc_id", "text_id")).alias("one"), F.count("*").alias("rows")), "document-groups")
+    # Rows that are alone in their group stay where they are; only the others are joined.
+    grouped = found.select(group.alias("g"), "doc_id", "text_id").join(groups.where("rows > 1").select("g"), "g")
+    doubtful = SlotMap(grouped.select(F.xxhash64("doc_id", "text_id").alias("hash")), _MAP_BITS)
+    kept = groups.select(F.col("one.doc_id").alias("id"), F.col("one.text_id").alias("hash")).where(
+        doubtful.flag(F.xxhash64("id", "hash")))
     rows = docs.select(F.struct(*docs.columns).alias("row"), F.col(doc_id).cast("bigint").alias("key"),
                        F.xxhash64(F.coalesce(text, F.lit(""))).alias("text_key"))
-    joined = rows.join(kept, rows.key.eqNullSafe(kept.id) & (rows.text_key == kept.hash))
-    return joined.dropDuplicates(["key", "text_key"]).select(*(F.col("row")[c].alias(c) for c in docs.columns))
+    marked = rows.withColumn("doubtful", doubtful.flag(F.xxhash64("key", "text_key")))
+    several = marked.where("doubtful")
+    one_each = several.join(kept, several.key.eqNullSafe(kept.id) & (several.text_key == kept.hash), "left_semi"
+                            ).dropDuplicates(["key", "text_key"])
+    return marked.where("NOT doubtful").unionByName(one_each).select(*(F.col("row")[c].alias(c) for c in docs.columns))

@@ -3,7 +3,8 @@
 from __future__ import annotations
 
 import numpy as np
-from pyspark.sql import DataFrame
+import pandas as pd
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
@@ -20,6 +21,16 @@ class SlotMap:
         for part in parts:
             self._bytes[(part.n - 1) * 4096:part.n * 4096] = np.frombuffer(part.bits, np.uint8)
 
+    def flag(self, column: Column) -> Column:
+        """:meth:`may_hold` as a column, for a column of hashes. The map is sent to each executor once."""
+        sent = SparkSession.active().sparkContext.broadcast(self)
+
+        @F.pandas_udf("boolean")
+        def held(hashes: pd.Series) -> pd.Series:
+            return pd.Series(sent.value.may_hold(hashes.to_numpy()))
+
+        return held(column)
+
     def may_hold(self, hashes: np.ndarray) -> np.ndarray:
         slots = (hashes.view(np.uint64) >> np.uint64(self._shift)).astype(np.int64)
         return (self._bytes[slots >> 3] >> (slots & 7).astype(np.uint8) & 1).astype(bool)
