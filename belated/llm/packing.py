@@ -21,7 +21,9 @@ from pyspark.sql import functions as F
 from belated.llm.common import real_id, stored, whole_id
 
 #: Distinct words whose ids one task remembers before it starts anew.
-_REMEMBERED = 300_000
+_REMEMBERED = 100_000
+#: Texts whose ids one task holds as lists at a time.
+_TOGETHER = 200
 
 
 def word_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
@@ -65,7 +67,9 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int,
         part, seen = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64)
         for batch in batches:
             rows = []
-            for key, ids in zip(batch.doc_id, encode(batch.text.tolist())):
+            texts = batch.text.tolist()
+            encoded = (ids for i in range(0, len(texts), _TOGETHER) for ids in encode(texts[i:i + _TOGETHER]))
+            for key, ids in zip(batch.doc_id, encoded):
                 data = np.array([*ids, end_id], "<u4")
                 for start in range(0, len(data), window):
                     piece = data[start:start + window]
