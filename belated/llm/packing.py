@@ -7,10 +7,12 @@ whatever the number of documents, and pieces then look their places up.
 
 from __future__ import annotations
 
-import os
+import re
+import string
 import zlib
-from collections.abc import Callable, Iterator
+from collections.abc import Iterator
 from dataclasses import dataclass, field
+from functools import lru_cache
 
 import numpy as np
 import pandas as pd
@@ -20,34 +22,60 @@ from pyspark.sql import functions as F
 
 from belated.llm.common import real_id, stored, whole_id
 
-#: Distinct words whose ids one task remembers before it starts anew.
-_REMEMBERED = 300_000
-#: Texts whose ids one task holds as lists at a time.
-_TOGETHER = 200
+#: Distinct words, and distinct words without case and marks, that a Python worker remembers before it starts anew.
+_REMEMBERED = 400_000
+_MARKS = string.punctuation.replace("'", "")
+_MARKED_WORD = re.compile(rf"([^\W\d_]+)([{re.escape(_MARKS)}]*)")
 
 
-def word_encoder(path: str) -> Callable[[list[str]], list[list[int]]]:
-    """A function from texts to token ids, for a tokenizer file that never joins text across spaces.
+class WordIds(dict):
+    """Token ids by word, as little-endian unsigned 32-bit numbers, found when first asked for.
 
-    Such a tokenizer gives a text the ids of its words in turn, so each distinct word is encoded once.
+    This is for tokenizer files that never join text across spaces: they give a text the ids of its words in
+    turn. Where the file also keeps letters apart from the marks after them and ignores case, as is tried out
+    once, ``And,`` takes the ids of ``and`` and ``,``.
     """
-    os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
-    from tokenizers import Tokenizer
 
-    tokenizer = Tokenizer.from_file(path)
-    known: dict[str, list[int]] = {"": []}
+    def __init__(self, path: str) -> None:
+        super().__init__()
+        from tokenizers import Tokenizer
 
-    def encode(texts: list[str]) -> list[list[int]]:
-        if len(known) > _REMEMBERED:
-            known.clear()
-            known[""] = []
-        split = [t.replace("\n", " ").split(" ") for t in texts]
-        new = list({w for ws in split for w in ws if w not in known})
-        for word, found in zip(new, tokenizer.encode_batch(new, add_special_tokens=False)):
-            known[word] = found.ids
-        return [[i for w in ws for i in known[w]] for ws in split]
+        self._tokenizer = Tokenizer.from_file(path)
+        self._bare: dict[str, bytes] = {}
+        self._apart = all(self._whole("Word" + m) == self._letters("word") + self._whole(m) for m in _MARKS)
 
-    return encode
+    def __missing__(self, word: str) -> bytes:
+        parts = _MARKED_WORD.fullmatch(word) if self._apart else None
+        ids = b"".join(map(self._part, parts.groups())) if parts else self._whole(word)
+        self[word] = ids
+        return ids
+
+    def _part(self, part: str) -> bytes:
+        plain = part.isascii() and part.isalpha()
+        part = part.lower() if plain else part
+        ids = self._bare.get(part)
+        if ids is None:
+            ids = self._bare[part] = self._letters(part) if plain else self._whole(part)
+        return ids
+
+    def _whole(self, text: str) -> bytes:
+        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
+    def _letters(self, word: str) -> bytes:
+        """The ids of lower-case ASCII letters, which need no clean-up first."""
+        return np.array([token.id for token in self._tokenizer.model.tokenize(word)], "<u4").tobytes()
+
+    def encode(self, text: str) -> bytes:
+        for known in (self, self._bare):
+            if len(known) > _REMEMBERED:
+                known.clear()
+        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+
+
+@lru_cache(maxsize=1)
+def word_ids(path: str) -> WordIds:
+    """The words of a tokenizer file that this Python worker knows; they stay from task to task."""
+    return WordIds(path)
 
 
 _PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, part int, "
@@ -63,19 +91,20 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int,
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        encode = word_encoder(tokenizer_path)
-        part, seen = TaskContext.get().partitionId(), np.zeros(window + 1, np.int64)
+        known = word_ids(tokenizer_path)
+        part, seen = TaskContext.get().partitionId(), [0] * (window + 1)
+        end = np.array([end_id], "<u4").tobytes()
         for batch in batches:
             rows = []
-            texts = batch.text.tolist()
-            encoded = (ids for i in range(0, len(texts), _TOGETHER) for ids in encode(texts[i:i + _TOGETHER]))
-            for key, ids in zip(batch.doc_id, encoded):
-                data = np.array([*ids, end_id], "<u4")
-                for start in range(0, len(data), window):
-                    piece = data[start:start + window]
-                    rows.append((key, start, len(piece), zlib.crc32(piece.tobytes()), len(data), part,
-                                 seen[len(piece)], *([piece.astype(np.int32)] if keep_ids else [])))
-                    seen[len(piece)] += 1
+            for key, body in zip(batch.doc_id, batch.text):
+                data = known.encode(body) + end
+                tokens = len(data) // 4
+                for start in range(0, tokens, window):
+                    piece = data[4 * start:4 * (start + window)]
+                    length = len(piece) // 4
+                    rows.append((key, start, length, zlib.crc32(piece), tokens, part, seen[length],
+                                 *([np.frombuffer(piece, "<i4")] if keep_ids else [])))
+                    seen[length] += 1
             yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "nth",
                                               *(["ids"] if keep_ids else [])])
 
