@@ -108,6 +108,18 @@ def test_packed_ids_are_the_tokenizers(texts):
         assert whole[row.doc_id] == [*tokenizer.encode(row.text or "", add_special_tokens=False).ids, 1]
 
 
+def test_word_by_word_ids_equal_those_of_whole_texts():
+    from tokenizers import Tokenizer
+
+    path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    known, tokenizer = packing.WordIds(path), Tokenizer.from_file(path)
+    # Made-up words with case, accents, marks, digits and odd spaces.
+    for text in ["", " \n ", "And, and AND... and!?", "It's DON'T. 'tis ''s", "L'Été, été; x²!",
+                 "a_b 12.5% a\tb\r\nc", "ΟΔΟΣ. 日本語。", "a<|endoftext|>b <|endoftext|>"]:
+        ids = np.frombuffer(known.encode(text), "<u4").tolist()
+        assert ids == tokenizer.encode(text, add_special_tokens=False).ids, text
+
+
 def test_trust_and_distrust_follow_links(spark):
     link = '<a class=x href="https://{}/p">'.format
     rows = [(1, "http://good.org/", link("Friend.net")), (2, "http://friend.net/a", None), (3, "http://farm.net/x?y", link("bad.com")),
