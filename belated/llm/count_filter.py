@@ -1,9 +1,9 @@
 """Language-model scores from n-gram counts in a log-frequency Bloom filter.
 
 An n-gram seen ``c`` times is entered once for each step of the logarithm of ``c``; probing it with rising step
-numbers until one is missing gives the count back, rounded down to its step. The filter has a fixed size, so it
-can be sent to every task. It holds the n-grams above the lowest count for which there is room; rarer ones are
-scored by their last words alone.
+numbers until one is missing gives the count back, rounded down to its step. The filter grows with the n-grams up
+to a size that can be sent to every task. Beyond that it holds those above the lowest count for which there is
+room. The counts of rarer ones are joined to the texts; having few occurrences, none of them is a hot key.
 """
 
 from __future__ import annotations
@@ -13,27 +13,29 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark.sql import DataFrame
+from pyspark import Broadcast
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belated.llm.common import real_id, stored, whole_id
 from belated.llm.shingles import WordHashes, mix, plain_words
 
 _END = b""
-#: Slices in which the filter is put together; an n-gram's bits all lie in one.
-_SLICE_BITS = 10
+#: Log2 of the bits in a slice. The filter is put together from slices, and an n-gram's bits all lie in one.
+_SLICE_BITS = 18
+_SLICE_BYTES = 1 << (_SLICE_BITS - 3)
 _CHUNK_CHARS = 2 << 20
 
 
 @dataclass(frozen=True)
 class FilterModel:
-    """``order``-grams in a filter of ``2**log_bits`` bits with ``probes`` bits per entry and ``room`` bits for
+    """``order``-grams in a filter of at most ``most_bytes`` with ``probes`` bits per entry and ``room`` bits for
     each on average at least. Counts rise by factors of two. A word's probability is ``trust`` parts its share
     after the words before it and the rest its share at one word less. The ``common`` most frequent tokens have
     their exact counts in every task; the counts of others are joined."""
 
     order: int = 2
-    log_bits: int = 28
+    most_bytes: int = 128 << 20
     probes: int = 4
     room: int = 8
     trust: float = 0.7
@@ -70,19 +72,22 @@ def _grams(tokens: list[np.ndarray], order: int, end: np.uint64) -> list[np.ndar
     return found
 
 
-def _positions(grams: np.ndarray, step: int, how: FilterModel) -> np.ndarray:
+def _slice_of(grams: np.ndarray, slices: int) -> np.ndarray:
+    return (grams >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)
+
+
+def _positions(grams: np.ndarray, step: int, slices: int, how: FilterModel) -> np.ndarray:
     """The bits of each n-gram's entry for one step, as (probe, n-gram)."""
-    inner = how.log_bits - _SLICE_BITS
     seeds = np.arange(how.probes, dtype=np.uint64)[:, None] + np.uint64(how.probes * step)
-    places = mix(grams[None] + seeds * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(64 - inner)
-    return ((grams >> np.uint64(64 - _SLICE_BITS)) << np.uint64(inner)) + places
+    places = mix(grams[None] + seeds * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(64 - _SLICE_BITS)
+    return (_slice_of(grams, slices) << np.uint64(_SLICE_BITS)) + places
 
 
 def stored_steps(grams: np.ndarray, bits: np.ndarray, how: FilterModel) -> np.ndarray:
     """How many steps the filter holds for each n-gram: 0 if none, else one more than the log of its count."""
     steps, alive, step = np.zeros(len(grams), np.int64), np.arange(len(grams)), 0
     while len(alive) and step < 48:
-        at = _positions(grams[alive], step, how)
+        at = _positions(grams[alive], step, len(bits) // _SLICE_BYTES, how)
         held = (bits[(at >> np.uint64(3)).astype(np.int64)] >> (at & np.uint64(7)).astype(np.uint8) & 1).all(axis=0)
         alive = alive[held]
         steps[alive] += 1
@@ -106,35 +111,42 @@ def count_grams(docs: DataFrame, how: FilterModel, text: str = "text") -> DataFr
             .groupBy("size", "gram").agg(F.sum("count").alias("count")))
 
 
-def build_filter(counts: DataFrame, how: FilterModel) -> np.ndarray:
-    """The filter's bytes for ``counts`` (size, gram, count), each slice put together in one streaming task."""
-    step = F.floor(F.log2("count")).cast("int")
-    steps = {r.step: r.grams for r in counts.groupBy(step.alias("step")).agg(F.count("*").alias("grams")).collect()}
+def _step() -> Column:
+    return F.floor(F.log2("count")).cast("int")
+
+
+def build_filter(counts: DataFrame, how: FilterModel) -> tuple[np.ndarray, int]:
+    """The filter's bytes for ``counts`` (size, gram, count), and the lowest step of the counts that it holds.
+
+    Each slice is put together in one streaming task.
+    """
+    steps = {r.step: r.grams for r in counts.groupBy(_step().alias("step")).agg(F.count("*").alias("grams")).collect()}
     lowest, entries = 0, sum((s + 1) * n for s, n in steps.items())
-    while entries * how.room > 1 << how.log_bits:
+    while entries * how.room > 8 * how.most_bytes:
         entries -= (lowest + 1) * steps.get(lowest, 0)
         lowest += 1
-    slice_bytes = 1 << (how.log_bits - _SLICE_BITS - 3)
+    slices = max(1, -(-entries * how.room >> _SLICE_BITS))
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        slices: dict[int, np.ndarray] = {}
+        parts: dict[int, np.ndarray] = {}
         for batch in batches:
             grams, steps = batch.gram.to_numpy().view(np.uint64), batch.step.to_numpy()
             for s in range(int(steps.max(initial=-1)) + 1):
-                at = np.unique(_positions(grams[steps >= s], s, how))
+                at = np.unique(_positions(grams[steps >= s], s, slices, how))
                 where = (at >> np.uint64(3)).astype(np.int64)
-                for n in np.unique(where // slice_bytes).tolist():
-                    own = slices.setdefault(n, np.zeros(slice_bytes, np.uint8))
-                    a, b = np.searchsorted(where, [n * slice_bytes, (n + 1) * slice_bytes])
-                    np.bitwise_or.at(own, where[a:b] - n * slice_bytes, np.uint8(1) << (at[a:b] & np.uint64(7)).astype(np.uint8))
-        yield pd.DataFrame({"n": list(slices), "bits": [s.tobytes() for s in slices.values()]})
+                for n in np.unique(where // _SLICE_BYTES).tolist():
+                    own = parts.setdefault(n, np.zeros(_SLICE_BYTES, np.uint8))
+                    a, b = np.searchsorted(where, [n * _SLICE_BYTES, (n + 1) * _SLICE_BYTES])
+                    np.bitwise_or.at(own, where[a:b] - n * _SLICE_BYTES, np.uint8(1) << (at[a:b] & np.uint64(7)).astype(np.uint8))
+        yield pd.DataFrame({"n": list(parts), "bits": [p.tobytes() for p in parts.values()]})
 
-    parts = (counts.where(step >= lowest).select("gram", step.alias("step"))
-             .repartition(F.shiftrightunsigned("gram", 64 - _SLICE_BITS)).mapInPandas(fill, "n int, bits binary"))
-    whole = np.zeros(1 << (how.log_bits - 3), np.uint8)
-    for part in parts.collect():
-        whole[part.n * slice_bytes:(part.n + 1) * slice_bytes] = np.frombuffer(part.bits, np.uint8)
-    return whole
+    own_slice = F.shiftright(F.shiftrightunsigned("gram", 32) * slices, 32)
+    made = (counts.where(_step() >= lowest).select("gram", _step().alias("step"))
+            .repartition(own_slice).mapInPandas(fill, "n int, bits binary"))
+    whole = np.zeros(slices * _SLICE_BYTES, np.uint8)
+    for part in made.collect():
+        whole[part.n * _SLICE_BYTES:(part.n + 1) * _SLICE_BYTES] = np.frombuffer(part.bits, np.uint8)
+    return whole, lowest
 
 
 def _middle(steps: np.ndarray) -> np.ndarray:
@@ -142,6 +154,50 @@ def _middle(steps: np.ndarray) -> np.ndarray:
     return np.where(steps > 0, np.where(steps == 1, 1.0, 0.75 * 2.0 ** steps), 0.0)
 
 
+def _log_chances(own: list[np.ndarray], before: list[np.ndarray], whole: float, how: FilterModel) -> np.ndarray:
+    """The log10 probability of each token, by the counts of the n-grams that end at it and of those before it."""
+    chance = (own[0] + 0.1) / whole
+    for longer, context in zip(own[1:], before):
+        share = np.minimum(longer / np.maximum(context, 1), 1)
+        chance = np.where(context > 0, how.trust * share + (1 - how.trust) * chance, chance)
+    return np.log10(chance)
+
+
+def _shifted(values: np.ndarray, starts: np.ndarray, first: float | np.uint64) -> np.ndarray:
+    """The value of the token before each one; ``first`` at the start of a text."""
+    moved = np.roll(values, 1)
+    moved[starts] = first
+    return moved
+
+
+def _with_rare_grams(scored: DataFrame, rare: DataFrame, bits: Broadcast, whole: float, how: FilterModel) -> DataFrame:
+    """``scored`` with the tokens added whose n-grams the filter lacks, by the counts in ``rare``.
+
+    ``unsure`` holds the n-grams that end at each such token, then those before it.
+    """
+    found = (scored.select("row", F.explode(F.array_distinct("unsure")).alias("gram"))
+             .join(rare.select("gram", (_step() + 1).alias("steps")), "gram")
+             .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("gram", "steps"))).alias("found"))
+             .select("row", F.col("found.gram").alias("grams"), F.col("found.steps").alias("steps")))
+
+    def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            more = []
+            for unsure, grams, steps in zip(batch.unsure, batch.grams, batch.steps):
+                held = stored_steps(unsure.view(np.uint64), bits.value, how)
+                if grams is not None:
+                    at = np.minimum(np.searchsorted(grams, unsure), len(grams) - 1)
+                    held = np.where((held == 0) & (grams[at] == unsure), steps[at], held)
+                counts = list(_middle(held).reshape(-1, 2 * how.order - 1).T)
+                more.append(_log_chances(counts[:how.order], counts[how.order:], whole, how).sum())
+            yield batch[["row"]].assign(more=more)
+
+    rest = (scored.where(F.size("unsure") > 0).select("row", "unsure").join(found, "row", "left")
+            .mapInPandas(finish, "row bigint, more double"))
+    return stored(scored.drop("unsure").join(rest, "row", "left")
+                  .withColumn("score", F.col("score") + F.coalesce("more", F.lit(0.0))).drop("more"), "scored-texts")
+
+
 def score_texts(docs: DataFrame, training: DataFrame, how: FilterModel = FilterModel(), doc_id: str = "doc_id",
                 text: str = "text") -> DataFrame:
     """Scores of every row of ``docs`` under a model of ``training`` (both with ``text``).
@@ -156,7 +212,8 @@ def score_texts(docs: DataFrame, training: DataFrame, how: FilterModel = FilterM
     tokens = counts.where("size = 1").select("gram", "count")
     totals = tokens.agg(F.sum("count").alias("n"), F.count("*").alias("v")).first()
     total, kinds = totals.n or 0, totals.v
-    bits = spark.sparkContext.broadcast(build_filter(counts, how))
+    filled, lowest = build_filter(counts, how)
+    bits = spark.sparkContext.broadcast(filled)
     common = tokens.orderBy(F.desc("count"), "gram").limit(how.common).toPandas().sort_values("gram")
     known = spark.sparkContext.broadcast((common.gram.to_numpy(), common["count"].to_numpy()))
     whole = max(total, 1) + 0.1 * (kinds + 1)
@@ -166,40 +223,45 @@ def score_texts(docs: DataFrame, training: DataFrame, how: FilterModel = FilterM
 
         hashes, row = WordHashes(), TaskContext.get().partitionId() << 40
         end, (common_grams, common_counts) = hashes([_END])[0], known.value
+        # What stands before a text: end tokens.
+        pads = np.concatenate(_grams([np.full(how.order, end)], how.order, end)).reshape(how.order, -1)[:-1, 0]
+        pad_counts = _middle(stored_steps(pads, bits.value, how))
         for part in _chunks(batches):
             arrays = _token_arrays(part.text, hashes)
             ends = _ends(arrays)
             starts = np.concatenate(([0], ends[:-1]))
             grams = _grams(arrays, how.order, end)
-            seen, lower = [], None
+            seen = []
             for own in grams:
                 different, back = np.unique(own, return_inverse=True)
                 seen.append(_middle(stored_steps(different, bits.value, how))[back])
-                if lower is None:
+                if len(seen) == 1:
                     at = np.minimum(np.searchsorted(common_grams, different.view(np.int64)), max(len(common_grams) - 1, 0))
                     found = common_grams[at] == different.view(np.int64) if len(common_grams) else np.zeros(len(at), bool)
                     exact = np.where(found, common_counts[at] if len(common_grams) else 0, 0)[back]
-                    lower = (seen[0] + 0.1) / whole
-            # The words before a token are the n-gram that ended one token earlier.
-            for n in range(1, len(grams)):
-                before = np.roll(seen[n - 1], 1)
-                before[starts] = len(ends) and seen[n - 1][ends[0] - 1]
-                share = np.where(before > 0, np.minimum(seen[n] / np.maximum(before, 1), 1), 0)
-                lower = np.where(before > 0, how.trust * share + (1 - how.trust) * lower, lower)
+            before = [_shifted(own, starts, pad) for own, pad in zip(seen, pad_counts)]
+            chances = _log_chances(seen, before, whole, how)
+            unsure = np.any([own == 0 for own in (*seen, *before)], axis=0) & (lowest > 0)
+            chances[unsure] = 0
+            involved = np.stack([own[unsure] for own in grams] + [
+                _shifted(own, starts, pad)[unsure] for own, pad in zip(grams, pads)], axis=1).view(np.int64)
+            cuts = np.cumsum(np.add.reduceat(unsure.astype(np.int64), starts))[:-1]
             rare = exact == 0
             base = np.where(rare, 0, np.log10((exact + 0.1) / whole))
             others = [own[rare[a:b]].view(np.int64) for own, a, b in zip(arrays, starts, ends)]
             yield pd.DataFrame({
                 "row": row + np.arange(len(part)), "doc_id": part.doc_id.to_numpy(),
                 "n_tokens": ends - starts, "n_common": np.add.reduceat((~rare).astype(np.int64), starts),
-                "common_score": np.add.reduceat(base, starts), "score": np.add.reduceat(np.log10(lower), starts),
-                "others": others})
+                "common_score": np.add.reduceat(base, starts), "score": np.add.reduceat(chances, starts),
+                "others": others, "unsure": [part.ravel() for part in np.split(involved, cuts)]})
             row += len(part)
 
     # Written out, so that row numbers stay the same for both uses.
     scored = stored(docs.select(whole_id(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
                     .mapInPandas(rate, "row bigint, doc_id bigint, n_tokens bigint, n_common bigint, common_score double, "
-                                       "score double, others array<bigint>"), "scored-texts")
+                                       "score double, others array<bigint>, unsure array<bigint>"), "scored-texts")
+    if lowest:
+        scored = _with_rare_grams(scored, counts.where(_step() < lowest), bits, whole, how)
     term = F.log10((F.col("count") + 0.1) / F.lit(whole))
     rest = (scored.select("row", F.explode("others").alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("times"))
             .join(tokens, "gram").groupBy("row").agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * term).alias("rare_score")))

@@ -30,9 +30,11 @@ _MAP_BITS = 27
 
 @dataclass(frozen=True)
 class Repeats:
-    """``length``: bytes from which a repeated stretch is removed, above 32."""
+    """``length``: bytes from which a repeated stretch is removed, above 32. Anchors with more than ``group``
+    different surroundings are not sorted in one task; their windows are told apart one by one."""
 
     length: int = 100
+    group: int = 200_000
 
 
 def _rolled(data: np.ndarray, size: int) -> np.ndarray:
@@ -131,6 +133,19 @@ def _whole_groups(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
 _SPAN = "doc_id bigint, text_id bigint, start bigint, end bigint"
 
 
+def _later_single_windows(around: DataFrame, length: int) -> DataFrame:
+    """What :func:`_later_windows` finds, window by window: many more rows, but no group in one task."""
+    body, head = F.concat("head", "tail"), F.octet_length("head")
+    each = (around.select("doc_id", "text_id", (F.col("place") - head).alias("from"), body.alias("body"))
+            .select("doc_id", "text_id", "from", "body", F.explode(F.sequence(F.lit(0), F.octet_length("body") - length)).alias("i"))
+            .select("doc_id", "text_id", (F.col("from") + F.col("i")).alias("start"),
+                    F.substring("body", F.col("i") + 1, F.lit(length)).alias("window")))
+    first = (each.groupBy("window").agg(F.min(F.struct("doc_id", "start")).alias("first"), F.count("*").alias("n"))
+             .where("n > 1").drop("n"))
+    return (each.join(first, "window").where(F.struct("doc_id", "start") != F.col("first"))
+            .select("doc_id", "text_id", "start", (F.col("start") + length).alias("end")))
+
+
 def repeated_stretches(docs: DataFrame, how: Repeats = Repeats()) -> DataFrame:
     """``doc_id``, ``text_id``, ``start``, ``end`` of stretches of ``docs`` (doc_id, text_id, data) that stand
     earlier: in a document with a smaller id, or in the same one before. Stretches may overlap."""
@@ -174,9 +189,15 @@ def repeated_stretches(docs: DataFrame, how: Repeats = Repeats()) -> DataFrame:
             yield _later_windows(rows, length)
 
     around = found.where("anchor IS NOT NULL").select("anchor", "tail", "head", "doc_id", "text_id", "place")
+    spans = found.where("anchor IS NULL").select("doc_id", "text_id", "start", "end")
+    crowded = SlotMap(around.groupBy(F.col("anchor").alias("hash")).count().where(F.col("count") > how.group)
+                      .select("hash"), _MAP_BITS)
+    if not crowded.empty:
+        marked = around.withColumn("crowded", crowded.flag(F.col("anchor")))
+        spans = spans.unionByName(_later_single_windows(marked.where("crowded"), length))
+        around = marked.where("NOT crowded").drop("crowded")
     sorted_text = around.repartition("anchor").sortWithinPartitions("anchor", "tail")
-    return found.where("anchor IS NULL").select("doc_id", "text_id", "start", "end").unionByName(
-        sorted_text.mapInPandas(induce, _SPAN))
+    return spans.unionByName(sorted_text.mapInPandas(induce, _SPAN))
 
 
 def remove_repeats(docs: DataFrame, how: Repeats = Repeats(), doc_id: str = "doc_id", text: str = "text",

@@ -21,6 +21,10 @@ class SlotMap:
         for part in parts:
             self._bytes[(part.n - 1) * 4096:part.n * 4096] = np.frombuffer(part.bits, np.uint8)
 
+    @property
+    def empty(self) -> bool:
+        return not self._bytes.any()
+
     def flag(self, column: Column) -> Column:
         """:meth:`may_hold` as a column, for a column of hashes. The map is sent to each executor once."""
         sent = SparkSession.active().sparkContext.broadcast(self)

@@ -37,6 +37,19 @@ def test_exact_token_scores_with_frequent_and_rare_tokens(texts):
     assert unknown.agg({"n_known": "sum"}).first()[0] == 0
 
 
+@pytest.mark.parametrize("order", [1, 2, 3])
+def test_scores_are_the_same_when_the_filter_lacks_rare_counts(texts, order):
+    training = texts.where("doc_id % 3 <> 0")
+    # So much room for each entry that only frequent n-grams fit.
+    small = count_filter.FilterModel(order=order, most_bytes=1 << 20, room=1 << 17)
+    counts = count_filter.count_grams(training, small)
+    assert count_filter.build_filter(counts, small)[1] > 1
+    whole, parts = ([(r.doc_id or -1, r.score) for r in count_filter.score_texts(texts, training, how).collect()]
+                    for how in (count_filter.FilterModel(order=order, room=1 << 12), small))
+    for a, b in zip(sorted(whole), sorted(parts), strict=True):
+        assert a[0] == b[0] and a[1] == pytest.approx(b[1])
+
+
 def test_held_out_toxicity(spark, sf01):
     docs, labels = read_table(spark, sf01, "documents"), read_table(spark, sf01, "labels")
     scores = toxicity.score(docs, toxicity.train(docs, labels.where("doc_id % 4 <> 2")))

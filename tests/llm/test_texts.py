@@ -84,8 +84,9 @@ def test_pattern_matches(spark):
         "a@b.c", "_d@e.f", "1.2.3.4", "5.6.7.8", "4111 1111 1111 1111", "+49 30 1234567"]
 
 
-def test_repeats_are_removed_byte_by_byte(docs):
-    length = 100
+@pytest.mark.parametrize("how", [repeated_text.Repeats(), repeated_text.Repeats(group=1)], ids=str)
+def test_repeats_are_removed_byte_by_byte(docs, how):
+    length = how.length
     rows = [(i if i is not None else -1, (t or "").encode()) for i, t in collected(docs)]
     first: dict[bytes, tuple] = {}
     for i, data in rows:
@@ -97,7 +98,7 @@ def test_repeats_are_removed_byte_by_byte(docs):
         gone = {p + k for p in range(len(data) - length + 1) if first[data[p:p + length]] < (i, p) for k in range(length)}
         kept = bytes(b for p, b in enumerate(data) if p not in gone)
         expected.append((i, len(data), len(gone), hashlib.sha256(kept).hexdigest()))
-    got = repeated_text.remove_repeats(docs).select("doc_id", "n_bytes", "n_removed", "kept_sha256").collect()
+    got = repeated_text.remove_repeats(docs, how).select("doc_id", "n_bytes", "n_removed", "kept_sha256").collect()
     assert sorted((r[0] if r[0] is not None else -1, *r[1:]) for r in got) == sorted(expected)
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
 
