@@ -10,7 +10,7 @@ from __future__ import annotations
 import re
 import string
 import zlib
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
 
@@ -22,14 +22,34 @@ from pyspark.sql import functions as F
 
 from belated.llm.common import real_id, stored, whole_id
 
-#: Distinct words, and distinct words without case and marks, that a Python worker remembers before it starts anew.
-_REMEMBERED = 400_000
+#: Results that a :class:`Recent` gathers before it forgets those not used since the last time.
+_REMEMBERED = 500_000
 _MARKS = string.punctuation.replace("'", "")
 _MARKED_WORD = re.compile(rf"([^\W\d_]+)([{re.escape(_MARKS)}]*)")
 
 
-class WordIds(dict):
-    """Token ids by word, as little-endian unsigned 32-bit numbers, found when first asked for.
+class Recent(dict):
+    """Results of ``find`` by key, found when first asked for and kept while in use."""
+
+    def __init__(self, find: Callable[[str], bytes]) -> None:
+        super().__init__()
+        self._find, self._older = find, {}
+
+    def __missing__(self, key: str) -> bytes:
+        found = self._older.get(key)
+        if found is None:
+            found = self._find(key)
+        self[key] = found
+        return found
+
+    def forget(self) -> None:
+        if len(self) > _REMEMBERED:
+            self._older = dict(self)
+            self.clear()
+
+
+class WordIds:
+    """Token ids of texts from those of their words, as little-endian unsigned 32-bit numbers.
 
     This is for tokenizer files that never join text across spaces: they give a text the ids of its words in
     turn. Where the file also keeps letters apart from the marks after them and ignores case, as is tried out
@@ -37,26 +57,21 @@ class WordIds(dict):
     """
 
     def __init__(self, path: str) -> None:
-        super().__init__()
         from tokenizers import Tokenizer
 
         self._tokenizer = Tokenizer.from_file(path)
-        self._bare: dict[str, bytes] = {}
         self._apart = all(self._whole("Word" + m) == self._letters("word") + self._whole(m) for m in _MARKS)
+        self._words, self._parts = Recent(self._word), Recent(self._part)
 
-    def __missing__(self, word: str) -> bytes:
-        parts = _MARKED_WORD.fullmatch(word) if self._apart else None
-        ids = b"".join(map(self._part, parts.groups())) if parts else self._whole(word)
-        self[word] = ids
-        return ids
+    def _word(self, word: str) -> bytes:
+        found = _MARKED_WORD.fullmatch(word) if self._apart else None
+        if not found:
+            return self._whole(word)
+        letters, marks = found.groups()
+        return self._parts[letters.lower() if letters.isascii() else letters] + (self._parts[marks] if marks else b"")
 
     def _part(self, part: str) -> bytes:
-        plain = part.isascii() and part.isalpha()
-        part = part.lower() if plain else part
-        ids = self._bare.get(part)
-        if ids is None:
-            ids = self._bare[part] = self._letters(part) if plain else self._whole(part)
-        return ids
+        return self._letters(part) if part.isascii() and part.isalpha() else self._whole(part)
 
     def _whole(self, text: str) -> bytes:
         return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
@@ -66,10 +81,9 @@ class WordIds(dict):
         return np.array([token.id for token in self._tokenizer.model.tokenize(word)], "<u4").tobytes()
 
     def encode(self, text: str) -> bytes:
-        for known in (self, self._bare):
-            if len(known) > _REMEMBERED:
-                known.clear()
-        return b"".join(map(self.__getitem__, text.replace("\n", " ").split(" ")))
+        self._words.forget()
+        self._parts.forget()
+        return b"".join(map(self._words.__getitem__, text.replace("\n", " ").split(" ")))
 
 
 @lru_cache(maxsize=1)
