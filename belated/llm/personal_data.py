@@ -3,7 +3,8 @@
 Well-formed e-mail addresses, IP addresses, card and phone numbers are found by pattern. The words around
 them become lexical patterns; patterns are scored by how many of their instances are already known, instances
 by the patterns they occur in, and instances with a high score join the known ones for the next round. This
-finds, say, phone numbers written without a country code where such numbers follow ``call``.
+finds, say, phone numbers written without a country code where such numbers follow ``call``. Valid identifiers
+that a pattern misses because more digits follow them, such as a card's expiry date, are added as well.
 
 Only column expressions, joins and grouping are used. One document never leaves its row; the pattern-instance
 graph is counted with partial aggregation, so a frequent context is never gathered in one task.
@@ -40,6 +41,8 @@ _SHAPES = {
     "phone": r"^[+(]*([\x20().-]*[0-9]){7,15}$",
 }
 _CONTEXT_CHARS = 80
+_LONG_NUMBER = r"[0-9](?:[\x20-]?[0-9]){13}"
+_ISSUED = "^(?:[3-6]|222[1-9]|22[3-9]|2[3-6]|27[01]|2720)"
 
 
 @dataclass(frozen=True)
@@ -121,6 +124,49 @@ def _spans_of(text: Column, kind: str) -> Column:
 _SPANS = "array<struct<kind:string,start:int,end:int>>"
 
 
+def _apart(spans: Column | str, others: Column | str) -> Column:
+    """The ``spans`` that overlap none of the ``others``."""
+    return F.filter(spans, lambda a: ~F.exists(others, lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"])))
+
+
+def _cards_among_numbers(text: Column) -> Column:
+    """Valid cards inside digit runs that fail as a whole, as where an expiry date or a security code follows.
+
+    Only the digit groups of printed cards count (one group, 4-4-4-4, 4-6-5 or 4-6-4) with a first digit that
+    card issuers use, so that years and other columns of numbers are left alone.
+    """
+
+    def cards(run: Column, offset: Column) -> Column:
+        groups = F.split(run, "[ -]")
+
+        def card(groups: Column, starts: Column, i: Column) -> Column:
+            sizes = [F.coalesce(F.length(F.get(groups, i + k)), F.lit(0)) for k in range(4)]
+            n = (F.when(sizes[0].between(13, 19), 1)
+                 .when((sizes[0] == 4) & (sizes[1] == 4) & (sizes[2] == 4) & (sizes[3] == 4), 4)
+                 .when((sizes[0] == 4) & (sizes[1] == 6) & sizes[2].isin(4, 5), 3))
+            found = let(n, lambda n: F.when(n.isNotNull(), F.array_join(F.slice(groups, i + 1, n), " ")))
+            start = offset + F.get(starts, i) - F.length(F.get(groups, i))
+            return let(found, lambda c: F.when(c.rlike(_ISSUED) & _valid("card", c), F.struct(
+                F.lit("card").alias("kind"), start.alias("start"), (start + F.length(c)).alias("end"))))
+
+        def located(groups: Column) -> Column:
+            # Each group ends where the lengths so far and one separator for each earlier group add up to.
+            ends = _running_sum(F.transform(groups, lambda g, i: F.length(g) + F.when(i > 0, 1).otherwise(0)))
+            return let(ends, lambda ends: F.array_compact(F.transform(groups, lambda g, i: card(groups, ends, i))))
+
+        return let(groups, located)
+
+    def first_of_overlapping(spans: Column) -> Column:
+        return F.aggregate(spans, F.array().cast(_SPANS), lambda acc, s: F.when(
+            s["start"] >= F.coalesce(F.try_element_at(acc, F.lit(-1))["end"], F.lit(0)),
+            F.concat(acc, F.array(s))).otherwise(acc))
+
+    runs = _located(text, _PATTERNS["card"], lambda m, start, gaps, i: F.when(
+        (F.length(m) > 13) & ~_valid("card", m), cards(m, start)))
+    return F.when(text.rlike(_LONG_NUMBER), first_of_overlapping(F.flatten(F.array_compact(runs)).cast(_SPANS))
+                  ).otherwise(F.array().cast(_SPANS))
+
+
 def pattern_spans(text: Column) -> Column:
     """Spans of every kind found by pattern alone, by kind and then start."""
     return F.when(text.rlike("[0-9@]"), F.concat(*(_spans_of(text, k) for k in KINDS))).otherwise(
@@ -178,15 +224,21 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     """
     body = F.coalesce(F.col(text), F.lit(""))
     marked = stored(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(body).alias("text_hash"),
-                                pattern_spans(body).alias("base"), _items(body).alias("items")), "personal-data")
+                                pattern_spans(body).alias("base"), _items(body).alias("items"),
+                                _cards_among_numbers(body).alias("cards")), "personal-data")
     items = marked.where("items IS NOT NULL").select("doc_id", "text_hash", F.inline("items"))
     spans = (items.where("kind IS NULL").drop("kind").join(_accepted(items, how), "value")
              .groupBy("doc_id", "text_hash")
              .agg(F.array_sort(F.collect_set(F.struct("kind", "start", "end"))).cast(_SPANS).alias("more")))
     more = stored(spans, "added-spans").withColumnsRenamed({"doc_id": "id", "text_hash": "hash"})
-    outside = F.filter("more", lambda a: ~F.exists("base", lambda b: (a["start"] < b["end"]) & (b["start"] < a["end"])))
+    # Items that are valid by themselves, and cards among other numbers, count where nothing else was found.
+    valid = F.transform(F.filter(F.coalesce("items", F.array()), lambda i: i["kind"].isNotNull()),
+                        lambda i: F.struct(i["kind"].alias("kind"), i["start"].alias("start"), i["end"].alias("end")))
+    by_context = F.coalesce(_apart("more", "base"), F.array().cast(_SPANS))
+    items_too = let(by_context, lambda a: F.concat(a, _apart(_apart(valid, "base"), a)))
+    added = let(items_too, lambda a: F.concat(a, _apart(_apart("cards", "base"), a)))
     return (marked.join(more, marked.doc_id.eqNullSafe(more.id) & (marked.text_hash == more.hash), "left")
-            .select("doc_id", "text_hash", "base", F.coalesce(outside, F.array().cast(_SPANS)).alias("added")))
+            .select("doc_id", "text_hash", "base", F.array_sort(added).cast(_SPANS).alias("added")))
 
 
 def of_kind(spans: Column, kind: str) -> Column:

@@ -76,6 +76,22 @@ def test_contexts_find_unseen_identifiers(spark):
     assert clean[20] == "please reach me: <phone> today" and clean[21] == rows[11][1] and clean[22] is None
 
 
+def test_cards_beside_other_numbers_are_found(spark):
+    # Made-up uses of well-known test card numbers.
+    card, other = "4111 1111 1111 1111", "3782-822463-10005"
+    texts = [f"pay with {card} 12/26 now", f"{card} 123", f"{card} 12-26", f"{card} 12.26", f"7 {card} 12 26",
+             f"é {card} {card}", f"{other} 09/27", "4111111111111111 0927", f"{card}, 12/26",
+             "4111 1111 1111 1112 12/26", "2019 2020 2021 2022 2023 2024 2025 2026", "1 2 3 4 5 6 7 8 9 10 11 12 13 14"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    clean = {r.doc_id: r.text for r in personal_data.redact(docs).collect()}
+    assert [clean[i] for i in range(len(texts))] == [
+        "pay with <card> 12/26 now", "<card> 123", "<card> 12-26", "<card> 12.26", "7 <card> 12 26",
+        "é <card> <card>", "<card> 09/27", "<card> 0927", "<card>, 12/26", *texts[9:]]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
+    assert not found[0].base and [(s.kind, s.start, s.end) for s in found[0].added] == [("card", 9, 28)]
+    assert len(found[8].base) == 1 and not found[8].added
+
+
 def test_pattern_matches(spark):
     text = "a@b.c_d@e.f 1.2.3.4.5.6.7.8 300.1.1.1, 4111 1111 1111 1111, 4111 1111 1111 1112 +49 30 1234567 x@y"
     row = spark.createDataFrame([(text,)], "t string").select(personal_data.spans_text(
