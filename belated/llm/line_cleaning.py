@@ -12,10 +12,20 @@ from pyspark.sql import functions as F
 
 from belated.llm.common import let, words
 
-#: Phrases that mark a short line as site furniture.
+#: Phrases that mark a short line as site furniture when they make up most of it.
 BOILERPLATE = ("all rights reserved", "cookie policy", "privacy policy", "terms of use", "terms of service",
                "accept cookies", "enable javascript", "click here", "read more", "sign in", "log in", "lorem ipsum",
-               "share on facebook", "subscribe to our newsletter")
+               "dolor sit amet", "consectetur adipiscing elit", "share on facebook", "subscribe to our newsletter")
+_PHRASE = rf"(?<![\p{{L}}\p{{N}}_])(?:{'|'.join(BOILERPLATE)})(?![\p{{L}}\p{{N}}_])"
+
+_MARK = r"[!-/:-@\[-`{}~]"
+_CLOSING = r"[\x22'`()\[\]{}<>.,:;/_-]*+"
+#: Marks that end words of ordinary text and code: quotes, brackets, stops and dashes in any number, among them one
+#: other mark, ``?!``, ``++``, ``**`` or a double backslash, then one more ``!``, ``?`` or ``**``. Operators and
+#: heading signs are ordinary where they stand alone.
+_ORDINARY = (rf"(?:(?<!\S)(?:&&|\#{{2,6}}|[!=+*/%&^~:<>-]==?)|{_CLOSING}(?:\?!|!\?|\+\+|\*\*|\\\\|{_MARK})?+{_CLOSING}"
+             rf"(?:(?<![!?])[!?]|(?<!\*)\*\*)?+{_CLOSING})(?=\s|$)")
+_NOISE = rf"(?={_MARK}{{2}})(?<!{_MARK})(?!{_ORDINARY}){_MARK}{{2,}}+(?=\s|$)"
 _WINDOW = 5
 #: Bits that hold a window's position beside its fingerprint: texts of up to 2**28 words.
 _POSITION_BITS = 28
@@ -25,11 +35,12 @@ _POSITION_BITS = 28
 class LineRules:
     """Limits of the line rules and of the document decision.
 
-    A line fails if marks (doubled punctuation or symbols) follow more than ``max_marked`` of its words, if it
-    has ``min_bars`` or more free-standing ``|``, ``>`` or ``»`` separators (navigation), or if it has at most
-    ``boilerplate_chars`` characters and holds a boilerplate phrase. A document is rejected if the removed lines
-    hold more than ``max_lost`` of its characters, if it has fewer than ``min_words`` words, or if more than
-    ``max_repeat_pct`` percent of its words lie in repeated five-word windows.
+    A line fails if noise (doubled marks such as ``!!`` or ``$$$``, but not the usual ends of sentences, quotes
+    and code) follows more than ``max_marked`` of its words, if it has ``min_bars`` or more free-standing ``|``,
+    ``>`` or ``»`` separators (navigation), or if it has at most ``boilerplate_chars`` characters and boilerplate
+    phrases hold most of its letters. A document is rejected if the removed lines hold more than ``max_lost`` of
+    its characters, if it has fewer than ``min_words`` words, or if more than ``max_repeat_pct`` percent of its
+    words lie in repeated five-word windows.
     """
 
     max_marked: float = 0.3
@@ -79,13 +90,23 @@ def _repeated_words(w: Column) -> Column:
         F.size(F.array_distinct(h)) == F.size(h), none).otherwise(repeats(h))))
 
 
+def _mostly_boilerplate(line: Column) -> Column:
+    """Whether boilerplate phrases hold more than half of the line's letters."""
+
+    def letters(text: Column) -> Column:
+        return F.length(F.regexp_replace(text, r"\P{L}+", ""))
+
+    lower = F.lower(line)
+    return F.when(lower.rlike(_PHRASE), 2 * letters(F.regexp_replace(lower, _PHRASE, " ")) < letters(lower)
+                  ).otherwise(False)
+
+
 def _line_fails(line: Column, rules: LineRules) -> Column:
-    marks = F.regexp_count(line, F.lit(r"[!-/:-@\[-`{}~]{2,}(?=\s|$)"))
+    marks = F.regexp_count(line, F.lit(_NOISE))
     n_words = F.regexp_count(line, F.lit(r"[^\x20\x09-\x0D]+"))
     bars = F.regexp_count(line, F.lit(r"\s[|>»](?=\s)"))
-    phrase = F.lower(line).rlike("|".join(BOILERPLATE))
     return (let(marks, lambda m: (m > 0) & (m > rules.max_marked * n_words)) | (bars >= rules.min_bars)
-            | ((F.length(line) <= rules.boilerplate_chars) & phrase))
+            | ((F.length(line) <= rules.boilerplate_chars) & _mostly_boilerplate(line)))
 
 
 def line_report(text: Column, rules: LineRules = LineRules()) -> Column:

@@ -76,6 +76,21 @@ def test_contexts_find_unseen_identifiers(spark):
     assert clean[20] == "please reach me: <phone> today" and clean[21] == rows[11][1] and clean[22] is None
 
 
+def test_ordinary_lines_stay(spark):
+    good = ['"Yes," she said.', '"No!"', '"Really?!"', "Wait...", "(So he said.)", "return foo(x);", "});", "i++;",
+            "if (a && b) {", "x == y", "x != y", "## Results", "**Note:**", "**Warning!**", "He left -- at last.",
+            "Up by (50%).", "Save 50%!", "/** Adds. */", "std::vector<std::vector<int>> v;", "f(a, b[0]),",
+            "The design in the hall is by a local artist.", "She read more than anyone else in her class.",
+            "You can log in with the key that we sent you."]
+    # Made-up noise and site furniture.
+    bad = ["Buy!! now!!", "WHAT.!! EVER,!!", 'so"### it.*** goes&&&', "cheap%%% $$$", "win**** big****", "Read more...",
+           "Click here to sign in", "© 2024 Acme Inc. All rights reserved.", "LOG IN", "Privacy Policy - Terms of Use",
+           "Lorem ipsum dolor sit amet, consectetur adipiscing elit."]
+    report = line_cleaning.judge_lines(spark.createDataFrame([("\n".join([*good, *bad]),), ("\n".join(good),)], "text string"))
+    rows = report.select("report.clean_text", "report.kept").collect()
+    assert [r.clean_text.split("\n") for r in rows] == [good, good] and rows[1].kept
+
+
 def test_cards_beside_other_numbers_are_found(spark):
     # Made-up uses of well-known test card numbers.
     card, other = "4111 1111 1111 1111", "3782-822463-10005"
