@@ -32,11 +32,12 @@ class Rule:
 
 @dataclass(frozen=True)
 class Spread:
-    """``damping`` is the share of a host's score that links pass on in each of ``rounds``; hosts with more
-    than ``max_distrust`` of their score as distrust are blocked. Ranks are written out every ``cut`` rounds."""
+    """``damping`` is the share of a host's score that links pass on in each round; hosts with more than
+    ``max_distrust`` of their score as distrust are blocked. Ranks are written out every ``cut`` rounds, until no
+    host's score has grown by more than the share ``tolerance`` of it since the last time."""
 
     damping: float = 0.85
-    rounds: int = 8
+    tolerance: float = 1e-4
     max_distrust: float = 0.6
     cut: int = 4
 
@@ -63,20 +64,24 @@ def host_links(pages: DataFrame, url: str = "url", html: str = "html") -> DataFr
 def spread_score(links: DataFrame, seeds: DataFrame, how: Spread = Spread()) -> DataFrame:
     """``host``, ``score``: each seed's score, passed along ``links`` (source, target, links) by their number.
 
-    Hosts without outgoing links keep what reaches them. Without seeds, the result is empty.
+    Hosts without outgoing links keep what reaches them. Without seeds, the result is empty. Growth is measured
+    host by host, as verdicts compare the scores of one host: far from the seeds, small scores count as well.
     """
     out = links.groupBy("source").agg(F.sum("links").alias("all_links"))
     shares = stored(links.join(out, "source").select(
         "source", "target", (F.col("links") / F.col("all_links")).alias("share")), "host-links")
     start = seeds.select("host", (F.col("score") * (1 - how.damping)).alias("score"))
-    scores = seeds.select("host", "score")
-    for i in range(1, how.rounds + 1):
-        passed = (scores.join(shares, scores.host == shares.source)
-                  .select(F.col("target").alias("host"), (F.col("score") * F.col("share") * how.damping).alias("score")))
-        scores = start.unionByName(passed).groupBy("host").agg(F.sum("score").alias("score"))
-        if i % how.cut == 0 or i == how.rounds:
-            scores = stored(scores, "host-scores")
-    return scores
+    scores = start
+    while True:
+        before = scores.select(F.col("host").alias("known"), F.col("score").alias("old"))
+        for _ in range(how.cut):
+            passed = scores.join(shares, scores.host == shares.source).select(
+                F.col("target").alias("host"), (F.col("score") * F.col("share") * how.damping).alias("score"))
+            scores = start.unionByName(passed).groupBy("host").agg(F.sum("score").alias("score"))
+        scores = stored(scores, "host-scores")
+        growth = F.col("score") - F.coalesce("old", F.lit(0.0))
+        if scores.join(before, scores.host == before.known, "left").where(growth > how.tolerance * F.col("score")).isEmpty():
+            return scores
 
 
 def judge_urls(pages: DataFrame, rules: Sequence[Rule], page_id: str = "page_id", url: str = "url",

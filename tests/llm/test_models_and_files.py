@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import io
+import itertools
 import math
 import os
 import random
@@ -143,3 +144,18 @@ def test_trust_and_distrust_follow_links(spark):
     assert got == {1: ("good.org", "/", "org/", "allow"), 2: ("friend.net", "/a", None, "allow"), 3: ("farm.net", "/x", None, "block"),
                    4: ("bad.com", "/spam/1", "com/", "block"), 5: ("new.net", "", None, "allow"), 6: ("", "", None, "allow"),
                    7: ("", "", None, "allow")}
+
+
+def test_scores_spread_until_they_settle(spark):
+    # Fourteen hosts in a row lead to a blocked one; two more also link to each other.
+    names = [f"h{i}.net" for i in range(14)] + ["bad.com"]
+    edges = [*itertools.pairwise(names), ("h3.net", "h1.net"), ("h1.net", "h3.net")]
+    pages = spark.createDataFrame([(i, f"http://{a}/", f'<a href="http://{b}/">') for i, (a, b) in enumerate(edges)]
+                                  + [(99, "http://bad.com/", "")], "page_id long, url string, html string")
+    got = host_trust.judge_urls(pages, [host_trust.Rule("block", "com/")]).collect()
+    assert {r.verdict for r in got} == {"block"}
+    back = Counter(b for _, b in edges)
+    expected = {}
+    for _ in range(300):
+        expected = {h: 0.15 * (h == "bad.com") + 0.85 * sum(expected.get(b, 0) / back[b] for a, b in edges if a == h) for h in names}
+    assert {r.host: r.distrust for r in got} == pytest.approx(expected, rel=1e-3)
