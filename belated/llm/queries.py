@@ -7,8 +7,8 @@ import os
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from belated.llm import (count_filter, line_cleaning, packing, personal_data, repeated_text, signature_join, tiling,
-                         toxicity, warc)
+from belated.llm import (count_filter, line_cleaning, merge_counts, packing, personal_data, repeated_text,
+                         signature_join, source_audit, tiling, toxicity, warc, zone_clusters)
 from belated.llm.common import read_table
 from belated.llm.host_trust import Rule, judge_urls
 
@@ -90,3 +90,20 @@ def language_model_scores(spark: SparkSession, tables_dir: str) -> DataFrame:
 def text_without_repeats(spark: SparkSession, tables_dir: str) -> DataFrame:
     """What remains of every document without stretches of 100 bytes or more that stand earlier."""
     return repeated_text.remove_repeats(read_table(spark, tables_dir, "documents"))
+
+
+def source_divergences(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How far the sources of each language differ in their words, and the words that set each source apart."""
+    return source_audit.audit_sources(read_table(spark, tables_dir, "documents"))
+
+
+def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many tokens every document takes, and whether it is longer than a context of 4096."""
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "piece_bpe_32k.model")
+    counted = merge_counts.count_tokens(read_table(spark, tables_dir, "documents"), vocabulary)
+    return counted.select(F.col("row.doc_id").alias("doc_id"), "n_bytes", "n_tokens", "over_limit")
+
+
+def embedding_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The cluster of every embedding among 16, and how tight the clusters are."""
+    return zone_clusters.cluster_vectors(read_table(spark, tables_dir, "embeddings"))
