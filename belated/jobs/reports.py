@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
-from belated.constants import CAPTURE
+from belated.constants import CAPTURE, DAILY, WEEKLY
 from belated.functions.products import feature_name as feature_name_of
 from belated.functions.products import product_id as product_id_of
 from belated.functions.products import sku_or_item as sku_or_item_of
@@ -176,12 +177,18 @@ def new_users(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def join_active_new(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Active and new device counts per day and per week over the whole store."""
-    presence = _presence(spark, tables_dir)
-    firsts = us.first_seen(presence)
-    daily = us.join_active_new(us.daily_active(presence), us.new_per_period(firsts, "daily"), "daily")
-    weekly = us.join_active_new(us.weekly_active(presence), us.new_per_period(firsts, "weekly"), "weekly")
-    return daily.unionByName(weekly)
+    """Active and new device counts per day and per week over the whole store, which is read once."""
+    return us.period_counts(_presence(spark, tables_dir), F.lit(True), (DAILY, WEEKLY))
+
+
+def rolling_active_devices(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices active within the last 1, 7 and 30 days of every calendar day of the user store."""
+    return us.rolling_active(_presence(spark, tables_dir))
+
+
+def user_report_by_market(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Active and new devices per day and week, by country and OS with totals, from all raw events."""
+    return user_plan.user_report_by_market(_events(spark, tables_dir))
 
 
 def retention(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -309,3 +316,8 @@ def top_tried_products(spark: SparkSession, tables_dir: str) -> DataFrame:
 def funnel_by_app_version(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Tryout, capture and save mentions per event day and app version, from raw events."""
     return feature_plan.funnel_by_app_version(_events(spark, tables_dir))
+
+
+def device_funnel_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Devices per event day and product that tried it, then captured and then saved it, from raw events."""
+    return feature_plan.device_funnel_in_order(_events(spark, tables_dir))

@@ -415,3 +415,65 @@ SELECT date, f_app_version,
 FROM tokens WHERE e_key IN ('YMK_Tryout', 'YMK_Capture', 'YMK_Save')
 GROUP BY date, f_app_version
 """
+
+USER_REPORT_BY_MARKET_SQL = "WITH " + _KEPT + """,
+firsts AS (SELECT f_device_id, min(f_timestamp_day) AS first FROM kept GROUP BY f_device_id),
+periods AS (
+  SELECT f_timestamp_day AS date, 'daily' AS duration, f_country, f_os, f_device_id FROM kept
+  UNION ALL
+  SELECT date_trunc('week', f_timestamp_day)::DATE, 'weekly', f_country, f_os, f_device_id FROM kept
+),
+cells AS (
+  SELECT date, duration, f_country AS country, f_os AS os, f_device_id FROM periods
+  UNION SELECT date, duration, 'All', f_os, f_device_id FROM periods
+  UNION SELECT date, duration, f_country, 'All', f_device_id FROM periods
+  UNION SELECT date, duration, 'All', 'All', f_device_id FROM periods
+)
+SELECT date, duration, country, os, count(*) AS active_users_count,
+       count(*) FILTER (date = CASE duration WHEN 'daily' THEN first ELSE date_trunc('week', first)::DATE END)
+         AS new_users_count
+FROM cells JOIN firsts ON cells.f_device_id IS NOT DISTINCT FROM firsts.f_device_id
+GROUP BY date, duration, country, os
+"""
+
+ROLLING_ACTIVE_DEVICES_SQL = """
+WITH seen AS (SELECT DISTINCT date, coalesce('id ' || f_device_id, 'none') AS device FROM device_presence),
+days AS (SELECT unnest(generate_series(min(date), max(date), INTERVAL 1 DAY))::DATE AS date FROM seen)
+SELECT days.date, count(DISTINCT device) FILTER (seen.date = days.date) AS active_1d,
+       count(DISTINCT device) FILTER (seen.date > days.date - 7) AS active_7d, count(DISTINCT device) AS active_30d
+FROM days LEFT JOIN seen ON seen.date BETWEEN days.date - 29 AND days.date
+GROUP BY days.date
+"""
+
+DEVICE_FUNNEL_IN_ORDER_SQL = """
+WITH entries AS (
+  SELECT f_timestamp_day AS date, f_device_id AS device, e_key, f_timestamp AS ts, unnest(map_entries(e_segment_map)) AS kv
+  FROM app_events
+  WHERE date_diff('day', f_timestamp_day, received_date) BETWEEN 0 AND 30 AND f_device_id IS NOT NULL AND f_timestamp IS NOT NULL
+),
+tokens AS (
+  SELECT date, device, e_key, ts, lower(split_part(kv.key, '_', 1)) AS feature,
+         CASE WHEN split_part(kv.key, '_', 2) = 'sku' THEN 'sku' ELSE 'item' END AS sku_or_item,
+         upper(unnest(CASE WHEN regexp_matches(kv.value, '^\\^+$') THEN []::VARCHAR[]
+                           ELSE string_split(regexp_replace(kv.value, '\\^+$', ''), '^') END)) AS value
+  FROM entries WHERE kv.key IN """ + _PRODUCT_KEYS_SQL + """ AND kv.value IS NOT NULL
+),
+tried AS (
+  SELECT date, feature, value, sku_or_item, device, min(ts) AS ts FROM tokens WHERE e_key = 'YMK_Tryout' GROUP BY ALL
+),
+captured AS (
+  SELECT t.date, t.feature, t.value, t.sku_or_item, t.device, min(c.ts) AS ts
+  FROM tried t JOIN tokens c USING (date, feature, value, sku_or_item, device)
+  WHERE c.e_key = 'YMK_Capture' AND c.ts >= t.ts GROUP BY ALL
+),
+saved AS (
+  SELECT DISTINCT c.date, c.feature, c.value, c.sku_or_item, c.device
+  FROM captured c JOIN tokens s USING (date, feature, value, sku_or_item, device)
+  WHERE s.e_key = 'YMK_Save' AND s.ts >= c.ts
+)
+SELECT tried.date, tried.feature, tried.value, tried.sku_or_item, count(*) AS tryout_devices,
+       count(captured.ts) AS capture_devices, count(saved.device) AS save_devices
+FROM tried LEFT JOIN captured USING (date, feature, value, sku_or_item, device)
+LEFT JOIN saved USING (date, feature, value, sku_or_item, device)
+GROUP BY ALL
+"""

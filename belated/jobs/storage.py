@@ -19,6 +19,7 @@ from belated import schemas
 from belated.constants import MAX_LAG_DAYS
 from belated.functions.dates import as_date
 from belated.jobs.reports import REPORT_END, REPORT_START
+from belated.operators.events import first_arrivals
 from belated.operators.events import late_event_quarantine as quarantine_rows
 from belated.plans import features as feature_plan
 from belated.plans import refresh as rf
@@ -164,6 +165,20 @@ def user_backfill(spark: SparkSession, tables_dir: str, start=BACKFILL_START, en
     return rf.backfill_users(spark, _events_path(tables_dir), store, published, start, end)
 
 
+def repair_user_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Restates the broken days and weeks of the published user report; returns the repaired report."""
+    published = _seed(spark, tables_dir, "active_users", new_work_dir(spark, "repair_user_report"))
+    return rf.repair_users(spark, table_path(tables_dir, "device_presence"), published)
+
+
+def deduplicate_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Writes each raw event once, from its first arrival, to a table partitioned by arrival day; returns it."""
+    out = f"{new_work_dir(spark, 'deduplicate_events')}/app_events"
+    write_partitioned(first_arrivals(read_table(spark, tables_dir, "app_events")), out, ["received_date"],
+                      ["f_timestamp_day"])
+    return read_parquet(spark, out, schemas.APP_EVENTS)
+
+
 def late_event_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Writes the raw events the late-data rule drops, with reasons, to their own table
     partitioned by arrival day; returns that table."""

@@ -199,3 +199,19 @@ def _sequential_user_refresh() -> str:
 SEQUENTIAL_FEATURE_REFRESH_SQL = _sequential_feature_refresh()
 
 SEQUENTIAL_USER_REFRESH_SQL = _sequential_user_refresh()
+
+REPAIR_USER_REPORT_SQL = """
+WITH sound AS (
+  SELECT date, duration FROM active_users GROUP BY date, duration HAVING count(*) = 1 AND bool_and(latest)
+)
+SELECT active_users.* FROM active_users SEMI JOIN sound USING (date, duration)
+UNION ALL
+SELECT fresh.*, true FROM (""" + _user_report("p AS (SELECT DISTINCT date, f_device_id, received_date FROM device_presence)"
+                                              ).replace("ORDER BY date, duration", "") + """) fresh
+ANTI JOIN sound USING (date, duration)
+"""
+
+# Copies of one arrival are equal in their counted columns, so any of them may stand for the event.
+DEDUPLICATE_EVENTS_SQL = """
+SELECT * FROM app_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_date) = 1
+"""

@@ -146,3 +146,13 @@ def event_week_starts(events: DataFrame) -> DataFrame:
     """Each distinct event day and the Monday that starts its week."""
     days = events.where(F.col("f_timestamp_day").isNotNull()).select(F.col("f_timestamp_day").alias("day")).distinct()
     return days.select("day", week_start("day").alias("week_start"))
+
+
+def first_arrivals(events: DataFrame, key: str = "event_id", received: str = "received_date") -> DataFrame:
+    """Each event once: the whole row of its earliest arrival, its nulls and its property map included.
+
+    Rows equal in both columns are copies, of which any one stays.  Undated, late and
+    future-dated events stay too, and so the result is its own result.
+    """
+    row = F.struct(*events.columns)
+    return events.groupBy(key).agg(F.min_by(row, received).alias("row")).select("row.*")

@@ -5,7 +5,7 @@ from __future__ import annotations
 import itertools
 from collections.abc import Iterable, Sequence
 
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from belated.constants import (CUBE_DIMENSIONS, MEASURES, PRODUCT_KEYS, REPORT_KEYS, STAGE_COLUMNS, STAGES,
@@ -141,3 +141,36 @@ def stage_mentions_by(mentions: DataFrame, keys: Sequence[str], stages: Sequence
     df = mentions.where(F.col("e_key").isin(list(stages)))
     return df.groupBy(*keys).agg(*[F.count(F.when(F.col("e_key") == F.lit(s), F.lit(1))).cast("bigint").alias(c)
                                    for s, c in zip(stages, stage_columns)])
+
+
+def device_funnel(mentions: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
+    """Devices per event day and product that tried it, then captured it, then saved it, in this order.
+
+    ``mentions`` has ``date``, ``f_device_id``, ``e_key``, ``f_timestamp``, ``feature`` (product key)
+    and ``value``.  A capture counts at or after a tryout of that day, a save at or after such a capture.
+
+    Of a device's tryouts only the first matters and of its saves only the last, so these
+    shrink to one row before they move; captures keep their distinct times.
+    """
+    tryout, capture, save = stages
+    product = ["date", "feature", "value", "sku_or_item"]
+    device = [*product, "f_device_id"]
+
+    def at(stage: str) -> Column:
+        return F.when(F.col("e_key") == stage, F.col("f_timestamp"))
+
+    times = mentions.where(F.col("e_key").isin(list(stages))).select(
+        "date", feature_name("feature").alias("feature"), product_id("value").alias("value"),
+        sku_or_item("feature").alias("sku_or_item"), "f_device_id", at(tryout).alias("tried"),
+        at(capture).alias("captured"), at(save).alias("saved"))
+    moments = times.groupBy(*device, "captured").agg(F.min("tried").alias("tried"), F.max("saved").alias("saved"))
+    every = Window.partitionBy(*device)
+    ordered = moments.select(*device, "captured", F.min("tried").over(every).alias("first_try"),
+                             F.max("saved").over(every).alias("last_save")).where("first_try IS NOT NULL")
+    follows = F.coalesce(F.col("captured") >= F.col("first_try"), F.lit(False))
+    per_device = ordered.groupBy(*device).agg(
+        F.bool_or(follows).alias("captured"),
+        F.bool_or(follows & F.coalesce(F.col("last_save") >= F.col("captured"), F.lit(False))).alias("saved"))
+    return per_device.groupBy(*product).agg(
+        F.count(F.lit(1)).alias("tryout_devices"), F.count_if("captured").alias("capture_devices"),
+        F.count_if("saved").alias("save_devices"))

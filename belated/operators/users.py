@@ -7,7 +7,7 @@ from collections.abc import Sequence
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from belated.constants import DAILY, WEEKLY
+from belated.constants import DAILY, TOTAL_LABEL, WEEKLY
 from belated.functions.dates import week_start
 
 PRESENCE_KEYS = ("date", "f_device_id", "received_date")
@@ -132,3 +132,80 @@ def retention(presence: DataFrame, horizons: tuple[int, ...] = (7, 30)) -> DataF
     return per_device.groupBy(F.col("first_date").alias("date")).agg(
         F.count(F.lit(1)).alias("new_users_count"),
         *[F.sum(f"r{h}").cast("bigint").alias(f"retained_{h}d") for h in horizons])
+
+
+def active_by_market(seen: DataFrame, dims: Sequence[str] = ("country", "os"), label: str = TOTAL_LABEL) -> DataFrame:
+    """Active and new devices per day and per week for every combination of ``dims``, totals reading ``label``.
+
+    ``seen`` has ``date``, ``f_device_id`` and ``dims``.  A device counts once in each
+    cell, however many markets it appears in, and is new in the period of its
+    first day in any market.  Null ids are one device; a null market is a market.
+
+    Rows are first reduced to one per device, day and market, which bounds what a hot
+    device brings to the task that finds its first day.  Counting distinct devices
+    per cell keeps that partitioning, so only finished counts move again.
+    """
+    days = seen.select("date", "f_device_id", *dims).distinct()
+    first = F.min("date").over(Window.partitionBy("f_device_id"))
+    periods = F.array(*(F.struct(day.alias("period"), F.lit(grain).alias("duration"), (day == opened).alias("new"))
+                        for grain, day, opened in ((DAILY, F.col("date"), F.col("first")),
+                                                   (WEEKLY, week_start("date"), week_start("first")))))
+    cells = days.withColumn("first", first).select("f_device_id", *dims, F.inline(periods))
+    for dim in dims:
+        # An array of one element where the market itself is named like the total, so nothing is listed twice.
+        both = F.array_distinct(F.array(F.col(dim), F.lit(label)))
+        cells = cells.withColumn(dim, F.explode(both))
+    devices = cells.groupBy("f_device_id", "period", "duration", *dims).agg(F.first("new").alias("new"))
+    return devices.groupBy(F.col("period").alias("date"), "duration", *dims).agg(
+        F.count(F.lit(1)).alias("active_users_count"), F.count_if("new").alias("new_users_count"))
+
+
+def rolling_active(presence: DataFrame, spans: Sequence[int] = (1, 7, 30)) -> DataFrame:
+    """Devices active within the last 1, 7 and 30 days (``spans``) of every calendar day.
+
+    A device that was seen on a day is active for ``span`` days from then on.  Where
+    its days follow closely these stretches merge, so each stretch adds one device
+    where it starts and takes it away where it ends; the running sum of those changes
+    is the answer.  No row is copied for each day it counts on.
+
+    Days between the first and the last without activity have rows too.  Null ids
+    are one device.  The last step works on one row per calendar day, in one task.
+    """
+    device = Window.partitionBy("f_device_id").orderBy("date")
+    days = presence.where(F.col("date").isNotNull()).select("date", "f_device_id").distinct().select(
+        "date", F.datediff("date", F.lag("date").over(device)).alias("since"),
+        F.datediff(F.lead("date").over(device), "date").alias("until"))
+    names = [f"active_{span}d" for span in spans]
+
+    def apart(gap: str, span: int) -> Column:
+        return F.coalesce(F.col(gap) >= span, F.lit(True))
+
+    starts = F.struct("date", F.lit(True).alias("seen"), *(
+        apart("since", span).cast("int").alias(name) for span, name in zip(spans, names)))
+    ends = [F.when(apart("until", span), F.struct(
+        F.date_add("date", span).alias("date"), F.lit(False).alias("seen"),
+        *(F.lit(-1 if name == own else 0).alias(name) for name in names))) for span, own in zip(spans, names)]
+    changes = days.select(F.explode(F.array_compact(F.array(starts, *ends))).alias("c")).select("c.*")
+    per_day = changes.groupBy("date").agg(F.max("seen").alias("seen"), *(F.sum(n).alias(n) for n in names))
+    whole, so_far = Window.partitionBy(), Window.orderBy("date")
+    levels = per_day.select(
+        "date", F.max(F.when(F.col("seen"), F.col("date"))).over(whole).alias("last"),
+        F.lead("date").over(so_far).alias("next"), *(F.sum(n).over(so_far).alias(n) for n in names))
+    held = F.sequence("date", F.least("last", F.date_sub("next", 1)))
+    return levels.where("date <= last").select(F.explode(held).alias("date"), *names)
+
+
+def repaired_report(published: DataFrame, fresh: DataFrame) -> DataFrame:
+    """The published user report with broken days and weeks restated from ``fresh``, the whole report computed anew.
+
+    A period is broken if a stopped run left it flagged as not latest, if it has several
+    rows, or if only ``fresh`` has it.  Sound periods keep their published row.
+    """
+    period = ["date", "duration"]
+    checked = published.groupBy(*period).agg(
+        F.count(F.lit(1)).alias("rows"), F.bool_and(F.coalesce("latest", F.lit(False))).alias("latest"),
+        *(F.first(c).alias(c) for c in ("active_users_count", "new_users_count")))
+    columns = [*period, "active_users_count", "new_users_count", "latest"]
+    sound = checked.where("rows = 1 AND latest").select(columns)
+    restated = fresh.join(sound, period, "left_anti").withColumn("latest", F.lit(True))
+    return sound.unionByName(restated.select(columns))

@@ -7,9 +7,9 @@ from collections.abc import Iterable
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from belated.constants import MAX_LAG_DAYS, PRODUCT_KEYS, TOKEN_SEPARATOR
+from belated.constants import MAX_LAG_DAYS, PRODUCT_KEYS, STAGES, TOKEN_SEPARATOR
 from belated.operators.events import affected_window, drop_late, product_mentions, project_events
-from belated.operators.features import (funnel, normalize_products, partial_counts, report_totals,
+from belated.operators.features import (device_funnel, funnel, normalize_products, partial_counts, report_totals,
                                         stage_mentions_by)
 
 
@@ -68,3 +68,15 @@ def funnel_by_app_version(events: DataFrame, keys: Iterable[str] = PRODUCT_KEYS,
     kept = drop_late(events.withColumn("date", F.col("f_timestamp_day")), max_lag)
     mentions = product_mentions(kept, keys, sep, carry=("e_key", "date", "f_app_version"))
     return stage_mentions_by(mentions, ["date", "f_app_version"])
+
+
+def device_funnel_in_order(events: DataFrame, keys: Iterable[str] = PRODUCT_KEYS, sep: str = TOKEN_SEPARATOR,
+                           max_lag: int = MAX_LAG_DAYS) -> DataFrame:
+    """Devices per event day and product that tried, then captured, then saved it, over every kept event.
+
+    Events without a device or a time can't be put in order and are left out.
+    """
+    kept = drop_late(events.withColumn("date", F.col("f_timestamp_day")), max_lag).where(
+        F.col("f_device_id").isNotNull() & F.col("f_timestamp").isNotNull() & F.col("e_key").isin(list(STAGES)))
+    return device_funnel(product_mentions(kept, keys, sep, carry=("date", "f_device_id", "e_key", "f_timestamp"),
+                                          key_name="feature", token_name="value"))

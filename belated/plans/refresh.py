@@ -19,12 +19,12 @@ from pyspark.sql import functions as F
 from belated import schemas
 from belated.constants import DAILY, MAX_LAG_DAYS, WEEKLY
 from belated.functions.dates import as_date, monday_of, sunday_of, to_day
-from belated.operators.users import order_report
+from belated.operators.users import order_report, repaired_report
 from belated.plans.features import feature_partials, feature_report, report_from_partials
 from belated.plans.users import presence_rows, user_report, user_report_all
 from belated.sources.arrivals import check_range, scan_events
 from belated.sources.store import replace_partitions
-from belated.sources.tables import scan_days, scan_partitioned
+from belated.sources.tables import scan_days
 from belated.sources.versions import current_path, read_current, write_version
 
 REPORT_COLUMNS = [f.name for f in schemas.EVENT_COUNT.fields if f.name != "latest"]
@@ -50,7 +50,7 @@ def ingest_features(spark: SparkSession, events_path: str, store_path: str, star
     replace_partitions(spark, fresh, store_path, schemas.FEATURE_PARTIALS, ["received_date"],
                        _received_between(s, e), sort_by=["date"],
                        read_range=lambda: scan_days(spark, store_path, schemas.FEATURE_PARTIALS, s, e))
-    return scan_partitioned(spark, store_path, schemas.FEATURE_PARTIALS).where(_received_between(s, e))
+    return scan_days(spark, store_path, schemas.FEATURE_PARTIALS, s, e)
 
 
 def ingest_users(spark: SparkSession, events_path: str, store_path: str, start, end=None,
@@ -62,7 +62,7 @@ def ingest_users(spark: SparkSession, events_path: str, store_path: str, start,
     replace_partitions(spark, fresh, store_path, schemas.DEVICE_PRESENCE, ["received_date"],
                        _received_between(s, e), sort_by=["date"],
                        read_range=lambda: scan_days(spark, store_path, schemas.DEVICE_PRESENCE, s, e))
-    return scan_partitioned(spark, store_path, schemas.DEVICE_PRESENCE).where(_received_between(s, e))
+    return scan_days(spark, store_path, schemas.DEVICE_PRESENCE, s, e)
 
 
 # --- published reports ----------------------------------------------------------------------------
@@ -134,15 +134,15 @@ def refresh_users(spark: SparkSession, events_path: str, store_path: str, publis
     """
     s, e = check_range(start, end)
     ingest_users(spark, events_path, store_path, s, e, max_lag, day_folders)
-    store_path = current_path(spark, store_path)
     lo = s - dt.timedelta(days=max_lag)
     if report_options.get("full_history"):
-        store = scan_partitioned(spark, store_path, schemas.DEVICE_PRESENCE)
+        store = read_current(spark, store_path, schemas.DEVICE_PRESENCE)
     elif report_options.get("whole_weeks"):
-        store = scan_days(spark, store_path, schemas.DEVICE_PRESENCE, monday_of(lo),
+        store = scan_days(spark, current_path(spark, store_path), schemas.DEVICE_PRESENCE, monday_of(lo),
                           sunday_of(e) + dt.timedelta(days=max_lag))
     else:
-        store = scan_days(spark, store_path, schemas.DEVICE_PRESENCE, lo, e + dt.timedelta(days=max_lag))
+        store = scan_days(spark, current_path(spark, store_path), schemas.DEVICE_PRESENCE, lo,
+                          e + dt.timedelta(days=max_lag))
     publish_user_report(spark, user_report(store, s, e, max_lag=max_lag, **report_options), published_path,
                         user_rows_in_range(lo, e))
     return read_current(spark, published_path, schemas.ACTIVE_USERS)
@@ -159,8 +159,7 @@ def backfill_users(spark: SparkSession, events_path: str, store_path: str, publi
     """
     s, e = check_range(start, end)
     ingest_users(spark, events_path, store_path, s, e, max_lag, day_folders)
-    store_path = current_path(spark, store_path)
-    store = scan_partitioned(spark, store_path, schemas.DEVICE_PRESENCE)
+    store = read_current(spark, store_path, schemas.DEVICE_PRESENCE)
     newest = store.agg(F.max("date")).first()[0]
     newest = max(to_day(newest), e) if newest is not None else e
     fresh = user_report(store, s, newest, distinct_devices=True, keep_empty=True, full_history=True,
@@ -170,6 +169,20 @@ def backfill_users(spark: SparkSession, events_path: str, store_path: str, publi
     return read_current(spark, published_path, schemas.ACTIVE_USERS)
 
 
+def repair_users(spark: SparkSession, store_path: str, published_path: str, distinct_devices: bool = False,
+                 keep_empty: bool = False) -> DataFrame:
+    """Restates the days and weeks of the published user report that stopped runs left flagged, doubled or missing.
+
+    They are taken from the report over the whole user store, with the options of
+    :func:`belated.plans.users.user_report_all`; sound periods keep their rows.  The repaired
+    report becomes current in one step, and repairing it again changes nothing.
+    """
+    store = read_current(spark, store_path, schemas.DEVICE_PRESENCE)
+    published = read_current(spark, published_path, schemas.ACTIVE_USERS)
+    write_version(repaired_report(published, user_report_all(store, distinct_devices, keep_empty)), published_path)
+    return read_current(spark, published_path, schemas.ACTIVE_USERS)
+
+
 def _progress(spark: SparkSession, progress_path: str) -> set[dt.date]:
     try:
         done = spark.read.schema("day date").parquet(progress_path).collect()

@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from belated.constants import DAILY, MAX_LAG_DAYS, WEEKLY
 from belated.functions.dates import as_date, monday_of, sunday_of
 from belated.operators.events import drop_late, project_events, window_bounds
-from belated.operators.users import device_presence, order_report, period_counts
+from belated.operators.users import active_by_market, device_presence, order_report, period_counts
 
 
 def presence_rows(events: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
@@ -60,3 +60,8 @@ def user_report_all(presence: DataFrame, distinct_devices: bool = False, keep_em
 def user_report_from_events(events: DataFrame, start, end=None, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
     """The user report computed straight from raw events, with no stored user store."""
     return user_report(presence_rows(events, max_lag), start, end, max_lag=max_lag)
+
+
+def user_report_by_market(events: DataFrame, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
+    """Active and new devices per day and week, by country and OS with totals, over all kept events."""
+    return active_by_market(drop_late(project_events(events), max_lag))

@@ -56,6 +56,9 @@ CASES = [
     (R.retired_product_mentions, Q.RETIRED_PRODUCT_MENTIONS_SQL),
     (R.funnel_by_app_version, Q.FUNNEL_BY_APP_VERSION_SQL),
     (R.retention, Q.RETENTION_SQL),
+    (R.user_report_by_market, Q.USER_REPORT_BY_MARKET_SQL),
+    (R.rolling_active_devices, Q.ROLLING_ACTIVE_DEVICES_SQL),
+    (R.device_funnel_in_order, Q.DEVICE_FUNNEL_IN_ORDER_SQL),
 ]
 
 ORDERED = {R.user_report, R.user_report_from_events, R.user_report_distinct_devices, R.user_report_keep_empty,

@@ -18,6 +18,8 @@ CASES = [
     (S.user_refresh, Q.USER_REFRESH_SQL),
     (S.feature_rebuild, Q.FEATURE_REBUILD_SQL),
     (S.user_rebuild, Q.USER_REBUILD_SQL),
+    (S.repair_user_report, Q.REPAIR_USER_REPORT_SQL),
+    (S.deduplicate_events, Q.DEDUPLICATE_EVENTS_SQL),
     (S.late_event_quarantine, Q.LATE_EVENT_QUARANTINE_SQL),
     (S.user_backfill, Q.USER_BACKFILL_SQL),
     (S.sequential_feature_refresh, Q.SEQUENTIAL_FEATURE_REFRESH_SQL),
