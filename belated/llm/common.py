@@ -2,8 +2,10 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 
+import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -49,13 +51,39 @@ def real_id(column: str) -> Column:
     return F.nullif(F.col(column), F.lit(NO_ID)).alias(column)
 
 
+def by_size(batches: Iterator[pd.DataFrame], column: str, most: int) -> Iterator[pd.DataFrame]:
+    """``batches`` in parts whose texts in ``column`` have about ``most`` characters or bytes, one row at least."""
+    for batch in batches:
+        part = (batch[column].str.len().cumsum() // most).to_numpy()
+        starts = [0, *(np.flatnonzero(np.diff(part)) + 1), len(batch)]
+        for start, end in zip(starts, starts[1:]):
+            yield batch.iloc[start:end]
+
+
+#: Folders of the scratch tables that exist, oldest first.
+_scratch: list[str] = []
+
+
 def stored(df: DataFrame, job: str) -> DataFrame:
     """``df`` written as Parquet to the shared scratch folder and read back.
 
     This cuts the lineage: later steps reread the files when executors are lost. The folder is
-    removed when the session's JVM ends.
+    removed when the session's JVM ends, or by :func:`stored_alone`.
     """
     spark = df.sparkSession
-    path = f"{new_work_dir(spark, job)}/table"
-    df.write.option("compression", "zstd").parquet(path)
-    return spark.read.schema(df.schema).parquet(path)
+    folder = new_work_dir(spark, job)
+    _scratch.append(folder)
+    df.write.option("compression", "zstd").parquet(f"{folder}/table")
+    return spark.read.schema(df.schema).parquet(f"{folder}/table")
+
+
+def stored_alone(build: Callable[[], DataFrame], job: str) -> DataFrame:
+    """What ``build`` returns, stored; the tables that it stored on the way are removed once the result is written."""
+    before = len(_scratch)
+    result = stored(build(), job)
+    jvm, conf = result.sparkSession._jvm, result.sparkSession._jsc.hadoopConfiguration()
+    for folder in _scratch[before:-1]:
+        path = jvm.org.apache.hadoop.fs.Path(folder)
+        path.getFileSystem(conf).delete(path, True)
+    del _scratch[before:-1]
+    return result

@@ -17,7 +17,7 @@ import pandas as pd
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from belated.llm.common import real_id, stored, whole_id
+from belated.llm.common import by_size, real_id, stored, whole_id
 from belated.llm.shingles import mix
 from belated.llm.slot_map import SlotMap
 
@@ -26,6 +26,8 @@ _PLACE_BITS = 24
 #: Bytes of a text that are looked at together; longer texts are read in overlapping parts.
 _PART = 4 << 20
 _MAP_BITS = 27
+#: Bytes of texts whose surroundings a task holds at a time; they take some thirty times as much.
+_TOGETHER = 4 << 20
 
 
 @dataclass(frozen=True)
@@ -161,8 +163,8 @@ def repeated_stretches(docs: DataFrame, how: Repeats = Repeats()) -> DataFrame:
     shared = docs.sparkSession.sparkContext.broadcast(SlotMap(seen.where("n > 1").select("hash"), _MAP_BITS))
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The text around shared anchors; what repeats inside a batch is told apart at once."""
-        for batch in batches:
+        """The text around shared anchors; what repeats inside a part of a batch is told apart at once."""
+        for batch in by_size(batches, "data", _TOGETHER):
             first: dict[bytes, tuple[int, int]] = {}
             rows = []
             for key, text_id, text in batch.sort_values("doc_id")[["doc_id", "text_id", "data"]].itertuples(index=False):

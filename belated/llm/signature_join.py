@@ -1,30 +1,32 @@
 """Documents whose word-shingle sets are nearly equal, found with signature trees.
 
-Two sets with a Jaccard similarity of ``t`` or more differ in at most ``d`` shingles, where ``d`` follows from
-their sizes. If shingles are dealt into more than ``d`` slices by hash, some slice is the same in both. Documents
-that agree on a slice, directly or through others, form a group, and no pair across groups can be similar.
+Put the shingles of all sets in one order, rare ones first. Two sets with a Jaccard similarity of ``t`` or more then
+share one of their first ``n - t * n + 1`` shingles, ``n`` being a set's size. Documents that share such a shingle,
+directly or through others, form a group, and no pair across groups can be similar. Passages that many documents
+repeat come late in the order, so they group only documents that hold little else.
 
 Inside a group, a tree of signatures does the join: its nodes hold the OR of their sets' bitmaps and the range of
 their sizes. Two nodes are compared only if those allow enough overlap, and if they do not belong together already.
-Large groups are split into blocks; sets that share the most slices with others join every block, so that blocks
-grow together in the first pass. What is still apart is then compared block by block.
+Large groups are split into blocks; the set that shares the most shingles with others joins every block, so that
+blocks grow together in the first pass. What is still apart is then compared block by block.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
 import xxhash
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
-from belated.llm.common import real_id, stored, whole_id
+from belated.llm.common import real_id, stored, stored_alone, whole_id
 from belated.llm.components import components
-from belated.llm.shingles import WordHashes, mix, plain_words, shingle_set
-from belated.llm.slot_map import SlotMap
+from belated.llm.shingles import WordHashes, plain_words, shingle_set
+from belated.llm.slot_map import RarityMap, SlotMap
 
 _BITS = 2048
 _LEAF = 32
@@ -35,48 +37,27 @@ _MAP_BITS = 27
 class Similarity:
     """Sets of ``shingle``-word shingles are linked from ``percent`` percent of their union in common.
 
-    ``block`` sets are compared in one task at a time.
+    At most about ``block`` sets with ``block_shingles`` shingles are compared in one task at a time.
     """
 
     shingle: int = 5
     percent: int = 80
     block: int = 2000
-
-    def most_differing(self, size: int) -> int:
-        """Shingles in which a set of ``size`` can differ from a linked one, whichever is larger."""
-        return size * (100 - self.percent) // self.percent
+    block_shingles: int = 4_000_000
 
     def linked(self, common: int | np.ndarray, size_a: int | np.ndarray, size_b: int | np.ndarray):
         return 100 * common >= self.percent * (size_a + size_b - common)
 
 
-def slice_keys(shingles: np.ndarray, how: Similarity) -> np.ndarray:
-    """Keys of which any two linked, different sets share at least one.
-
-    With ``n`` slices and at most ``d`` differences, ``n - d`` slices agree. So a set may leave out its
-    ``n - d - 1`` weakest, those with the fewest shingles, by an order that depends on their content alone. The
-    number of slices is the power of two above ``d``; a set near a power's lower end also gives the keys that
-    smaller partners use.
-    """
+def rare_keys(shingles: np.ndarray, rarity: RarityMap, how: Similarity) -> np.ndarray:
+    """Shingles of which any two linked, different sets share at least one; those that no other set has are left out."""
     size = len(shingles)
-    if not size:
-        return np.empty(0, np.int64)
-    differing = how.most_differing(size)
-    smallest = -(-size * how.percent // 100)
-    levels = {differing.bit_length(), how.most_differing(smallest).bit_length()}
-    keys = []
-    for level in levels:
-        slices = 1 << level
-        most = min(differing, slices - 1)
-        where = (shingles >> np.uint64(64 - level)).astype(np.int64) if level else np.zeros(size, np.int64)
-        count = np.bincount(where, minlength=slices)
-        starts = np.concatenate(([0], np.cumsum(count)[:-1]))
-        sums = np.add.reduceat(np.append(mix(shingles), np.uint64(0)), starts)
-        sums[count == 0] = 0
-        key = mix(sums + mix(np.arange(slices, dtype=np.uint64) + np.uint64(slices)))
-        strongest = np.lexsort((key, -count))[:most + 1]
-        keys.append(key[strongest].view(np.int64))
-    return np.concatenate(keys)
+    first = size - -(-size * how.percent // 100) + 1
+    levels = rarity.levels(shingles)
+    if first < size:
+        order = np.lexsort((shingles, levels))[:first]
+        shingles, levels = shingles[order], levels[order]
+    return shingles[levels > 0].view(np.int64)
 
 
 class SignatureTree:
@@ -153,19 +134,27 @@ def _halves(node: tuple[int, int]) -> list[tuple[int, int]]:
 _SIGNED = "doc_id bigint, text_id bigint, set_id bigint, n_shingles bigint, keys array<bigint>"
 
 
+def _text_sets(texts: pd.Series, how: Similarity, hashes: WordHashes) -> Iterator[np.ndarray]:
+    return (shingle_set(hashes(plain_words(text)), how.shingle) for text in texts)
+
+
 def signed_documents(docs: DataFrame, how: Similarity, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: ids of its text and its shingle set, the set's size and its slice keys."""
+    """Per row: ids of its text and its shingle set, the set's size and its rare shingles."""
+    body = F.coalesce(text, F.lit(""))
+    hashes = WordHashes()
+    rarity = docs.sparkSession.sparkContext.broadcast(
+        RarityMap(docs.select(body.alias("text")), lambda batch: _text_sets(batch.text, how, hashes)))
 
     def sign(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
         for batch in batches:
-            sets = [shingle_set(hashes(plain_words(t)), how.shingle) for t in batch.text]
-            yield pd.DataFrame({
-                "doc_id": batch.doc_id, "text_id": batch.text_id,
-                "set_id": np.array([xxhash.xxh3_64_intdigest(s.tobytes()) for s in sets], np.uint64).view(np.int64),
-                "n_shingles": [len(s) for s in sets], "keys": [slice_keys(s, how) for s in sets]})
+            ids, sizes, keys = [], [], []
+            for found in _text_sets(batch.text, how, hashes):
+                ids.append(xxhash.xxh3_64_intdigest(found.tobytes()))
+                sizes.append(len(found))
+                keys.append(rare_keys(found, rarity.value, how))
+            yield pd.DataFrame({"doc_id": batch.doc_id, "text_id": batch.text_id, "n_shingles": sizes, "keys": keys,
+                                "set_id": np.array(ids, np.uint64).view(np.int64)})
 
-    body = F.coalesce(text, F.lit(""))
     return (docs.select(whole_id(doc_id).alias("doc_id"), F.xxhash64(body).alias("text_id"),
                         body.alias("text")).mapInPandas(sign, _SIGNED).withColumn("doc_id", real_id("doc_id")))
 
@@ -195,74 +184,75 @@ def linked_sets(docs: DataFrame, signed: DataFrame, how: Similarity, text: str =
                 doc_id: str = "doc_id") -> DataFrame:
     """Links (a, b) that connect all shingle sets which similar pairs connect.
 
-    Only what shares a slice is moved: a map of fixed size tells the rest apart before each join.
+    Only ids move until it is known which sets meet in which block; then the texts of those are read again.
     """
     rows = signed.select("set_id", F.explode("keys").alias("key"))
-    shared = stored(rows.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high"))
-                    .where("low <> high").drop("high"), "shared-slices")
-    held = docs.sparkSession.sparkContext.broadcast(SlotMap(shared.select(F.col("key").alias("hash")), _MAP_BITS))
-
-    def shared_keys(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            keys = np.concatenate([*batch["keys"], np.empty(0, np.int64)]).astype(np.int64)
-            sets = np.repeat(batch.set_id.to_numpy(), batch["keys"].map(len))
-            may = held.value.may_hold(keys)
-            yield pd.DataFrame({"set_id": sets[may], "key": keys[may]})
-
-    likely = signed.select("set_id", "keys").mapInPandas(shared_keys, "set_id bigint, key bigint")
-    members = stored(likely.join(shared, "key").groupBy("set_id", "low").agg(F.count("*").alias("slices")),
-                     "slice-members")
+    shared = rows.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
+    members = stored(rows.join(shared.drop("high"), "key").groupBy("set_id", "low").agg(F.count("*").alias("shared")),
+                     "sets-with-shared-shingles")
     groups = components(members.select(F.col("set_id").alias("a"), F.col("low").alias("b")))
-    popular = members.groupBy("set_id").agg(F.sum("slices").alias("slices"))
+    popular = members.groupBy("set_id").agg(F.sum("shared").alias("shared"))
     # One document stands for all with its set.
-    stands = signed.groupBy("set_id").agg(F.min(F.struct("text_id", "doc_id")).alias("one"))
+    stands = signed.groupBy("set_id").agg(F.min(F.struct("text_id", "doc_id")).alias("one"),
+                                          F.first("n_shingles").alias("n_shingles"))
     chosen = stored(groups.withColumnRenamed("node", "set_id").join(popular, "set_id").join(stands, "set_id")
-                    .select("set_id", "root", "slices", F.col("one.text_id").alias("text_id"),
+                    .select("set_id", "root", "shared", "n_shingles", F.col("one.text_id").alias("text_id"),
                             F.col("one.doc_id").alias("stands")), "grouped-sets")
-
-    def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        for batch in batches:
-            sets = [shingle_set(hashes(plain_words(t)), how.shingle).view(np.int64) for t in batch.text]
-            yield batch.drop(columns="text").assign(shingles=sets)
-
+    sizes = chosen.groupBy("root").agg(F.count("*").alias("members"), F.sum("n_shingles").alias("total"),
+                                       F.max_by("set_id", "shared").alias("hub"))
+    blocks = F.ceil(F.greatest(F.col("members") / how.block, F.col("total") / how.block_shingles))
+    placed = stored(chosen.join(sizes, "root").withColumn("blocks", blocks)
+                    .withColumn("nth", F.pmod(F.xxhash64("set_id"), F.col("blocks")))
+                    .select("set_id", "text_id", "stands", "root", "blocks", "nth",
+                            (F.col("set_id") == F.col("hub")).alias("first")), "placed-sets")
     body = F.coalesce(docs[text], F.lit(""))
     texts = docs.select(body.alias("text"), F.xxhash64(body).alias("own_text"), docs[doc_id].cast("bigint").alias("own_id"))
     wanted = SlotMap(chosen.select(F.col("text_id").alias("hash")), _MAP_BITS)
-    texts = texts.where(wanted.flag(F.col("own_text")))
-    sets = stored(texts.join(chosen, (texts.own_text == chosen.text_id) & texts.own_id.eqNullSafe(chosen.stands))
-                  .select("set_id", "root", "slices", "text")
-                  .mapInPandas(shingles, "set_id bigint, root bigint, slices bigint, shingles array<bigint>"),
-                  "grouped-shingles")
-    sizes = sets.groupBy("root").agg(F.count("*").alias("members"), F.max_by("set_id", "slices").alias("hub"))
-    placed = sets.join(sizes, "root").withColumn("blocks", F.ceil(F.col("members") / how.block))
-    own = F.pmod(F.xxhash64("set_id"), F.col("blocks"))
-    hub = F.col("set_id") == F.col("hub")
-    first = placed.select(F.explode(F.when(hub, F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array(own)))
-                          .alias("nth"), "root", "set_id", "shingles", F.col("set_id").alias("label"), hub.alias("first"))
-    links = stored(_links_in_blocks(first.withColumn("block", F.struct("root", "nth")).drop("root", "nth"), how), "links")
-    return links.unionByName(_links_across(placed.where("blocks > 1").withColumn("nth", own), links, how))
-
-
-def _links_across(placed: DataFrame, links: DataFrame, how: Similarity) -> DataFrame:
+
+    def with_shingles(sets: DataFrame) -> DataFrame:
+        """``sets`` with their ``shingles`` in place of the document that stands for them."""
+        columns = [f for f in sets.schema if f.name not in ("text_id", "stands")]
+        schema = StructType([*columns, StructField("shingles", ArrayType(LongType()))])
+        hashes = WordHashes()
+
+        def shingles(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                found = [s.view(np.int64) for s in _text_sets(batch.text, how, hashes)]
+                yield batch.drop(columns="text").assign(shingles=found)
+
+        held = texts.where(wanted.flag(F.col("own_text")))
+        joined = held.join(sets, (held.own_text == sets.text_id) & held.own_id.eqNullSafe(sets.stands))
+        return joined.select(*(f.name for f in columns), "text").mapInPandas(shingles, schema)
+
+    meets = F.when(F.col("first"), F.sequence(F.lit(0), F.col("blocks") - 1)).otherwise(F.array("nth"))
+    first = with_shingles(placed).select(
+        F.explode(F.transform(meets, lambda nth: F.struct("root", nth.alias("nth")))).alias("block"), "set_id", "shingles",
+        F.col("set_id").alias("label"), "first")
+    links = stored(_links_in_blocks(first, how), "links")
+    return links.unionByName(_links_across(placed.where("blocks > 1"), with_shingles, links, how))
+
+
+def _links_across(placed: DataFrame, with_shingles: Callable[[DataFrame], DataFrame], links: DataFrame,
+                  how: Similarity) -> DataFrame:
     """Links between blocks of one group: what is apart from the group's largest part meets every block."""
     if placed.isEmpty():
         return links.limit(0)
     found = components(links).withColumnRenamed("node", "set_id").withColumnRenamed("root", "part")
-    parts = stored(placed.select("set_id", "root", "nth", "blocks").join(found, "set_id", "left")
-                   .withColumn("label", F.coalesce("part", "set_id")).drop("part"), "parts")
+    parts = stored(placed.join(found, "set_id", "left").withColumn("label", F.coalesce("part", "set_id"))
+                   .drop("part", "first"), "parts")
     largest = (parts.groupBy("root", "label").agg(F.count("*").alias("n")).groupBy("root")
-               .agg(F.max_by("label", F.struct("n", "label")).alias("main"), F.sum("n").alias("n")))
+               .agg(F.max_by("label", F.struct("n", "label")).alias("main")))
     apart = (parts.join(largest, "root").where("label <> main")
-             .select("set_id", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("blocks")).alias("other")))
-    sets = placed.select("set_id", "root", "nth", "blocks", "shingles").join(parts.select("set_id", "label"), "set_id")
-    moved = sets.join(apart, "set_id").select(
-        "root", F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("nth"), "other", "set_id", "shingles", "label")
+             .withColumn("other", F.pmod(F.xxhash64("set_id", F.lit(1)), F.col("blocks"))))
+    moved = apart.select("set_id", "text_id", "stands", "root", "label", "other",
+                         F.explode(F.sequence(F.lit(0), F.col("blocks") - 1)).alias("nth"))
     meets = moved.select("root", "nth", "other").distinct()
-    stays = sets.join(meets, ["root", "nth"]).select(moved.columns)
-    blocks = moved.unionByName(stays).select(F.struct("root", "nth", "other").alias("block"), "set_id", "shingles",
-                                             "label", F.lit(False).alias("first"))
-    return _links_in_blocks(blocks, how)
+    stays = parts.join(meets, ["root", "nth"]).select(moved.columns)
+    # A set is read once, with the list of all blocks that it joins.
+    joins = moved.unionByName(stays).groupBy("set_id", "text_id", "stands", "label").agg(
+        F.collect_set(F.struct("root", "nth", "other")).alias("blocks"))
+    return _links_in_blocks(with_shingles(joins).select(F.explode("blocks").alias("block"), "set_id", "shingles", "label",
+                                                        F.lit(False).alias("first")), how)
 
 
 def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), doc_id: str = "doc_id", text: str = "text"
@@ -274,7 +264,7 @@ def near_duplicates(docs: DataFrame, how: Similarity = Similarity(), doc_id: str
     never name a component unless all its ids are null; an empty table gives no rows; other columns are ignored.
     """
     signed = stored(signed_documents(docs, how, doc_id, text), "signed-documents")
-    classes = components(linked_sets(docs, signed, how, text, doc_id))
+    classes = stored_alone(lambda: components(linked_sets(docs, signed, how, text, doc_id)), "linked-sets")
     small = signed.select("doc_id", "text_id", "set_id", "n_shingles")
     firsts = small.where("n_shingles > 0").groupBy("set_id").agg(F.min("doc_id").alias("least"))
     known = firsts.join(classes.withColumnRenamed("node", "set_id"), "set_id", "left").withColumn(
@@ -293,7 +283,7 @@ def keep_one_of_each(docs: DataFrame, how: Similarity = Similarity(), doc_id: st
     The document with the smallest id stays, then the one with the smallest text hash; documents without words
     all stay unless they repeat a row.
     """
-    found = stored(near_duplicates(docs, how, doc_id, text), "near-duplicates")
+    found = stored_alone(lambda: near_duplicates(docs, how, doc_id, text), "near-duplicates")
     group = F.when(F.col("n_shingles") > 0, F.struct(F.lit(0).alias("k"), F.col("component_id").alias("v"))).otherwise(
         F.struct(F.lit(1).alias("k"), F.col("doc_id").alias("v")))
     groups = stored(found.select(group.alias("g"), "doc_id", "text_id").groupBy("g").agg(

@@ -8,10 +8,12 @@ import random
 import re
 from collections import Counter
 
+import numpy as np
 import pytest
 from pyspark.sql import functions as F
 
 from belated.llm import line_cleaning, personal_data, repeated_text, signature_join, tiling
+from belated.llm.slot_map import RarityMap
 
 random.seed(7)
 VOCABULARY = ["".join(random.choices("abcdefgh", k=random.randint(2, 6))) for _ in range(400)]
@@ -165,3 +167,21 @@ def test_reordered_benchmark_passages_are_caught(spark):
     assert [(r.doc_id, r.item_id, r.tiles, r.coverage) for r in found] == [(1, 7, 3, 1.0)]
     assert {r.doc_id for r in tiling.drop_leaking(texts, items).collect()} == {2, 3, 4, 5}
     assert tiling.find_leaks(texts, items.limit(0)).count() == 0
+
+
+def test_unrelated_texts_share_no_rare_shingles(spark):
+    """Also if each holds a passage that all others hold too."""
+    words, passage = [f"w{i}" for i in range(5000)], prose(40)
+    texts = [(i, f"{passage if i % 2 else ''} {' '.join(random.choices(words, k=250))}") for i in range(4000)]
+    signed = signature_join.signed_documents(spark.createDataFrame(texts, "doc_id long, text string"),
+                                             signature_join.Similarity())
+    keys = signed.select("set_id", F.explode("keys").alias("key"))
+    assert keys.groupBy("key").agg(F.count_distinct("set_id").alias("sets")).where("sets > 1").count() == 0
+
+
+def test_rarity_never_falls_short(spark):
+    hashes = np.repeat(np.random.default_rng(1).integers(0, 1 << 63, 50).astype(np.uint64), np.arange(1, 51) ** 2)
+    rows = spark.createDataFrame([(int(h),) for h in hashes], "hash long").repartition(5)
+    rarity = RarityMap(rows, lambda batch: [batch.hash.to_numpy().astype(np.uint64)], bits=20)
+    kinds, counts = np.unique(hashes, return_counts=True)
+    assert rarity.levels(kinds).tolist() == np.searchsorted([2, 16, 256], counts, side="right").tolist()
