@@ -4,7 +4,8 @@ Well-formed e-mail addresses, IP addresses, card and phone numbers are found by
 them become lexical patterns; patterns are scored by how many of their instances are already known, instances
 by the patterns they occur in, and instances with a high score join the known ones for the next round. This
 finds, say, phone numbers written without a country code where such numbers follow ``call``. Valid identifiers
-that a pattern misses because more digits follow them, such as a card's expiry date, are added as well.
+that a pattern misses because more digits follow them, such as a card's expiry date, are added as well, and so
+are secrets: long values with a digit that are set to a name like ``token`` or ``api_key``.
 
 Only column expressions, joins and grouping are used. One document never leaves its row; the pattern-instance
 graph is counted with partial aggregation, so a frequent context is never gathered in one task.
@@ -40,6 +41,9 @@ _SHAPES = {
     "card": r"^([\x20.-]*[0-9]){12,19}$",
     "phone": r"^[+(]*([\x20().-]*[0-9]){7,15}$",
 }
+#: A name for credentials, ``=`` or ``:``, and the value. It matches from the sign on, which few texts have.
+_SECRET = (r"(?<=(?i:token|secret|passwo?r?d|pwd|credential|(?:api|access|private|secret)[_\x20-]?key)s?[\"']?[\x20\t]{0,3})"
+           r"[=:][\x20\t]{0,3}[\"']?(?=[A-Za-z+/_.~-]*[0-9])[A-Za-z0-9+/_.~-]{12,}+")
 _CONTEXT_CHARS = 80
 _LONG_NUMBER = r"[0-9](?:[\x20-]?[0-9]){13}"
 _ISSUED = "^(?:[3-6]|222[1-9]|22[3-9]|2[3-6]|27[01]|2720)"
@@ -167,6 +171,17 @@ def _cards_among_numbers(text: Column) -> Column:
                   ).otherwise(F.array().cast(_SPANS))
 
 
+def _secrets(text: Column) -> Column:
+    """Spans of the values that are set to names of credentials."""
+
+    def value(m: Column, start: Column, gaps: Column, i: Column) -> Column:
+        end = start + F.length(m)
+        size = F.length(F.regexp_extract(m, "[^=:\\s\"']+$", 0))
+        return F.struct(F.lit("secret").alias("kind"), (end - size).alias("start"), end.alias("end"))
+
+    return F.when(text.rlike(_SECRET), _located(text, _SECRET, value)).otherwise(F.array().cast(_SPANS))
+
+
 def pattern_spans(text: Column) -> Column:
     """Spans of every kind found by pattern alone, by kind and then start."""
     return F.when(text.rlike("[0-9@]"), F.concat(*(_spans_of(text, k) for k in KINDS))).otherwise(
@@ -225,7 +240,8 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
     body = F.coalesce(F.col(text), F.lit(""))
     marked = stored(docs.select(F.col(doc_id).alias("doc_id"), F.xxhash64(body).alias("text_hash"),
                                 pattern_spans(body).alias("base"), _items(body).alias("items"),
-                                _cards_among_numbers(body).alias("cards")), "personal-data")
+                                _cards_among_numbers(body).alias("cards"), _secrets(body).alias("secrets")),
+                    "personal-data")
     items = marked.where("items IS NOT NULL").select("doc_id", "text_hash", F.inline("items"))
     spans = (items.where("kind IS NULL").drop("kind").join(_accepted(items, how), "value")
              .groupBy("doc_id", "text_hash")
@@ -236,7 +252,9 @@ def find_personal_data(docs: DataFrame, doc_id: str = "doc_id", text: str = "tex
                         lambda i: F.struct(i["kind"].alias("kind"), i["start"].alias("start"), i["end"].alias("end")))
     by_context = F.coalesce(_apart("more", "base"), F.array().cast(_SPANS))
     items_too = let(by_context, lambda a: F.concat(a, _apart(_apart(valid, "base"), a)))
-    added = let(items_too, lambda a: F.concat(a, _apart(_apart("cards", "base"), a)))
+    cards_too = let(items_too, lambda a: F.concat(a, _apart(_apart("cards", "base"), a)))
+    # A secret counts as a whole, also where some of its digits look like a number of another kind.
+    added = let(cards_too, lambda a: F.concat(_apart(a, "secrets"), "secrets"))
     return (marked.join(more, marked.doc_id.eqNullSafe(more.id) & (marked.text_hash == more.hash), "left")
             .select("doc_id", "text_hash", "base", F.array_sort(added).cast(_SPANS).alias("added")))
 
@@ -246,8 +264,8 @@ def of_kind(spans: Column, kind: str) -> Column:
 
 
 def by_kind(spans: Column) -> Column:
-    """Spans in the order of ``KINDS``, each kind in the order given."""
-    return F.concat(*(of_kind(spans, kind) for kind in KINDS))
+    """Spans in the order of ``KINDS``, secrets last, each kind in the order given."""
+    return F.concat(*(of_kind(spans, kind) for kind in (*KINDS, "secret")))
 
 
 def spans_text(spans: Column) -> Column:

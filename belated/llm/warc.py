@@ -85,6 +85,8 @@ def write_archives(pages: DataFrame, path: str, min_revisit_bytes: int = 0, page
 def _open(path: str):
     from pyarrow import fs
 
+    if path.startswith(("s3a:", "s3n:")):
+        path = "s3" + path[3:]  # the names of one store in Spark and in pyarrow
     if path.startswith("file:"):
         return fs.LocalFileSystem().open_input_file("/" + path.removeprefix("file:").lstrip("/"))
     store, inner = fs.FileSystem.from_uri(path)
@@ -151,7 +153,7 @@ _COLUMNS = ["page_id", "url", "payload_bytes", "payload_digest", "record_type",
 def read_archives(spark: SparkSession, path: str, range_bytes: int = 64 << 20, payloads: bool = True) -> DataFrame:
     """The response and revisit records below ``path``, each with its digest and length, and its payload if asked.
 
-    Each task reads ``range_bytes`` of one file. Digests and lengths of responses are computed from the payload.
+    There is one task for each ``range_bytes`` of a file. Digests and lengths of responses are computed from the payload.
     """
     files = spark.read.format("binaryFile").option("recursiveFileLookup", "true").load(path).select("path", "length")
     starts = F.explode(F.sequence(F.lit(0), F.col("length") - 1, F.lit(range_bytes)))
@@ -173,7 +175,8 @@ def read_archives(spark: SparkSession, path: str, range_bytes: int = 64 << 20, p
 
     schema = ("page_id bigint, url string, payload_bytes bigint, payload_digest string, record_type string, "
               "refers_to bigint" + (", payload binary" if payloads else ""))
-    return ranges.repartition("path", "start").mapInPandas(read, schema)
+    # Rows are few but stand for much work, so their number sets the tasks, not their size.
+    return ranges.repartition(max(1, ranges.count())).mapInPandas(read, schema)
 
 
 def _frame(rows: list[tuple], columns: list[str]) -> pd.DataFrame:

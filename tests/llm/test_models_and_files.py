@@ -159,3 +159,16 @@ def test_scores_spread_until_they_settle(spark):
     for _ in range(300):
         expected = {h: 0.15 * (h == "bad.com") + 0.85 * sum(expected.get(b, 0) / back[b] for a, b in edges if a == h) for h in names}
     assert {r.host: r.distrust for r in got} == pytest.approx(expected, rel=1e-3)
+
+
+def test_each_range_of_an_archive_has_its_task(spark, tmp_path):
+    # Letters in random order, so that archives stay large.
+    rows = [(i, f"https://a.org/{i}", "".join(random.choices("abcdefghijklmnop", k=3000))) for i in range(200)]
+    pages = spark.createDataFrame(rows, "page_id long, url string, html string").coalesce(2)
+    path = f"{tmp_path}/warc"
+    warc.write_archives(pages, path)
+    sizes = [f.stat().st_size for f in (tmp_path / "warc").iterdir() if f.name.startswith("part")]
+    ranges = sum(-(-size // 20_000) for size in sizes)
+    read = warc.read_archives(spark, path, range_bytes=20_000)
+    assert ranges > 10 and read.rdd.getNumPartitions() == ranges
+    assert sorted((r.page_id, r.payload.decode()) for r in read.collect()) == [(i, html) for i, _, html in rows]

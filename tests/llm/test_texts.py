@@ -185,3 +185,15 @@ def test_rarity_never_falls_short(spark):
     rarity = RarityMap(rows, lambda batch: [batch.hash.to_numpy().astype(np.uint64)], bits=20)
     kinds, counts = np.unique(hashes, return_counts=True)
     assert rarity.levels(kinds).tolist() == np.searchsorted([2, 16, 256], counts, side="right").tolist()
+
+
+def test_secrets_are_redacted(spark):
+    # The credentials are made up for the test.
+    texts = ['set token = "04db11aa04db11aa04db11aa" here', "API_KEY: 'zz9-plural-z-alpha' and a@b.org", 'password="4111111111111111"',
+             "the token = of esteem", "time: 12:30, ratio=0.5", 'secret = "short1"', None]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    assert [r.text for r in personal_data.redact(docs).orderBy("doc_id").collect()] == [
+        'set token = "<secret>" here', "API_KEY: '<secret>' and <email>", 'password="<secret>"', *texts[3:]]
+    found = {r.doc_id: r for r in personal_data.find_personal_data(docs).collect()}
+    assert [tuple(s) for s in found[0].added] == [("secret", 13, 37)] and not found[0].base
+    assert [tuple(s) for s in found[2].base] == [("card", 10, 26)]
