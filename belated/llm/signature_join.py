@@ -1,13 +1,14 @@
 """Documents whose word-shingle sets are nearly equal, found with signature trees.
 
-Put the shingles of all sets in one order, rare ones first. Two sets with a Jaccard similarity of ``t`` or more then
-share one of their first ``n - t * n + 1`` shingles, ``n`` being a set's size. Documents that share such a shingle,
-directly or through others, form a group, and no pair across groups can be similar. Passages that many documents
-repeat come late in the order, so they group only documents that hold little else.
+Two sets with a Jaccard similarity of ``t`` or more differ in at most ``d`` shingles, where ``d`` follows from
+their sizes. If shingles are dealt into more than ``d`` slices by hash, some slice is the same in both. Documents
+that agree on a slice, directly or through others, form a group, and no pair across groups can be similar. Slices
+with shingles that are rare in the corpus come first, and the others are not needed if there are enough of those. So
+passages that many documents repeat group only documents that hold little else.
 
 Inside a group, a tree of signatures does the join: its nodes hold the OR of their sets' bitmaps and the range of
 their sizes. Two nodes are compared only if those allow enough overlap, and if they do not belong together already.
-Large groups are split into blocks; the set that shares the most shingles with others joins every block, so that
+Large groups are split into blocks; the set that shares the most slices with others joins every block, so that
 blocks grow together in the first pass. What is still apart is then compared block by block.
 """
 
@@ -25,7 +26,7 @@ from pyspark.sql.types import ArrayType, LongType, StructField, StructType
 
 from belated.llm.common import real_id, stored, stored_alone, whole_id
 from belated.llm.components import components
-from belated.llm.shingles import WordHashes, plain_words, shingle_set
+from belated.llm.shingles import WordHashes, mix, plain_words, shingle_set
 from belated.llm.slot_map import RarityMap, SlotMap
 
 _BITS = 2048
@@ -45,19 +46,43 @@ class Similarity:
     block: int = 2000
     block_shingles: int = 4_000_000
 
+    def most_differing(self, size: int) -> int:
+        """Shingles in which a set of ``size`` can differ from a linked one, whichever is larger."""
+        return size * (100 - self.percent) // self.percent
+
     def linked(self, common: int | np.ndarray, size_a: int | np.ndarray, size_b: int | np.ndarray):
         return 100 * common >= self.percent * (size_a + size_b - common)
 
 
-def rare_keys(shingles: np.ndarray, rarity: RarityMap, how: Similarity) -> np.ndarray:
-    """Shingles of which any two linked, different sets share at least one; those that no other set has are left out."""
+def slice_keys(shingles: np.ndarray, rarity: RarityMap, how: Similarity) -> np.ndarray:
+    """Keys of slices of which any two linked, different sets share at least one; those no other set has are left out.
+
+    Where at most ``d`` slices differ, a set needs to give only its first ``d + 1``, in an order that depends on their
+    content alone: slices with a rare shingle first, then larger ones. There are more than twice as many slices as
+    ``d``, a power of two; a set near a power's lower end also gives the keys that smaller partners use.
+    """
     size = len(shingles)
-    first = size - -(-size * how.percent // 100) + 1
-    levels = rarity.levels(shingles)
-    if first < size:
-        order = np.lexsort((shingles, levels))[:first]
-        shingles, levels = shingles[order], levels[order]
-    return shingles[levels > 0].view(np.int64)
+    if not size:
+        return np.empty(0, np.int64)
+    differing = how.most_differing(size)
+    smallest = -(-size * how.percent // 100)
+    rare, mixed = np.append(rarity.levels(shingles), np.uint8(0)), np.append(mix(shingles), np.uint64(0))
+    keys = []
+    for level in {differing.bit_length() + 1, how.most_differing(smallest).bit_length() + 1}:
+        slices = 1 << level
+        most = min(differing, slices - 1)
+        count = np.bincount((shingles >> np.uint64(64 - level)).astype(np.int64), minlength=slices)
+        starts = np.concatenate(([0], np.cumsum(count)[:-1]))
+        empty = count == 0
+        sums = np.where(empty, np.uint64(0), np.add.reduceat(mixed, starts))
+        rarest = np.where(empty, 4, np.minimum.reduceat(rare, starts))
+        key = mix(sums + mix(np.arange(slices, dtype=np.uint64) + np.uint64(slices)))
+        first = np.lexsort((key, -count, rarest))[:most + 1]
+        # With more than ``most`` slices in use, one of them is shared, and empty ones say nothing.
+        if np.count_nonzero(count) > most:
+            first = first[~empty[first]]
+        keys.append(key[first[rarest[first] > 0]].view(np.int64))
+    return np.concatenate(keys)
 
 
 class SignatureTree:
@@ -139,7 +164,7 @@ def _text_sets(texts: pd.Series, how: Similarity, hashes: WordHashes) -> Iterato
 
 
 def signed_documents(docs: DataFrame, how: Similarity, doc_id: str = "doc_id", text: str = "text") -> DataFrame:
-    """Per row: ids of its text and its shingle set, the set's size and its rare shingles."""
+    """Per row: ids of its text and its shingle set, the set's size and its slice keys."""
     body = F.coalesce(text, F.lit(""))
     hashes = WordHashes()
     rarity = docs.sparkSession.sparkContext.broadcast(
@@ -151,7 +176,7 @@ def signed_documents(docs: DataFrame, how: Similarity, doc_id: str = "doc_id", t
             for found in _text_sets(batch.text, how, hashes):
                 ids.append(xxhash.xxh3_64_intdigest(found.tobytes()))
                 sizes.append(len(found))
-                keys.append(rare_keys(found, rarity.value, how))
+                keys.append(slice_keys(found, rarity.value, how))
             yield pd.DataFrame({"doc_id": batch.doc_id, "text_id": batch.text_id, "n_shingles": sizes, "keys": keys,
                                 "set_id": np.array(ids, np.uint64).view(np.int64)})
 
@@ -189,7 +214,7 @@ def linked_sets(docs: DataFrame, signed: DataFrame, how: Similarity, text: str =
     rows = signed.select("set_id", F.explode("keys").alias("key"))
     shared = rows.groupBy("key").agg(F.min("set_id").alias("low"), F.max("set_id").alias("high")).where("low <> high")
     members = stored(rows.join(shared.drop("high"), "key").groupBy("set_id", "low").agg(F.count("*").alias("shared")),
-                     "sets-with-shared-shingles")
+                     "sets-with-shared-slices")
     groups = components(members.select(F.col("set_id").alias("a"), F.col("low").alias("b")))
     popular = members.groupBy("set_id").agg(F.sum("shared").alias("shared"))
     # One document stands for all with its set.

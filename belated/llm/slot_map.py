@@ -49,7 +49,7 @@ class RarityMap:
     slots, it takes ``2 ** (bits - 2)`` bytes.
     """
 
-    _BLOCK, _STEPS, _HELD = 16, (2, 16, 256), 4_000_000
+    _BLOCK, _STEPS, _HELD = 16, (2, 16, 256), 1_000_000
 
     def __init__(self, source: DataFrame, hashes: Callable[[pd.DataFrame], Iterator[np.ndarray]], bits: int = 27) -> None:
         """``hashes`` gives those of a batch of rows of ``source``, inside tasks."""

@@ -169,7 +169,7 @@ def test_reordered_benchmark_passages_are_caught(spark):
     assert tiling.find_leaks(texts, items.limit(0)).count() == 0
 
 
-def test_unrelated_texts_share_no_rare_shingles(spark):
+def test_unrelated_texts_share_no_slices(spark):
     """Also if each holds a passage that all others hold too."""
     words, passage = [f"w{i}" for i in range(5000)], prose(40)
     texts = [(i, f"{passage if i % 2 else ''} {' '.join(random.choices(words, k=250))}") for i in range(4000)]
