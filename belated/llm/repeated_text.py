@@ -32,8 +32,8 @@ _TOGETHER = 4 << 20
 
 @dataclass(frozen=True)
 class Repeats:
-    """``length``: bytes from which a repeated stretch is removed, above 32. Anchors with more than ``group``
-    different surroundings are not sorted in one task; their windows are told apart one by one."""
+    """``length``: bytes from which a repeated stretch is removed, above 32. Anchors that occur more
+    than ``group`` times are not sorted in one task; their windows are told apart one by one."""
 
     length: int = 100
     group: int = 200_000
@@ -160,7 +160,8 @@ def repeated_stretches(docs: DataFrame, how: Repeats = Repeats()) -> DataFrame:
             yield pd.DataFrame({"hash": kinds.view(np.int64), "n": counts})
 
     seen = docs.select("data").mapInPandas(anchors, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    shared = docs.sparkSession.sparkContext.broadcast(SlotMap(seen.where("n > 1").select("hash"), _MAP_BITS))
+    frequent = stored(seen.where("n > 1"), "shared-anchors")
+    shared = docs.sparkSession.sparkContext.broadcast(SlotMap(frequent.select("hash"), _MAP_BITS))
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         """The text around shared anchors; what repeats inside a part of a batch is told apart at once."""
@@ -175,31 +176,37 @@ def repeated_stretches(docs: DataFrame, how: Repeats = Repeats()) -> DataFrame:
                                           (start[may] + offset).tolist(), (last[may] + offset).tolist()):
                         whole = text[a:b + length]
                         if first.setdefault(whole, (key, a)) < (key, a):
-                            rows.append((key, text_id, a, b + length, None, None, None, None))
+                            # Known already: it only passes through, by a key that spreads over all tasks.
+                            rows.append((hash((key, a)), None, None, key, text_id, a, b + length))
                         else:
-                            rows.append((key, text_id, None, None, h, p, text[a:p], text[p:b + length]))
-            # Columns with gaps stay objects until they are made nullable integers: floats would lose digits.
-            frame = pd.DataFrame(rows, columns=found_columns, dtype=object)
-            yield frame.assign(**{c: pd.array(frame[c], "Int64") for c in found_columns[:-2]})
-
-    found_columns = ["doc_id", "text_id", "start", "end", "anchor", "place", "head", "tail"]
-    found = stored(docs.mapInPandas(surroundings, f"{_SPAN}, anchor bigint, place bigint, head binary, tail binary"),
-                   "anchored-text")
+                            rows.append((h, text[p:b + length], text[a:p], key, text_id, p, 0))
+            yield pd.DataFrame(rows, columns=["anchor", "tail", "head", "doc_id", "text_id", "place", "end"])
 
     def induce(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for rows in _whole_groups(batches):
-            yield _later_windows(rows, length)
+        known: list[pd.DataFrame] = []
 
-    around = found.where("anchor IS NOT NULL").select("anchor", "tail", "head", "doc_id", "text_id", "place")
-    spans = found.where("anchor IS NULL").select("doc_id", "text_id", "start", "end")
-    crowded = SlotMap(around.groupBy(F.col("anchor").alias("hash")).count().where(F.col("count") > how.group)
-                      .select("hash"), _MAP_BITS)
-    if not crowded.empty:
-        marked = around.withColumn("crowded", crowded.flag(F.col("anchor")))
-        spans = spans.unionByName(_later_single_windows(marked.where("crowded"), length))
-        around = marked.where("NOT crowded").drop("crowded")
-    sorted_text = around.repartition("anchor").sortWithinPartitions("anchor", "tail")
-    return spans.unionByName(sorted_text.mapInPandas(induce, _SPAN))
+        def anchored() -> Iterator[pd.DataFrame]:
+            for batch in batches:
+                passing = batch["tail"].isna()
+                known.append(batch.loc[passing, ["doc_id", "text_id", "place", "end"]].rename(columns={"place": "start"}))
+                if not passing.all():
+                    yield batch[~passing]
+
+        for rows in _whole_groups(anchored()):
+            yield _later_windows(rows, length)
+            while known:
+                yield known.pop()
+        yield from known
+
+    around = docs.mapInPandas(surroundings, "anchor bigint, tail binary, head binary, doc_id bigint, text_id bigint, "
+                                            "place bigint, end bigint")
+    crowded = SlotMap(frequent.where(F.col("n") > how.group).select("hash"), _MAP_BITS)
+    if crowded.empty:
+        return around.repartition("anchor").sortWithinPartitions("anchor", "tail").mapInPandas(induce, _SPAN)
+    marked = around.withColumn("crowded", crowded.flag(F.col("anchor")) & F.col("tail").isNotNull())
+    single = _later_single_windows(marked.where("crowded"), length)
+    sorted_text = marked.where("NOT crowded").drop("crowded").repartition("anchor").sortWithinPartitions("anchor", "tail")
+    return single.unionByName(sorted_text.mapInPandas(induce, _SPAN))
 
 
 def remove_repeats(docs: DataFrame, how: Repeats = Repeats(), doc_id: str = "doc_id", text: str = "text",
