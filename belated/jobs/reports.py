@@ -5,10 +5,12 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from belated.constants import CAPTURE, DAILY, WEEKLY
+from belated.constants import CAPTURE, DAILY, TRYOUT, WEEKLY
+from belated.functions.dates import as_date, to_day
 from belated.functions.products import feature_name as feature_name_of
 from belated.functions.products import product_id as product_id_of
 from belated.functions.products import sku_or_item as sku_or_item_of
+from belated.operators import behaviour as be
 from belated.operators import catalog as cat
 from belated.operators import events as ev
 from belated.operators import features as fe
@@ -321,3 +323,45 @@ def funnel_by_app_version(spark: SparkSession, tables_dir: str) -> DataFrame:
 def device_funnel_in_order(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Devices per event day and product that tried it, then captured and then saved it, from raw events."""
     return feature_plan.device_funnel_in_order(_events(spark, tables_dir))
+
+
+def funnel_conversion_rates(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Captures per tryout and saves per capture of every product and event day, over the whole feature store."""
+    return fe.conversion_rates(_partials(spark, tables_dir))
+
+
+# --- use of the app -------------------------------------------------------------------------------
+
+def _kept_once(spark: SparkSession, tables_dir: str, *columns: str) -> DataFrame:
+    """``columns`` of each raw event's first arrival, if that passes the late-data rule."""
+    events = _events(spark, tables_dir).select("event_id", "received_date", "f_timestamp_day", "e_key", *columns)
+    return ev.drop_late(ev.first_arrivals(events), day="f_timestamp_day")
+
+
+def app_sessions(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Sessions of use per device, which end after 30 minutes without an event, and their funnel events."""
+    return be.sessions(_kept_once(spark, tables_dir, "f_device_id", "f_timestamp"))
+
+
+def products_tried_together(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten products most often tried on in one look with each product."""
+    tryouts = _kept_once(spark, tables_dir, "e_segment_map").where(F.col("e_key") == TRYOUT)
+    return be.tried_together(tryouts)
+
+
+# --- state of the stores and reports --------------------------------------------------------------
+
+def audit_feature_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Right, miscounted, missing and unexpected keys of the feature store per arrival day, against the raw events."""
+    return qa.audit_store(feature_plan.mention_rows(_events(spark, tables_dir)), _partials(spark, tables_dir))
+
+
+def feature_report_changes(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
+    """Feature report cells that the arrivals ``start``..``end`` added or changed, with old and new counts."""
+    so_far = ev.affected_window(_partials(spark, tables_dir), start, end).where(F.col("received_date") <= as_date(end))
+    return fe.report_changes(so_far, as_date(start))
+
+
+def nowcast_active_devices(spark: SparkSession, tables_dir: str, as_of=REPORT_END) -> DataFrame:
+    """Active devices of the last 30 days as known on ``as_of``, and how many to expect in the end."""
+    return us.expected_active(_presence(spark, tables_dir), to_day(as_of))

@@ -477,3 +477,106 @@ FROM tried LEFT JOIN captured USING (date, feature, value, sku_or_item, device)
 LEFT JOIN saved USING (date, feature, value, sku_or_item, device)
 GROUP BY ALL
 """
+
+FUNNEL_CONVERSION_RATES_SQL = """
+WITH counts AS (
+  SELECT date, lower(split_part(feature, '_', 1)) AS feature, upper(value) AS value,
+         CASE WHEN split_part(feature, '_', 2) = 'sku' THEN 'sku' ELSE 'item' END AS sku_or_item,
+         coalesce(sum(count) FILTER (e_key = 'YMK_Tryout'), 0)::BIGINT AS tryout_count,
+         coalesce(sum(count) FILTER (e_key = 'YMK_Capture'), 0)::BIGINT AS capture_count,
+         coalesce(sum(count) FILTER (e_key = 'YMK_Save'), 0)::BIGINT AS save_count
+  FROM feature_partials WHERE e_key IN ('YMK_Tryout', 'YMK_Capture', 'YMK_Save') GROUP BY ALL
+)
+-- Whole numbers round halves exactly: (20000 a + b) // 2b ten-thousandths.
+SELECT *, ((20000 * capture_count + tryout_count) // nullif(2 * tryout_count, 0)) / 10000 AS capture_per_tryout,
+       ((20000 * save_count + capture_count) // nullif(2 * capture_count, 0)) / 10000 AS save_per_capture
+FROM counts
+"""
+
+_ONCE = """once AS (
+  SELECT * FROM (SELECT * FROM app_events QUALIFY row_number() OVER (PARTITION BY event_id ORDER BY received_date) = 1)
+  WHERE date_diff('day', f_timestamp_day, received_date) BETWEEN 0 AND 30
+)"""
+
+APP_SESSIONS_SQL = "WITH " + _ONCE + """,
+steps AS (
+  SELECT *, coalesce(f_timestamp - lag(f_timestamp) OVER w > INTERVAL 30 MINUTE, true) AS opens
+  FROM once WHERE f_device_id IS NOT NULL AND f_timestamp IS NOT NULL
+  WINDOW w AS (PARTITION BY f_device_id ORDER BY f_timestamp, event_id)
+),
+numbered AS (
+  SELECT *, count(*) FILTER (opens) OVER (PARTITION BY f_device_id ORDER BY f_timestamp, event_id) AS nth FROM steps
+)
+SELECT f_device_id, min(f_timestamp) AS session_start, max(f_timestamp) AS session_end, count(*) AS event_count,
+       count(*) FILTER (e_key = 'YMK_Tryout') AS tryout_count, count(*) FILTER (e_key = 'YMK_Capture') AS capture_count,
+       count(*) FILTER (e_key = 'YMK_Save') AS save_count
+FROM numbered GROUP BY f_device_id, nth
+"""
+
+PRODUCTS_TRIED_TOGETHER_SQL = "WITH " + _ONCE + """,
+entries AS (SELECT event_id, unnest(map_entries(e_segment_map)) AS kv FROM once WHERE e_key = 'YMK_Tryout'),
+tokens AS (
+  SELECT event_id, upper(unnest(string_split(kv.value, '^'))) AS id
+  FROM entries WHERE kv.key IN """ + _PRODUCT_KEYS_SQL + """
+),
+looks AS (SELECT DISTINCT event_id, id FROM tokens WHERE id <> ''),
+totals AS (SELECT id, count(*) AS looks FROM looks GROUP BY id),
+pairs AS (
+  SELECT a.id AS product_id, b.id AS partner_id, count(*) AS looks_together
+  FROM looks a JOIN looks b ON a.event_id = b.event_id AND a.id <> b.id GROUP BY ALL
+),
+ranked AS (
+  SELECT *, row_number() OVER (PARTITION BY product_id ORDER BY looks_together DESC, partner_id)::INTEGER AS position FROM pairs
+)
+SELECT product_id, partner_id, position, looks_together, a.looks AS product_looks, b.looks AS partner_looks
+FROM ranked JOIN totals a ON a.id = product_id JOIN totals b ON b.id = partner_id WHERE position <= 10
+"""
+
+AUDIT_FEATURE_STORE_SQL = "WITH " + _KEPT + ",\n" + _TOKENS + ",\n" + _PARTIALS_FROM_EVENTS + """,
+stored AS (SELECT * EXCLUDE (count), sum(count) AS count FROM feature_partials GROUP BY ALL),
+both_sides AS (
+  SELECT coalesce(p.received_date, s.received_date) AS received_date, p.count AS expected, s.count AS stored
+  FROM partials p FULL JOIN stored s
+    ON p.received_date = s.received_date AND p.date = s.date AND p.feature = s.feature AND p.value = s.value
+   AND coalesce('=' || p.e_key, '') = coalesce('=' || s.e_key, '')
+   AND coalesce('=' || p.country, '') = coalesce('=' || s.country, '')
+   AND coalesce('=' || p.os, '') = coalesce('=' || s.os, '')
+)
+SELECT received_date, count(*) FILTER (expected = stored) AS right_keys, count(*) FILTER (expected <> stored) AS miscounted_keys,
+       count(*) FILTER (stored IS NULL) AS missing_keys, count(*) FILTER (expected IS NULL) AS unexpected_keys,
+       coalesce(sum(expected), 0)::BIGINT AS expected_mentions, coalesce(sum(stored), 0)::BIGINT AS stored_mentions
+FROM both_sides GROUP BY received_date
+"""
+
+
+def _report_received(before: str) -> str:
+    windowed = f"""windowed AS (
+  SELECT * FROM feature_partials WHERE date BETWEEN DATE '2024-01-31' AND DATE '2024-03-07'
+    AND received_date >= DATE '2024-01-31' AND received_date < DATE '{before}'
+)"""
+    return "WITH " + windowed + ",\n" + _funnel("windowed") + ",\n" + _NORMALIZED + ",\n" + _CUBE + _CONSOLIDATED
+
+
+FEATURE_REPORT_CHANGES_SQL = f"""
+WITH old AS ({_report_received('2024-03-01')}), new AS ({_report_received('2024-03-08')})
+SELECT new.date, new.country, new.os, new.feature, new.value, new.sku_or_item,
+       old.tryout_count AS old_tryout_count, old.capture_count AS old_capture_count, old.save_count AS old_save_count,
+       new.tryout_count AS new_tryout_count, new.capture_count AS new_capture_count, new.save_count AS new_save_count
+FROM new LEFT JOIN old USING (date, country, os, feature, value, sku_or_item)
+WHERE old.date IS NULL OR (old.tryout_count, old.capture_count, old.save_count)
+                       <> (new.tryout_count, new.capture_count, new.save_count)
+"""
+
+NOWCAST_ACTIVE_DEVICES_SQL = """
+WITH lags AS (
+  SELECT date, f_device_id, min(received_date - date) AS lag FROM device_presence
+  WHERE received_date - date BETWEEN 0 AND 30 AND received_date <= DATE '2024-03-07' GROUP BY date, f_device_id
+),
+days AS (SELECT unnest(generate_series(DATE '2024-02-07', DATE '2024-03-07', INTERVAL 1 DAY))::DATE AS date),
+known AS (
+  SELECT date, (SELECT count(*) FROM lags WHERE lags.date = days.date) AS known_devices,
+         (SELECT avg((lag <= DATE '2024-03-07' - days.date)::INTEGER) FROM lags WHERE lags.date <= DATE '2024-02-06') AS completeness
+  FROM days
+)
+SELECT *, known_devices / nullif(completeness, 0) AS expected_devices FROM known
+"""

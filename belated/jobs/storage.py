@@ -100,34 +100,56 @@ def replace_date_range(spark: SparkSession, tables_dir: str, start=REPORT_START,
     return read_current(spark, published, schemas.EVENT_COUNT)
 
 
-def feature_refresh(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
-    """The daily feature update for arrivals ``start``..``end``; returns the published report."""
+def feature_refresh(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END,
+                    landing: str | None = None, **report_options) -> DataFrame:
+    """The daily feature update for arrivals ``start``..``end``; returns the published report.
+
+    With ``landing``, the events come from its day folders (:func:`belated.sources.arrivals.scan_arrival_folders`)
+    instead of the event table. ``report_options`` are those of :func:`belated.plans.refresh.refresh_features`.
+    """
     check_range(start, end)
     work = new_work_dir(spark, "feature_refresh")
     store = _seed(spark, tables_dir, "feature_partials", work, _report_days(start, end))
     published = _seed(spark, tables_dir, "event_count", work)
-    return rf.refresh_features(spark, _events_path(tables_dir), store, published, start, end)
+    return rf.refresh_features(spark, landing or _events_path(tables_dir), store, published, start, end,
+                               day_folders=landing is not None, **report_options)
+
 
+def user_refresh(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END,
+                 landing: str | None = None, **report_options) -> DataFrame:
+    """The daily user update for arrivals ``start``..``end``; returns the published report.
 
-def user_refresh(spark: SparkSession, tables_dir: str, start=REPORT_START, end=REPORT_END) -> DataFrame:
-    """The daily user update for arrivals ``start``..``end``; returns the published report."""
+    With ``landing``, the events come from its day folders (:func:`belated.sources.arrivals.scan_arrival_folders`)
+    instead of the event table. ``report_options`` are those of :func:`belated.plans.refresh.refresh_users`.
+    """
     check_range(start, end)
     work = new_work_dir(spark, "user_refresh")
     store = _seed(spark, tables_dir, "device_presence", work, _report_days(start, end))
     published = _seed(spark, tables_dir, "active_users", work)
-    return rf.refresh_users(spark, _events_path(tables_dir), store, published, start, end)
+    return rf.refresh_users(spark, landing or _events_path(tables_dir), store, published, start, end,
+                            day_folders=landing is not None, **report_options)
 
 
-def feature_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuilds the feature store and the whole feature report from every arrival day."""
+def feature_rebuild(spark: SparkSession, tables_dir: str, landing: str | None = None, **report_options) -> DataFrame:
+    """Rebuilds the feature store and the whole feature report from every arrival day.
+
+    With ``landing``, the events come from its day folders (:func:`belated.sources.arrivals.scan_arrival_folders`)
+    instead of the event table. ``report_options`` are those of :func:`belated.plans.refresh.rebuild_features`.
+    """
     work = new_work_dir(spark, "feature_rebuild")
-    return rf.rebuild_features(spark, _events_path(tables_dir), f"{work}/feature_partials", f"{work}/event_count")
+    return rf.rebuild_features(spark, landing or _events_path(tables_dir), f"{work}/feature_partials", f"{work}/event_count",
+                               day_folders=landing is not None, **report_options)
+
 
+def user_rebuild(spark: SparkSession, tables_dir: str, landing: str | None = None, **report_options) -> DataFrame:
+    """Rebuilds the user store and the whole user report from every arrival day.
 
-def user_rebuild(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Rebuilds the user store and the whole user report from every arrival day."""
+    With ``landing``, the events come from its day folders (:func:`belated.sources.arrivals.scan_arrival_folders`)
+    instead of the event table. ``report_options`` are those of :func:`belated.plans.refresh.rebuild_users`.
+    """
     work = new_work_dir(spark, "user_rebuild")
-    return rf.rebuild_users(spark, _events_path(tables_dir), f"{work}/device_presence", f"{work}/active_users")
+    return rf.rebuild_users(spark, landing or _events_path(tables_dir), f"{work}/device_presence", f"{work}/active_users",
+                            day_folders=landing is not None, **report_options)
 
 
 def sequential_feature_refresh(spark: SparkSession, tables_dir: str, start=REPORT_START,

@@ -174,3 +174,43 @@ def device_funnel(mentions: DataFrame, stages: Sequence[str] = STAGES) -> DataFr
     return per_device.groupBy(*product).agg(
         F.count(F.lit(1)).alias("tryout_devices"), F.count_if("captured").alias("capture_devices"),
         F.count_if("saved").alias("save_devices"))
+
+
+def conversion_rates(partials: DataFrame, stages: Sequence[str] = STAGES) -> DataFrame:
+    """Tryouts, captures and saves per event day and product, and which share of each led to the next.
+
+    Every stored mention counts, also of products that miss a stage and of unknown countries and OSes.  Rates
+    have four decimals, may exceed 1, and are null where the earlier stage has no mention.
+    """
+    tried, captured, saved = columns = [STAGE_COLUMNS[stage] for stage in stages]
+    counts = partials.where(F.col("e_key").isin(list(stages))).groupBy(
+        "date", feature_name("feature").alias("feature"), product_id("value").alias("value"),
+        sku_or_item("feature").alias("sku_or_item")).agg(*(
+            F.sum(F.when(F.col("e_key") == stage, F.col("count")).otherwise(0)).alias(c)
+            for stage, c in zip(stages, columns)))
+    return counts.select("*", F.round(F.try_divide(captured, tried), 4).alias("capture_per_tryout"),
+                         F.round(F.try_divide(saved, captured), 4).alias("save_per_capture"))
+
+
+def report_changes(partials: DataFrame, since: Column, stages: Sequence[str] = STAGES) -> DataFrame:
+    """Cells of the feature report that partials received from the day ``since`` on added or changed.
+
+    Each has its counts with and without them; the old ones are null if the report lacked the cell.  Both
+    reports come from one pass: arrivals only add to a cell, so the new report has every cell of the old one.
+    """
+    columns = [STAGE_COLUMNS[stage] for stage in stages]
+    old, new = [f"old_{c}" for c in columns], [f"new_{c}" for c in columns]
+    known = partials.where(F.col("e_key").isin(list(stages)) & F.col("country").isNotNull() & F.col("os").isNotNull())
+
+    def total(stage: str, counts: Column) -> Column:
+        return F.sum(F.when((F.col("e_key") == stage) & counts, F.col("count")))
+
+    cells = known.groupBy(*CELL_KEYS).agg(
+        *(total(stage, F.col("received_date") < since).alias(c) for stage, c in zip(stages, old)),
+        *(total(stage, F.lit(True)).alias(c) for stage, c in zip(stages, new))).dropna(subset=new)
+    # A product counts in the old report only if it had reached every stage by then.
+    complete = F.forall(F.array(*old), lambda count: count.isNotNull())
+    funnels = cells.select(*CELL_KEYS, *(F.when(complete, F.col(c)).alias(c) for c in old), *new)
+    totals = report_totals(normalize_products(funnels, [*old, *new]), measures=[*old, *new])
+    return totals.where(~F.struct(*(F.col(c).alias(c[4:]) for c in old)).eqNullSafe(
+        F.struct(*(F.col(c).alias(c[4:]) for c in new))))

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from belated.constants import MAX_LAG_DAYS, PRODUCT_KEYS
 from belated.functions.dates import arrival_lag, week_start
 from belated.operators.events import drop_late, project_events
+from belated.operators.features import PARTIAL_KEYS
 
 
 def _count_when(cond: Column) -> Column:
@@ -82,3 +83,26 @@ def approx_active(events: DataFrame, grain: str = "daily", log_size: int = 14,
     period = F.col("date") if grain == "daily" else week_start("date")
     return kept.groupBy(period.alias("date")).agg(
         _approx_devices(F.col("f_device_id"), log_size).alias("active_devices_estimate"))
+
+
+def audit_store(mentions: DataFrame, stored: DataFrame) -> DataFrame:
+    """Per arrival day, how far the stored partials agree with the ``mentions`` they should hold.
+
+    A key is right if its summed stored count equals its mentions, else miscounted, missing from the store or
+    unexpected there.  A day whose ingest was stored twice shows miscounted keys, and one never ingested only
+    missing ones.  Both sides are summed in one aggregation, so nothing is joined.
+    """
+    def rows(df: DataFrame, expected: bool) -> DataFrame:
+        none = F.lit(None).cast("bigint")
+        count = F.col("count")
+        return df.select(*PARTIAL_KEYS, (count if expected else none).alias("expected"),
+                         (none if expected else count).alias("stored"))
+
+    keys = rows(mentions, True).unionByName(rows(stored, False)).groupBy(*PARTIAL_KEYS).agg(
+        F.sum("expected").alias("expected"), F.sum("stored").alias("stored"))
+    expected, held = F.col("expected"), F.col("stored")
+    return keys.groupBy("received_date").agg(
+        F.count_if(expected == held).alias("right_keys"), F.count_if(expected != held).alias("miscounted_keys"),
+        F.count_if(held.isNull()).alias("missing_keys"), F.count_if(expected.isNull()).alias("unexpected_keys"),
+        F.coalesce(F.sum(expected), F.lit(0)).alias("expected_mentions"),
+        F.coalesce(F.sum(held), F.lit(0)).alias("stored_mentions"))

@@ -2,12 +2,13 @@
 
 from __future__ import annotations
 
+import datetime as dt
 from collections.abc import Sequence
 
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from belated.constants import DAILY, TOTAL_LABEL, WEEKLY
+from belated.constants import DAILY, MAX_LAG_DAYS, TOTAL_LABEL, WEEKLY
 from belated.functions.dates import week_start
 
 PRESENCE_KEYS = ("date", "f_device_id", "received_date")
@@ -209,3 +210,34 @@ def repaired_report(published: DataFrame, fresh: DataFrame) -> DataFrame:
     sound = checked.where("rows = 1 AND latest").select(columns)
     restated = fresh.join(sound, period, "left_anti").withColumn("latest", F.lit(True))
     return sound.unionByName(restated.select(columns))
+
+
+def expected_active(presence: DataFrame, as_of: dt.date, max_lag: int = MAX_LAG_DAYS) -> DataFrame:
+    """Active devices of each recent day as known on ``as_of``, and how many to expect once late uploads are in.
+
+    Days that ended more than ``max_lag`` days ago are settled.  How soon their devices were first heard of tells
+    which share is known after as many days as a recent day has had: its ``completeness``.  This is null without
+    settled days, and ``expected_devices`` also where the share is 0.  Null ids are one device.
+
+    Devices are reduced to counts per day and lag before the shares are formed, so those steps stay small.
+    """
+    oldest = as_of - dt.timedelta(days=max_lag - 1)
+    today, opened = F.lit(as_of), F.lit(oldest)
+    lag = F.datediff("received_date", "date")
+    first = presence.where(lag.between(0, max_lag) & (F.col("received_date") <= today)).groupBy(
+        "date", "f_device_id").agg(F.min(lag).alias("lag"))
+    # Settled days are all alike here; recent ones need no lag.
+    recent = F.col("date") >= opened
+    counts = first.groupBy(F.when(recent, F.col("date")).alias("date"), F.when(~recent, F.col("lag")).alias("lag")).agg(
+        F.count(F.lit(1)).alias("n"))
+    days = F.sequence(opened, today)
+    shares = counts.where("date IS NULL").select(F.explode(days).alias("date"), "lag", "n").select(
+        "date", F.lit(0).cast("bigint").alias("known"), "n",
+        F.when(F.col("lag") <= F.datediff(today, "date"), F.col("n")).otherwise(0).alias("in_time"))
+    none = F.lit(0).cast("bigint")
+    known = counts.where("date IS NOT NULL").select("date", F.col("n").alias("known"), none.alias("n"), none.alias("in_time"))
+    every = presence.sparkSession.range(1).select(F.explode(days).alias("date"), none.alias("known"), none.alias("n"),
+                                                  none.alias("in_time"))
+    sums = every.unionByName(known).unionByName(shares).groupBy("date").agg(
+        F.sum("known").alias("known_devices"), F.try_divide(F.sum("in_time"), F.sum("n")).alias("completeness"))
+    return sums.select("*", F.try_divide("known_devices", "completeness").alias("expected_devices"))

@@ -59,6 +59,12 @@ CASES = [
     (R.user_report_by_market, Q.USER_REPORT_BY_MARKET_SQL),
     (R.rolling_active_devices, Q.ROLLING_ACTIVE_DEVICES_SQL),
     (R.device_funnel_in_order, Q.DEVICE_FUNNEL_IN_ORDER_SQL),
+    (R.funnel_conversion_rates, Q.FUNNEL_CONVERSION_RATES_SQL),
+    (R.app_sessions, Q.APP_SESSIONS_SQL),
+    (R.products_tried_together, Q.PRODUCTS_TRIED_TOGETHER_SQL),
+    (R.audit_feature_store, Q.AUDIT_FEATURE_STORE_SQL),
+    (R.feature_report_changes, Q.FEATURE_REPORT_CHANGES_SQL),
+    (R.nowcast_active_devices, Q.NOWCAST_ACTIVE_DEVICES_SQL),
 ]
 
 ORDERED = {R.user_report, R.user_report_from_events, R.user_report_distinct_devices, R.user_report_keep_empty,
