@@ -2,7 +2,8 @@
 
 Texts are cut at the window length, so only their last pieces need company. What fits together depends on
 lengths alone, and there are no more of those than the window is long: the plan is made from a count per length,
-whatever the number of documents, and pieces then look their places up.
+whatever the number of documents, and pieces then look their places up. Where whole pieces would leave much of a
+window empty, one more piece is cut to fill it, and what is left of that piece goes back among the others.
 """
 
 from __future__ import annotations
@@ -10,6 +11,7 @@ from __future__ import annotations
 import re
 import string
 import zlib
+from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass, field
 from functools import lru_cache
@@ -93,15 +95,15 @@ def word_ids(path: str) -> WordIds:
 
 
 _PIECES = ("doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, part int, "
-           "nth bigint")
+           "nth bigint, body binary")
 
 
 def token_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int, doc_id: str = "doc_id",
                  text: str = "text", keep_ids: bool = False) -> DataFrame:
     """Each document's ids with ``end_id`` after them, cut into pieces of at most ``window``.
 
-    ``nth`` numbers the pieces of one length inside their input partition ``part``. With ``keep_ids``, the ids
-    themselves come along.
+    ``nth`` numbers the pieces of one length inside their input partition ``part``. ``body`` holds the ids as
+    little-endian unsigned 32-bit numbers; pieces as long as the window have it with ``keep_ids`` only.
     """
 
     def cut(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
@@ -117,21 +119,21 @@ def token_pieces(docs: DataFrame, tokenizer_path: str, window: int, end_id: int,
                     piece = data[4 * start:4 * (start + window)]
                     length = len(piece) // 4
                     rows.append((key, start, length, zlib.crc32(piece), tokens, part, seen[length],
-                                 *([np.frombuffer(piece, "<i4")] if keep_ids else [])))
+                                 piece if keep_ids or length < window else None))
                     seen[length] += 1
-            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "nth",
-                                              *(["ids"] if keep_ids else [])])
+            yield pd.DataFrame(rows, columns=["doc_id", "start", "length", "ids_crc32", "doc_tokens", "part", "nth", "body"])
 
     source = docs.select(whole_id(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
-    return source.mapInPandas(cut, _PIECES + (", ids array<int>" if keep_ids else "")).withColumn("doc_id", real_id("doc_id"))
+    return source.mapInPandas(cut, _PIECES)
 
 
 @dataclass
 class Plan:
     """Where the pieces of each length go: one row for each length of each filling, as parallel lists.
 
-    Pieces ``first`` to ``first + each * times - 1`` of ``length`` fill ``times`` sequences from ``sequence`` on
-    with ``each`` pieces from ``offset`` on.
+    From rank ``first`` on, pieces of ``length`` fill sequences from ``sequence`` on with ``each`` pieces from
+    ``offset`` on. Only the first ``take`` tokens of a piece go there. If that is not all of it, the rest counts as
+    a piece of its own, with ranks from ``rest`` on among those of its length.
     """
 
     length: list[int] = field(default_factory=list)
@@ -139,6 +141,12 @@ class Plan:
     each: list[int] = field(default_factory=list)
     sequence: list[int] = field(default_factory=list)
     offset: list[int] = field(default_factory=list)
+    take: list[int] = field(default_factory=list)
+    rest: list[int] = field(default_factory=list)
+
+    def add(self, *row: int) -> None:
+        for column, value in zip(vars(self).values(), row, strict=True):
+            column.append(value)
 
 
 def fill_window(counts: dict[int, int], room: int) -> dict[int, int]:
@@ -164,30 +172,37 @@ def fill_window(counts: dict[int, int], room: int) -> dict[int, int]:
     return chosen
 
 
-def plan_windows(counts: dict[int, int], window: int) -> Plan:
+def plan_windows(counts: dict[int, int], window: int, spare: int = 0) -> Plan:
     """Fill sequences until no piece is left: the longest piece first, and beside it the best choice.
 
-    A filling is used as often as the counts allow, so every step uses up a length or is the last of its kind,
-    and the number of fillings depends on the window, not on the number of pieces.
+    If that leaves more than ``spare`` tokens of room, the longest of the other pieces is cut to fill it. A filling
+    is used as often as the counts allow, so the number of fillings depends on the window, not on the number of
+    pieces.
     """
     left = {length: n for length, n in counts.items() if n > 0}
-    used: dict[int, int] = {}
+    made, used = Counter(left), Counter()
     plan, sequence = Plan(), 0
     while left:
         longest = max(left)
         others = {**left, longest: left[longest] - 1}
-        chosen = fill_window(others, window - longest)
-        chosen[longest] = chosen.get(longest, 0) + 1
-        times = min(left[length] // n for length, n in chosen.items())
+        chosen = Counter(fill_window(others, window - longest))
+        chosen[longest] += 1
+        room = window - sum(length * n for length, n in chosen.items())
+        cut = max((length for length, n in left.items() if n > chosen[length]), default=0) if room > spare else 0
+        needed = chosen + Counter([cut] if cut else [])
+        times = min(left[length] // n for length, n in needed.items())
         offset = 0
         for length, n in sorted(chosen.items(), reverse=True):
-            plan.length.append(length)
-            plan.first.append(used.get(length, 0))
-            plan.each.append(n)
-            plan.sequence.append(sequence)
-            plan.offset.append(offset)
-            offset += length * n
-            used[length] = used.get(length, 0) + n * times
+            if n:
+                plan.add(length, used[length], n, sequence, offset, length, 0)
+                offset += length * n
+                used[length] += n * times
+        if cut:
+            plan.add(cut, used[cut], 1, sequence, offset, room, made[cut - room])
+            used[cut] += times
+            made[cut - room] += times
+            left[cut - room] = left.get(cut - room, 0) + times
+        for length, n in needed.items():
             left[length] -= n * times
             if not left[length]:
                 del left[length]
@@ -195,33 +210,70 @@ def plan_windows(counts: dict[int, int], window: int) -> Plan:
     return plan
 
 
-def pack(pieces: DataFrame, window: int) -> DataFrame:
-    """``pieces`` (of :func:`token_pieces`, stored) with the ``sequence_id`` and ``offset`` of each."""
+class Places:
+    """Looks up where a plan puts pieces, by their lengths and their ranks among pieces of that length."""
+
+    def __init__(self, plan: Plan) -> None:
+        rows = pd.DataFrame(vars(plan), dtype=np.int64).sort_values(["length", "first"])
+        self._order = rows.length.to_numpy() * (1 << 48) + rows["first"].to_numpy()
+        self._rows = {name: rows[name].to_numpy() for name in rows}
+
+    def find(self, length: np.ndarray, rank: np.ndarray) -> pd.DataFrame:
+        """``piece`` (its position in the input), ``skip`` and ``take`` (the part of it), ``sequence_id``, ``offset``."""
+        piece, skip, found = np.arange(len(length)), np.zeros(len(length), np.int64), []
+        while len(piece) or not found:
+            at = np.searchsorted(self._order, length * (1 << 48) + rank, side="right") - 1
+            row = {name: values[at] for name, values in self._rows.items()}
+            nth = rank - row["first"]
+            found.append(pd.DataFrame({
+                "piece": piece, "skip": skip, "take": row["take"], "sequence_id": row["sequence"] + nth // row["each"],
+                "offset": row["offset"] + nth % row["each"] * length}))
+            more = row["take"] < length
+            piece, skip, length = piece[more], (skip + row["take"])[more], (length - row["take"])[more]
+            rank = (row["rest"] + nth)[more]
+        return pd.concat(found, ignore_index=True)
+
+
+def pack(pieces: DataFrame, window: int, spare: int, keep_ids: bool = False) -> DataFrame:
+    """``pieces`` (of :func:`token_pieces`, stored), cut further where the plan says so, with ``sequence_id`` and ``offset``."""
     per_part = pieces.groupBy("part", "length").agg(F.count("*").alias("pieces"))
     before = F.sum("pieces").over(Window.partitionBy("length").orderBy("part")) - F.col("pieces")
     starts = per_part.select("part", "length", before.alias("before"))
     counts = {r.length: r.pieces for r in pieces.groupBy("length").agg(F.count("*").alias("pieces")).collect()}
-    plan = pd.DataFrame(vars(plan_windows(counts, window)), dtype=np.int64).sort_values(["length", "first"])
-    length, first, each, sequence, offset = (plan[c].to_numpy() for c in ("length", "first", "each", "sequence", "offset"))
-    order = length * (1 << 48) + first
-
-    @F.pandas_udf("sequence_id bigint, offset bigint")
-    def place(piece_length: pd.Series, rank: pd.Series) -> pd.DataFrame:
-        at = np.searchsorted(order, piece_length.to_numpy() * (1 << 48) + rank.to_numpy(), side="right") - 1
-        nth = rank.to_numpy() - first[at]
-        return pd.DataFrame({"sequence_id": sequence[at] + nth // each[at],
-                             "offset": offset[at] + nth % each[at] * length[at]})
+    places = Places(plan_windows(counts, window, spare))
 
+    def place(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            if batch.empty:
+                continue
+            found = places.find(batch.length.to_numpy(), batch["rank"].to_numpy())
+            whole = batch.iloc[found.piece].reset_index(drop=True)
+            cut = (found["take"] < whole.length).to_numpy()
+            if keep_ids or cut.any():
+                wanted = np.full(len(cut), True) if keep_ids else cut
+                bodies = [body[4 * skip:4 * (skip + take)] for body, skip, take in
+                          zip(whole.body[wanted], found["skip"][wanted], found["take"][wanted])]
+                whole.loc[wanted, "ids_crc32"] = [zlib.crc32(body) for body in bodies]
+            yield pd.DataFrame({
+                "doc_id": whole.doc_id, "start": whole.start + found["skip"], "length": found["take"],
+                "ids_crc32": whole.ids_crc32, "doc_tokens": whole.doc_tokens, "sequence_id": found.sequence_id,
+                "offset": found.offset, **({"ids": [np.frombuffer(body, "<i4") for body in bodies]} if keep_ids else {})})
+
+    columns = "doc_id bigint, start bigint, length bigint, ids_crc32 bigint, doc_tokens bigint, sequence_id bigint, offset bigint"
     return (pieces.join(starts, ["part", "length"])
-            .withColumn("place", place(F.col("length"), F.col("nth") + F.col("before")))
-            .select(*(c for c in pieces.columns if c not in ("part", "nth")), "place.*"))
+            .select("doc_id", "start", "length", "ids_crc32", "doc_tokens", (F.col("nth") + F.col("before")).alias("rank"), "body")
+            .mapInPandas(place, columns + (", ids array<int>" if keep_ids else ""))
+            .withColumn("doc_id", real_id("doc_id")))
 
 
 def pack_documents(docs: DataFrame, tokenizer_path: str, window: int = 2048, end_id: int = 1,
-                   doc_id: str = "doc_id", text: str = "text", keep_ids: bool = False) -> DataFrame:
+                   doc_id: str = "doc_id", text: str = "text", keep_ids: bool = False, spare: float = 0.01) -> DataFrame:
     """All documents as pieces of sequences of at most ``window`` tokens, with little room left over.
 
-    A null or empty text is the single ``end_id``; repeated rows are packed one by one; an empty table gives no
-    rows; other columns are ignored. The only values brought to Spark's driver are the counts of each length.
+    Every sequence but the last is full up to a share of ``spare``; a document is cut only where it is longer than
+    the window or where whole pieces would leave more room than that. A null or empty text is the single
+    ``end_id``; repeated rows are packed one by one; an empty table gives no rows; other columns are ignored. The
+    only values brought to Spark's driver are the counts of each length.
     """
-    return pack(stored(token_pieces(docs, tokenizer_path, window, end_id, doc_id, text, keep_ids), "pieces"), window)
+    pieces = stored(token_pieces(docs, tokenizer_path, window, end_id, doc_id, text, keep_ids), "pieces")
+    return pack(pieces, window, int(window * spare), keep_ids)

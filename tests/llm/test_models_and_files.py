@@ -85,29 +85,38 @@ def test_magic_bytes_inside_a_record_start_no_record():
     assert [r for a, b in zip(cuts, cuts[1:]) for r in warc.records_in(File(), a, b)] == [record] * 3
 
 
+def _packed(counts, window, spare):
+    """Where every piece goes, and how full each sequence is; checks that nothing is lost and no gap is left."""
+    lengths = np.repeat(list(counts), list(counts.values()))
+    ranks = np.concatenate([np.arange(n) for n in counts.values()])
+    found = packing.Places(packing.plan_windows(counts, window, spare)).find(lengths, ranks)
+    for piece, parts in found.sort_values("skip").groupby("piece"):
+        assert [*parts["skip"], lengths[piece]] == [0, *parts["take"].cumsum()]
+    ends: dict[int, int] = {}
+    for row in found.sort_values(["sequence_id", "offset"]).itertuples():
+        assert row.offset == ends.get(row.sequence_id, 0)
+        ends[row.sequence_id] = row.offset + row.take
+    assert max(ends.values()) <= window and sorted(ends) == list(range(len(ends)))
+    return found, ends
+
+
 def test_windows_are_filled_without_gaps():
     counts = {n: random.randint(0, 50) for n in range(1, 101)}
-    plan = packing.plan_windows(counts, 100)
-    placed = [(s, o, n) for n, each, seq, off, times in _fillings(plan, counts) for t in range(times)
-              for k in range(each) for s, o in [(seq + t, off + k * n)]]
-    assert Counter(n for *_, n in placed) == Counter({n: c for n, c in counts.items() if c})
-    ends: dict[int, int] = {}
-    for s, o, n in sorted(placed):
-        assert o == ends.get(s, 0)
-        ends[s] = o + n
-    assert max(ends.values()) <= 100
+    # So much room may be left that no piece is cut.
+    found, ends = _packed(counts, 100, spare=100)
+    assert len(found) == sum(counts.values())
     # Room is left only where no piece that was still to be placed would have fitted.
     shortest_later = 101
-    for fill in sorted({s for s in plan.sequence}, reverse=True):
+    for fill in sorted(ends, reverse=True):
         assert 100 - ends[fill] < shortest_later
-        shortest_later = min(shortest_later, *(n for s, _, n in placed if s == fill))
+        shortest_later = min(shortest_later, found["take"][found.sequence_id == fill].min())
 
 
-def _fillings(plan, counts):
-    rows = list(zip(plan.length, plan.first, plan.each, plan.sequence, plan.offset))
-    for i, (length, first, each, sequence, offset) in enumerate(rows):
-        later = [r[1] for r in rows[i + 1:] if r[0] == length]
-        yield length, each, sequence, offset, ((later[0] if later else counts[length]) - first) // each
+@pytest.mark.parametrize("counts", [{55: 10_000}, {70: 3, 51: 900, 99: 41}, {100: 5, 60: 1}, {1: 7},
+                                    {n: 3 * n % 17 for n in range(40, 101)}], ids=str)
+def test_pieces_are_cut_where_whole_ones_leave_room(counts):
+    _, ends = _packed(counts, 100, spare=1)
+    assert all(end >= 99 for sequence, end in ends.items() if sequence < len(ends) - 1)
 
 
 def test_packed_ids_are_the_tokenizers(texts):
@@ -116,6 +125,11 @@ def test_packed_ids_are_the_tokenizers(texts):
     path = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
     tokenizer = Tokenizer.from_file(path)
     got = packing.pack_documents(texts, path, window=16, keep_ids=True).toPandas()
+    filled = got.groupby("sequence_id").length.sum()
+    assert (filled[filled.index < len(filled) - 1] == 16).all()
+    plain = packing.pack_documents(texts, path, window=16).toPandas()
+    keys = ["doc_id", "start", "length", "ids_crc32", "sequence_id", "offset"]
+    assert sorted(plain[keys].fillna(-1).itertuples(index=False)) == sorted(got[keys].fillna(-1).itertuples(index=False))
     assert (got.ids_crc32 == [zlib.crc32(np.asarray(i, "<u4").tobytes()) for i in got.ids]).all()
     whole = {i: [t for ids in g.sort_values("start").ids for t in ids] for i, g in got[got.doc_id != 5].groupby("doc_id")}
     for row in texts.where("doc_id <> 5").collect():
