@@ -1,9 +1,10 @@
 """Language-model scores from n-gram counts in a log-frequency Bloom filter.
 
 An n-gram seen ``c`` times is entered once for each step of the logarithm of ``c``; probing it with rising step
-numbers until one is missing gives the count back, rounded down to its step. The filter grows with the n-grams up
-to a size that can be sent to every task. Beyond that it holds those above the lowest count for which there is
-room. The counts of rarer ones are joined to the texts; having few occurrences, none of them is a hot key.
+numbers until one is missing gives the count back, rounded down to its step. The filter grows with the n-grams.
+While it is small enough it is sent to every task. Beyond that its slices stay spread over tasks: every task knows
+what the filter says about the most frequent n-grams, and the others are sent to their slices. Scores are the same
+either way.
 """
 
 from __future__ import annotations
@@ -29,8 +30,8 @@ _CHUNK_CHARS = 2 << 20
 
 @dataclass(frozen=True)
 class FilterModel:
-    """``order``-grams in a filter of at most ``most_bytes`` with ``probes`` bits per entry and ``room`` bits for
-    each on average at least. Counts rise by factors of two. A word's probability is ``trust`` parts its share
+    """``order``-grams in a filter with ``probes`` bits per entry and ``room`` bits for each on average at least. No
+    task gets more than ``most_bytes`` of it. Counts rise by factors of two. A word's probability is ``trust`` parts its share
     after the words before it and the rest its share at one word less. The ``common`` most frequent tokens have
     their exact counts in every task; the counts of others are joined."""
 
@@ -115,17 +116,15 @@ def _step() -> Column:
     return F.floor(F.log2("count")).cast("int")
 
 
-def build_filter(counts: DataFrame, how: FilterModel) -> tuple[np.ndarray, int]:
-    """The filter's bytes for ``counts`` (size, gram, count), and the lowest step of the counts that it holds.
+def _own_slice(slices: int) -> Column:
+    return F.shiftright(F.shiftrightunsigned("gram", 32) * slices, 32).cast("int")
+
+
+def build_filter(counts: DataFrame, slices: int, how: FilterModel) -> DataFrame:
+    """The filter's slices ``n`` with their ``bits``, for ``counts`` (size, gram, count); slices without entries are missing.
 
     Each slice is put together in one streaming task.
     """
-    steps = {r.step: r.grams for r in counts.groupBy(_step().alias("step")).agg(F.count("*").alias("grams")).collect()}
-    lowest, entries = 0, sum((s + 1) * n for s, n in steps.items())
-    while entries * how.room > 8 * how.most_bytes:
-        entries -= (lowest + 1) * steps.get(lowest, 0)
-        lowest += 1
-    slices = max(1, -(-entries * how.room >> _SLICE_BITS))
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         parts: dict[int, np.ndarray] = {}
@@ -140,13 +139,69 @@ def build_filter(counts: DataFrame, how: FilterModel) -> tuple[np.ndarray, int]:
                     np.bitwise_or.at(own, where[a:b] - n * _SLICE_BYTES, np.uint8(1) << (at[a:b] & np.uint64(7)).astype(np.uint8))
         yield pd.DataFrame({"n": list(parts), "bits": [p.tobytes() for p in parts.values()]})
 
-    own_slice = F.shiftright(F.shiftrightunsigned("gram", 32) * slices, 32)
-    made = (counts.where(_step() >= lowest).select("gram", _step().alias("step"))
-            .repartition(own_slice).mapInPandas(fill, "n int, bits binary"))
-    whole = np.zeros(slices * _SLICE_BYTES, np.uint8)
-    for part in made.collect():
-        whole[part.n * _SLICE_BYTES:(part.n + 1) * _SLICE_BYTES] = np.frombuffer(part.bits, np.uint8)
-    return whole, lowest
+    return (counts.select("gram", _step().alias("step"))
+            .repartition(_own_slice(slices)).mapInPandas(fill, "n int, bits binary"))
+
+
+def read_slices(grams: DataFrame, made: DataFrame, slices: int, how: FilterModel) -> DataFrame:
+    """``gram`` and ``steps`` for those of the different ``grams`` that the filter holds, each read where its slice is."""
+
+    def read(own: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
+        if own.empty or part.empty:
+            return pd.DataFrame({"gram": np.zeros(0, np.int64), "steps": np.zeros(0, np.int64)})
+        steps = stored_steps(own.gram.to_numpy().view(np.uint64), np.frombuffer(part.bits[0], np.uint8), how)
+        return pd.DataFrame({"gram": own.gram, "steps": steps})[steps > 0]
+
+    return (grams.select("gram", _own_slice(slices).alias("n")).groupBy("n").cogroup(made.groupBy("n"))
+            .applyInPandas(read, "gram bigint, steps int"))
+
+
+@dataclass(frozen=True)
+class WholeFilter:
+    """All slices of a filter."""
+
+    bits: np.ndarray
+    how: FilterModel
+    complete = True
+
+    def steps(self, grams: np.ndarray) -> np.ndarray:
+        return stored_steps(grams, self.bits, self.how)
+
+
+@dataclass(frozen=True)
+class FrequentGrams:
+    """What a filter says about the most frequent n-grams, in order of their hashes; 0 for any other."""
+
+    grams: np.ndarray
+    held: np.ndarray
+    complete = False
+
+    def steps(self, grams: np.ndarray) -> np.ndarray:
+        if not len(self.grams):
+            return np.zeros(len(grams), np.int64)
+        own = grams.view(np.int64)
+        at = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
+        return np.where(self.grams[at] == own, self.held[at], 0).astype(np.int64)
+
+
+def for_every_task(counts: DataFrame, how: FilterModel) -> tuple[WholeFilter | FrequentGrams, DataFrame, int]:
+    """What every task gets of the filter for ``counts``, the filter's slices, and their number."""
+    kinds = {r.step: r.grams for r in counts.groupBy(_step().alias("step")).agg(F.count("*").alias("grams")).collect()}
+    slices = max(1, -(-sum((s + 1) * n for s, n in kinds.items()) * how.room >> _SLICE_BITS))
+    made = build_filter(counts, slices, how)
+    if slices * _SLICE_BYTES <= how.most_bytes:
+        whole = np.zeros(slices * _SLICE_BYTES, np.uint8)
+        for part in made.collect():
+            whole[part.n * _SLICE_BYTES:(part.n + 1) * _SLICE_BYTES] = np.frombuffer(part.bits, np.uint8)
+        return WholeFilter(whole, how), made, slices
+    made = stored(made, "filter-slices")
+    # A hash and its steps take 9 bytes.
+    lowest, size = max(kinds, default=0) + 1, 0
+    while lowest > 0 and size + 9 * kinds.get(lowest - 1, 0) <= how.most_bytes:
+        lowest -= 1
+        size += 9 * kinds.get(lowest, 0)
+    known = read_slices(counts.where(_step() >= lowest), made, slices, how).toPandas().sort_values("gram")
+    return FrequentGrams(known.gram.to_numpy(np.int64), known.steps.to_numpy(np.int8)), made, slices
 
 
 def _middle(steps: np.ndarray) -> np.ndarray:
@@ -170,13 +225,14 @@ def _shifted(values: np.ndarray, starts: np.ndarray, first: float | np.uint64) -
     return moved
 
 
-def _with_rare_grams(scored: DataFrame, rare: DataFrame, bits: Broadcast, whole: float, how: FilterModel) -> DataFrame:
-    """``scored`` with the tokens added whose n-grams the filter lacks, by the counts in ``rare``.
+def _with_rare_grams(scored: DataFrame, made: DataFrame, slices: int, held: Broadcast, whole: float,
+                     how: FilterModel) -> DataFrame:
+    """``scored`` with the tokens added for which some n-gram has to be read from its slice.
 
-    ``unsure`` holds the n-grams that end at each such token, then those before it.
+    ``unsure`` holds the n-grams that end at each such token, then those before it; ``asked`` those to be read.
     """
-    found = (scored.select("row", F.explode(F.array_distinct("unsure")).alias("gram"))
-             .join(rare.select("gram", (_step() + 1).alias("steps")), "gram")
+    asked = scored.select("row", F.explode("asked").alias("gram"))
+    found = (asked.join(read_slices(asked.select("gram").distinct(), made, slices, how), "gram")
              .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("gram", "steps"))).alias("found"))
              .select("row", F.col("found.gram").alias("grams"), F.col("found.steps").alias("steps")))
 
@@ -184,17 +240,17 @@ def _with_rare_grams(scored: DataFrame, rare: DataFrame, bits: Broadcast, whole:
         for batch in batches:
             more = []
             for unsure, grams, steps in zip(batch.unsure, batch.grams, batch.steps):
-                held = stored_steps(unsure.view(np.uint64), bits.value, how)
+                known = held.value.steps(unsure.view(np.uint64))
                 if grams is not None:
                     at = np.minimum(np.searchsorted(grams, unsure), len(grams) - 1)
-                    held = np.where((held == 0) & (grams[at] == unsure), steps[at], held)
-                counts = list(_middle(held).reshape(-1, 2 * how.order - 1).T)
+                    known = np.where((known == 0) & (grams[at] == unsure), steps[at], known)
+                counts = list(_middle(known).reshape(-1, 2 * how.order - 1).T)
                 more.append(_log_chances(counts[:how.order], counts[how.order:], whole, how).sum())
             yield batch[["row"]].assign(more=more)
 
     rest = (scored.where(F.size("unsure") > 0).select("row", "unsure").join(found, "row", "left")
             .mapInPandas(finish, "row bigint, more double"))
-    return stored(scored.drop("unsure").join(rest, "row", "left")
+    return stored(scored.drop("unsure", "asked").join(rest, "row", "left")
                   .withColumn("score", F.col("score") + F.coalesce("more", F.lit(0.0))).drop("more"), "scored-texts")
 
 
@@ -212,8 +268,8 @@ def score_texts(docs: DataFrame, training: DataFrame, how: FilterModel = FilterM
     tokens = counts.where("size = 1").select("gram", "count")
     totals = tokens.agg(F.sum("count").alias("n"), F.count("*").alias("v")).first()
     total, kinds = totals.n or 0, totals.v
-    filled, lowest = build_filter(counts, how)
-    bits = spark.sparkContext.broadcast(filled)
+    own_part, made, slices = for_every_task(counts, how)
+    held = spark.sparkContext.broadcast(own_part)
     common = tokens.orderBy(F.desc("count"), "gram").limit(how.common).toPandas().sort_values("gram")
     known = spark.sparkContext.broadcast((common.gram.to_numpy(), common["count"].to_numpy()))
     whole = max(total, 1) + 0.1 * (kinds + 1)
@@ -225,7 +281,7 @@ def score_texts(docs: DataFrame, training: DataFrame, how: FilterModel = FilterM
         end, (common_grams, common_counts) = hashes([_END])[0], known.value
         # What stands before a text: end tokens.
         pads = np.concatenate(_grams([np.full(how.order, end)], how.order, end)).reshape(how.order, -1)[:-1, 0]
-        pad_counts = _middle(stored_steps(pads, bits.value, how))
+        pad_counts = _middle(held.value.steps(pads))
         for part in _chunks(batches):
             arrays = _token_arrays(part.text, hashes)
             ends = _ends(arrays)
@@ -234,18 +290,21 @@ def score_texts(docs: DataFrame, training: DataFrame, how: FilterModel = FilterM
             seen = []
             for own in grams:
                 different, back = np.unique(own, return_inverse=True)
-                seen.append(_middle(stored_steps(different, bits.value, how))[back])
+                seen.append(_middle(held.value.steps(different))[back])
                 if len(seen) == 1:
                     at = np.minimum(np.searchsorted(common_grams, different.view(np.int64)), max(len(common_grams) - 1, 0))
                     found = common_grams[at] == different.view(np.int64) if len(common_grams) else np.zeros(len(at), bool)
                     exact = np.where(found, common_counts[at] if len(common_grams) else 0, 0)[back]
             before = [_shifted(own, starts, pad) for own, pad in zip(seen, pad_counts)]
             chances = _log_chances(seen, before, whole, how)
-            unsure = np.any([own == 0 for own in (*seen, *before)], axis=0) & (lowest > 0)
+            missing = np.stack([own == 0 for own in (*seen, *before)], axis=1)
+            unsure = missing.any(axis=1) & (not held.value.complete)
             chances[unsure] = 0
             involved = np.stack([own[unsure] for own in grams] + [
                 _shifted(own, starts, pad)[unsure] for own, pad in zip(grams, pads)], axis=1).view(np.int64)
             cuts = np.cumsum(np.add.reduceat(unsure.astype(np.int64), starts))[:-1]
+            involved = np.split(involved, cuts)
+            asked = [np.unique(part[gone]) for part, gone in zip(involved, np.split(missing[unsure], cuts))]
             rare = exact == 0
             base = np.where(rare, 0, np.log10((exact + 0.1) / whole))
             others = [own[rare[a:b]].view(np.int64) for own, a, b in zip(arrays, starts, ends)]
@@ -253,15 +312,15 @@ def score_texts(docs: DataFrame, training: DataFrame, how: FilterModel = FilterM
                 "row": row + np.arange(len(part)), "doc_id": part.doc_id.to_numpy(),
                 "n_tokens": ends - starts, "n_common": np.add.reduceat((~rare).astype(np.int64), starts),
                 "common_score": np.add.reduceat(base, starts), "score": np.add.reduceat(chances, starts),
-                "others": others, "unsure": [part.ravel() for part in np.split(involved, cuts)]})
+                "others": others, "unsure": [part.ravel() for part in involved], "asked": asked})
             row += len(part)
 
     # Written out, so that row numbers stay the same for both uses.
     scored = stored(docs.select(whole_id(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
                     .mapInPandas(rate, "row bigint, doc_id bigint, n_tokens bigint, n_common bigint, common_score double, "
-                                       "score double, others array<bigint>, unsure array<bigint>"), "scored-texts")
-    if lowest:
-        scored = _with_rare_grams(scored, counts.where(_step() < lowest), bits, whole, how)
+                                       "score double, others array<bigint>, unsure array<bigint>, asked array<bigint>"), "scored-texts")
+    if not own_part.complete:
+        scored = _with_rare_grams(scored, made, slices, held, whole, how)
     term = F.log10((F.col("count") + 0.1) / F.lit(whole))
     rest = (scored.select("row", F.explode("others").alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("times"))
             .join(tokens, "gram").groupBy("row").agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * term).alias("rare_score")))

@@ -38,17 +38,22 @@ def test_exact_token_scores_with_frequent_and_rare_tokens(texts):
     assert unknown.agg({"n_known": "sum"}).first()[0] == 0
 
 
-@pytest.mark.parametrize("order", [1, 2, 3])
-def test_scores_are_the_same_when_the_filter_lacks_rare_counts(texts, order):
+@pytest.mark.parametrize("order, room", [(1, 8), (2, 1 << 12), (3, 1 << 12)])
+def test_scores_are_the_same_when_the_filter_is_spread_over_tasks(texts, order, room):
     training = texts.where("doc_id % 3 <> 0")
-    # So much room for each entry that only frequent n-grams fit.
-    small = count_filter.FilterModel(order=order, most_bytes=1 << 20, room=1 << 17)
-    counts = count_filter.count_grams(training, small)
-    assert count_filter.build_filter(counts, small)[1] > 1
     whole, parts = ([(r.doc_id or -1, r.score) for r in count_filter.score_texts(texts, training, how).collect()]
-                    for how in (count_filter.FilterModel(order=order, room=1 << 12), small))
+                    for how in (count_filter.FilterModel(order=order, room=room),
+                                count_filter.FilterModel(order=order, room=room, most_bytes=200)))
     for a, b in zip(sorted(whole), sorted(parts), strict=True):
-        assert a[0] == b[0] and a[1] == pytest.approx(b[1])
+        assert a[0] == b[0] and a[1] == pytest.approx(b[1], rel=1e-12)
+
+
+def test_a_spread_filter_gives_the_same_false_counts(spark, sf01):
+    # At the usual room, some n-grams that were never seen seem to be in the filter: on either way the same ones.
+    docs = read_table(spark, sf01, "documents")
+    whole, parts = ({r.doc_id: r.score for r in count_filter.score_texts(docs, docs.where("doc_id % 10 <> 0"), how).collect()}
+                    for how in (count_filter.FilterModel(), count_filter.FilterModel(most_bytes=20_000)))
+    assert len(whole) > 900 and parts == pytest.approx(whole, rel=1e-12)
 
 
 def test_held_out_toxicity(spark, sf01):
