@@ -1,9 +1,9 @@
 """Removing every stretch of text that stands somewhere earlier, by induced suffix sorting.
 
 A stretch counts from ``length`` bytes on. Each window of that length has an anchor, its block of bytes with the
-smallest hash, so equal windows have equal anchors. Only anchors that occur twice or more matter. The text from
-those on is sorted by Spark, whose sorter keeps runs on disk and merges them, and neighbours get the length of
-their common prefix. The order of the suffixes that start before an anchor is then induced from there: one byte
+smallest hash, so equal windows have equal anchors, and equal text on the longer side of it. Only anchors that occur
+twice or more with the same text on one side matter. The text from those on is sorted by Spark, whose sorter keeps
+runs on disk and merges them, and neighbours get the length of their common prefix. The order of the suffixes that start before an anchor is then induced from there: one byte
 further left, suffixes stay together if that byte is the same and the common prefix still reaches far enough.
 """
 
@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from belated.llm.common import by_size, real_id, stored, whole_id
 from belated.llm.shingles import mix
-from belated.llm.slot_map import SlotMap
+from belated.llm.slot_map import SlotMap, map_bits
 
 _ANCHOR = 32
 _PLACE_BITS = 24
@@ -57,17 +57,49 @@ def _lowest(values: np.ndarray, width: int) -> np.ndarray:
     return np.minimum(values[:len(values) - (width - done)], values[width - done:]) if width > done else values
 
 
-def anchored_runs(data: np.ndarray, length: int) -> tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]:
-    """Runs of windows with one anchor: its hash and place, and the first and last window's start."""
-    none = np.empty(0, np.int64)
+@dataclass(frozen=True)
+class Runs:
+    """Runs of windows with one anchor: its hash and place, and the first and last window's start.
+
+    Windows up to ``turn`` reach at least as far to the left of the anchor as the hash ``before`` covers, later ones
+    at least as far to the right as ``after`` does.
+    """
+
+    anchor: np.ndarray
+    place: np.ndarray
+    first: np.ndarray
+    last: np.ndarray
+    turn: np.ndarray
+    before: np.ndarray
+    after: np.ndarray
+
+    def sides(self) -> np.ndarray:
+        """The hashes of all sides that some window covers."""
+        return np.concatenate((self.before[self.first <= self.turn], self.after[self.last > self.turn]))
+
+    def shared(self, sides: SlotMap) -> Runs:
+        """The runs cut to windows with a side in ``sides``, without those that have none left."""
+        first = np.where(sides.may_hold(self.before), self.first, np.maximum(self.first, self.turn + 1))
+        last = np.where(sides.may_hold(self.after), self.last, np.minimum(self.last, self.turn))
+        some = first <= last
+        return Runs(*(values[some] for values in (self.anchor, self.place, first, last, self.turn, self.before, self.after)))
+
+
+def anchored_runs(data: np.ndarray, length: int) -> Runs:
+    """The runs of windows of ``length`` bytes in ``data``."""
     if len(data) < length:
-        return np.empty(0, np.uint64), none, none, none
+        whole, hashed = np.empty(0, np.int64), np.empty(0, np.uint64)
+        return Runs(hashed, whole, whole, whole, whole, hashed, hashed)
     hashes = _rolled(data, _ANCHOR)
     mask = np.uint64((1 << _PLACE_BITS) - 1)
     packed = _lowest((hashes & ~mask) | np.arange(len(hashes), dtype=np.uint64), length - _ANCHOR + 1)
     first = np.flatnonzero(np.concatenate(([True], packed[1:] != packed[:-1])))
     place = (packed[first] & mask).astype(np.int64)
-    return hashes[place], place, first, np.append(first[1:], len(packed)) - 1
+    half, anchor = (length - _ANCHOR) // 2, hashes[place]
+    # Where a side would pass the end of the text, no window covers it.
+    left, right = hashes[np.maximum(place - half, 0)], hashes[np.minimum(place + half, len(hashes) - 1)]
+    return Runs(anchor, place, first, np.append(first[1:], len(packed)) - 1, place - half,
+                mix(anchor * np.uint64(0x9E3779B97F4A7C15) + left), mix(anchor * np.uint64(0xC2B2AE3D27D4EB4F) + right))
 
 
 def _parts(text: bytes, length: int) -> Iterator[tuple[int, np.ndarray]]:
@@ -152,28 +184,37 @@ def repeated_stretches(docs: DataFrame, how: Repeats = Repeats()) -> DataFrame:
     """``doc_id``, ``text_id``, ``start``, ``end`` of stretches of ``docs`` (doc_id, text_id, data) that stand
     earlier: in a document with a smaller id, or in the same one before. Stretches may overlap."""
     length = how.length
+    # Which anchors are too frequent for one task is estimated from one in so many of their places.
+    every = max(1, how.group // 1000)
 
-    def anchors(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        for batch in batches:
-            found = [anchored_runs(part, length)[0] for text in batch.data for _, part in _parts(text, length)]
-            kinds, counts = np.unique(np.concatenate(found), return_counts=True)
-            yield pd.DataFrame({"hash": kinds.view(np.int64), "n": counts})
+    def counted(hashes: np.ndarray, anchor: bool) -> pd.DataFrame:
+        kinds, counts = np.unique(hashes, return_counts=True)
+        return pd.DataFrame({"anchor": anchor, "hash": kinds.view(np.int64), "n": counts})
 
-    seen = docs.select("data").mapInPandas(anchors, "hash bigint, n bigint").groupBy("hash").agg(F.sum("n").alias("n"))
-    frequent = stored(seen.where("n > 1"), "shared-anchors")
-    shared = docs.sparkSession.sparkContext.broadcast(SlotMap(frequent.select("hash"), _MAP_BITS))
+    def sides(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in by_size(batches, "data", _TOGETHER):
+            found = [anchored_runs(part, length) for text in batch.data for _, part in _parts(text, length)]
+            yield counted(np.concatenate([runs.sides() for runs in found]), False)
+            anchors = np.concatenate([runs.anchor for runs in found])
+            yield counted(anchors[mix(anchors + np.arange(len(anchors), dtype=np.uint64)) % np.uint64(every) == 0], True)
+
+    seen = (docs.select("data").mapInPandas(sides, "anchor boolean, hash bigint, n bigint")
+            .groupBy("anchor", "hash").agg(F.sum("n").alias("n")))
+    frequent = stored(seen.where(F.when(F.col("anchor"), F.col("n") * every > how.group).otherwise(F.col("n") > 1)),
+                      "shared-sides")
+    repeated = frequent.where("NOT anchor").select("hash")
+    shared = docs.sparkSession.sparkContext.broadcast(SlotMap(repeated, map_bits(repeated.count())))
 
     def surroundings(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        """The text around shared anchors; what repeats inside a part of a batch is told apart at once."""
+        """The text around anchors with a shared side; what repeats inside a part of a batch is told apart at once."""
         for batch in by_size(batches, "data", _TOGETHER):
             first: dict[bytes, tuple[int, int]] = {}
             rows = []
             for key, text_id, text in batch.sort_values("doc_id")[["doc_id", "text_id", "data"]].itertuples(index=False):
                 for offset, part in _parts(text, length):
-                    hashes, place, start, last = anchored_runs(part, length)
-                    may = shared.value.may_hold(hashes)
-                    for h, p, a, b in zip(hashes[may].view(np.int64).tolist(), (place[may] + offset).tolist(),
-                                          (start[may] + offset).tolist(), (last[may] + offset).tolist()):
+                    runs = anchored_runs(part, length).shared(shared.value)
+                    for h, p, a, b in zip(runs.anchor.view(np.int64).tolist(), (runs.place + offset).tolist(),
+                                          (runs.first + offset).tolist(), (runs.last + offset).tolist()):
                         whole = text[a:b + length]
                         if first.setdefault(whole, (key, a)) < (key, a):
                             # Known already: it only passes through, by a key that spreads over all tasks.
@@ -200,7 +241,7 @@ def repeated_stretches(docs: DataFrame, how: Repeats = Repeats()) -> DataFrame:
 
     around = docs.mapInPandas(surroundings, "anchor bigint, tail binary, head binary, doc_id bigint, text_id bigint, "
                                             "place bigint, end bigint")
-    crowded = SlotMap(frequent.where(F.col("n") > how.group).select("hash"), _MAP_BITS)
+    crowded = SlotMap(frequent.where("anchor").select("hash"), _MAP_BITS)
     if crowded.empty:
         return around.repartition("anchor").sortWithinPartitions("anchor", "tail").mapInPandas(induce, _SPAN)
     marked = around.withColumn("crowded", crowded.flag(F.col("anchor")) & F.col("tail").isNotNull())

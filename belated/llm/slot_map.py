@@ -10,6 +10,11 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def map_bits(hashes: int) -> int:
+    """``bits`` for a :class:`SlotMap` of so many hashes: one slot in 16 or fewer is in use, until it takes 64 MB."""
+    return min(max((16 * hashes).bit_length(), 20), 29)
+
+
 class SlotMap:
     """Says for a 64-bit hash that it is not in a set, or may be. The more hashes, the more often it may be."""
 

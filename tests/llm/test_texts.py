@@ -136,6 +136,20 @@ def test_repeats_are_removed_byte_by_byte(docs, how):
     assert repeated_text.remove_repeats(docs.limit(0)).count() == 0
 
 
+def test_phrases_below_the_length_share_no_side_of_an_anchor():
+    # Made-up bytes: 50 texts with one phrase of 60 bytes, then the same with one of 100.
+    random = np.random.default_rng(7)
+    for size, shared in ((60, False), (100, True)):
+        phrase = random.integers(0, 256, size).astype(np.uint8)
+        texts = [np.concatenate((random.integers(0, 256, 200), phrase, random.integers(0, 256, 200))).astype(np.uint8)
+                 for _ in range(50)]
+        runs = [repeated_text.anchored_runs(text, 100) for text in texts]
+        anchors, sides = (np.concatenate(found) for found in ([r.anchor for r in runs], [r.sides() for r in runs]))
+        assert len(np.unique(anchors)) < len(anchors)
+        assert (np.unique(sides, return_counts=True)[1].max() == 50) == shared
+        assert shared or len(np.unique(sides)) == len(sides)
+
+
 @pytest.mark.parametrize("how", [signature_join.Similarity(3, 90), signature_join.Similarity(5, 80),
                                  signature_join.Similarity(3, 80, block=4)], ids=str)
 def test_near_duplicates_equal_a_comparison_of_all_pairs(docs, how):
