@@ -14,7 +14,6 @@ from dataclasses import dataclass
 
 import numpy as np
 import pandas as pd
-from pyspark import Broadcast
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
@@ -144,16 +143,20 @@ def build_filter(counts: DataFrame, slices: int, how: FilterModel) -> DataFrame:
 
 
 def read_slices(grams: DataFrame, made: DataFrame, slices: int, how: FilterModel) -> DataFrame:
-    """``gram`` and ``steps`` for those of the different ``grams`` that the filter holds, each read where its slice is."""
+    """What the filter says about the different ``grams``, each read where its slice is: one row for each slice ``n``.
+
+    ``grams`` holds the slice's n-grams in order as unsigned 64-bit numbers, ``held`` their steps as bytes.
+    """
 
     def read(own: pd.DataFrame, part: pd.DataFrame) -> pd.DataFrame:
-        if own.empty or part.empty:
-            return pd.DataFrame({"gram": np.zeros(0, np.int64), "steps": np.zeros(0, np.int64)})
-        steps = stored_steps(own.gram.to_numpy().view(np.uint64), np.frombuffer(part.bits[0], np.uint8), how)
-        return pd.DataFrame({"gram": own.gram, "steps": steps})[steps > 0]
+        if own.empty:
+            return pd.DataFrame({"n": [], "grams": [], "held": []})
+        asked = np.sort(own.gram.to_numpy().view(np.uint64))
+        steps = np.zeros(len(asked)) if part.empty else stored_steps(asked, np.frombuffer(part.bits[0], np.uint8), how)
+        return pd.DataFrame({"n": own.n[:1], "grams": [asked.tobytes()], "held": [steps.astype(np.int8).tobytes()]})
 
     return (grams.select("gram", _own_slice(slices).alias("n")).groupBy("n").cogroup(made.groupBy("n"))
-            .applyInPandas(read, "gram bigint, steps int"))
+            .applyInPandas(read, "n int, grams binary, held binary"))
 
 
 @dataclass(frozen=True)
@@ -176,12 +179,23 @@ class FrequentGrams:
     held: np.ndarray
     complete = False
 
+    @classmethod
+    def gathered(cls, read: DataFrame) -> FrequentGrams:
+        """From stored rows of :func:`read_slices`. They come one partition at a time, each to its place."""
+        sizes = sorted(tuple(r) for r in read.select("n", F.octet_length("held")).collect())
+        ends = dict(zip((n for n, _ in sizes), np.cumsum([size for _, size in sizes]).tolist()))
+        total = sum(size for _, size in sizes)
+        grams, held = np.empty(total, np.uint64), np.empty(total, np.int8)
+        for row in read.toLocalIterator():
+            own = slice(ends[row.n] - len(row.held), ends[row.n])
+            grams[own], held[own] = np.frombuffer(row.grams, np.uint64), np.frombuffer(row.held, np.int8)
+        return cls(grams, held)
+
     def steps(self, grams: np.ndarray) -> np.ndarray:
         if not len(self.grams):
             return np.zeros(len(grams), np.int64)
-        own = grams.view(np.int64)
-        at = np.minimum(np.searchsorted(self.grams, own), len(self.grams) - 1)
-        return np.where(self.grams[at] == own, self.held[at], 0).astype(np.int64)
+        at = np.minimum(np.searchsorted(self.grams, grams), len(self.grams) - 1)
+        return np.where(self.grams[at] == grams, self.held[at], 0).astype(np.int64)
 
 
 def for_every_task(counts: DataFrame, how: FilterModel) -> tuple[WholeFilter | FrequentGrams, DataFrame, int]:
@@ -200,8 +214,8 @@ def for_every_task(counts: DataFrame, how: FilterModel) -> tuple[WholeFilter | F
     while lowest > 0 and size + 9 * kinds.get(lowest - 1, 0) <= how.most_bytes:
         lowest -= 1
         size += 9 * kinds.get(lowest, 0)
-    known = read_slices(counts.where(_step() >= lowest), made, slices, how).toPandas().sort_values("gram")
-    return FrequentGrams(known.gram.to_numpy(np.int64), known.steps.to_numpy(np.int8)), made, slices
+    known = stored(read_slices(counts.where(_step() >= lowest), made, slices, how), "frequent-n-grams")
+    return FrequentGrams.gathered(known), made, slices
 
 
 def _middle(steps: np.ndarray) -> np.ndarray:
@@ -225,30 +239,33 @@ def _shifted(values: np.ndarray, starts: np.ndarray, first: float | np.uint64) -
     return moved
 
 
-def _with_rare_grams(scored: DataFrame, made: DataFrame, slices: int, held: Broadcast, whole: float,
-                     how: FilterModel) -> DataFrame:
+def _with_rare_grams(scored: DataFrame, made: DataFrame, slices: int, whole: float, how: FilterModel) -> DataFrame:
     """``scored`` with the tokens added for which some n-gram has to be read from its slice.
 
-    ``unsure`` holds the n-grams that end at each such token, then those before it; ``asked`` those to be read.
+    ``asked`` holds the n-grams to be read, in order. ``unsure`` stands for the n-grams that end at each such token, then
+    those before it: a number is the place of one in ``asked``, or its steps below zero where those are known.
     """
+
+    def unpack(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        for batch in batches:
+            for grams, held in zip(batch.grams, batch.held):
+                yield pd.DataFrame({"gram": np.frombuffer(grams, np.int64), "steps": np.frombuffer(held, np.int8)})
+
     asked = scored.select("row", F.explode("asked").alias("gram"))
-    found = (asked.join(read_slices(asked.select("gram").distinct(), made, slices, how), "gram")
-             .groupBy("row").agg(F.sort_array(F.collect_list(F.struct("gram", "steps"))).alias("found"))
-             .select("row", F.col("found.gram").alias("grams"), F.col("found.steps").alias("steps")))
+    read = read_slices(asked.select("gram").distinct(), made, slices, how).mapInPandas(unpack, "gram bigint, steps tinyint")
+    found = asked.join(read, "gram").groupBy("row").agg(
+        F.sort_array(F.collect_list(F.struct("gram", "steps"))).alias("found")).select("row", F.col("found.steps").alias("steps"))
 
     def finish(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         for batch in batches:
             more = []
-            for unsure, grams, steps in zip(batch.unsure, batch.grams, batch.steps):
-                known = held.value.steps(unsure.view(np.uint64))
-                if grams is not None:
-                    at = np.minimum(np.searchsorted(grams, unsure), len(grams) - 1)
-                    known = np.where((known == 0) & (grams[at] == unsure), steps[at], known)
+            for unsure, steps in zip(batch.unsure, batch.steps):
+                known = np.where(unsure < 0, -unsure, steps[np.maximum(unsure, 0)]).astype(np.int64)
                 counts = list(_middle(known).reshape(-1, 2 * how.order - 1).T)
                 more.append(_log_chances(counts[:how.order], counts[how.order:], whole, how).sum())
             yield batch[["row"]].assign(more=more)
 
-    rest = (scored.where(F.size("unsure") > 0).select("row", "unsure").join(found, "row", "left")
+    rest = (scored.where(F.size("unsure") > 0).select("row", "unsure").join(found, "row")
             .mapInPandas(finish, "row bigint, more double"))
     return stored(scored.drop("unsure", "asked").join(rest, "row", "left")
                   .withColumn("score", F.col("score") + F.coalesce("more", F.lit(0.0))).drop("more"), "scored-texts")
@@ -281,30 +298,33 @@ def score_texts(docs: DataFrame, training: DataFrame, how: FilterModel = FilterM
         end, (common_grams, common_counts) = hashes([_END])[0], known.value
         # What stands before a text: end tokens.
         pads = np.concatenate(_grams([np.full(how.order, end)], how.order, end)).reshape(how.order, -1)[:-1, 0]
-        pad_counts = _middle(held.value.steps(pads))
+        pad_steps = held.value.steps(pads)
         for part in _chunks(batches):
             arrays = _token_arrays(part.text, hashes)
             ends = _ends(arrays)
             starts = np.concatenate(([0], ends[:-1]))
             grams = _grams(arrays, how.order, end)
-            seen = []
+            steps = []
             for own in grams:
                 different, back = np.unique(own, return_inverse=True)
-                seen.append(_middle(held.value.steps(different))[back])
-                if len(seen) == 1:
+                steps.append(held.value.steps(different)[back])
+                if len(steps) == 1:
                     at = np.minimum(np.searchsorted(common_grams, different.view(np.int64)), max(len(common_grams) - 1, 0))
                     found = common_grams[at] == different.view(np.int64) if len(common_grams) else np.zeros(len(at), bool)
                     exact = np.where(found, common_counts[at] if len(common_grams) else 0, 0)[back]
-            before = [_shifted(own, starts, pad) for own, pad in zip(seen, pad_counts)]
-            chances = _log_chances(seen, before, whole, how)
-            missing = np.stack([own == 0 for own in (*seen, *before)], axis=1)
-            unsure = missing.any(axis=1) & (not held.value.complete)
+            steps += [_shifted(own, starts, pad) for own, pad in zip(steps, pad_steps)]
+            counts = [_middle(own) for own in steps]
+            chances = _log_chances(counts[:how.order], counts[how.order:], whole, how)
+            unsure = np.any([own == 0 for own in steps], axis=0) & (not held.value.complete)
             chances[unsure] = 0
             involved = np.stack([own[unsure] for own in grams] + [
                 _shifted(own, starts, pad)[unsure] for own, pad in zip(grams, pads)], axis=1).view(np.int64)
             cuts = np.cumsum(np.add.reduceat(unsure.astype(np.int64), starts))[:-1]
             involved = np.split(involved, cuts)
-            asked = [np.unique(part[gone]) for part, gone in zip(involved, np.split(missing[unsure], cuts))]
+            asked, places = [], []
+            for ids, own in zip(involved, np.split(np.stack([own[unsure] for own in steps], axis=1), cuts)):
+                asked.append(np.unique(ids[own == 0]))
+                places.append(np.where(own == 0, np.searchsorted(asked[-1], ids), -own).astype(np.int32).ravel())
             rare = exact == 0
             base = np.where(rare, 0, np.log10((exact + 0.1) / whole))
             others = [own[rare[a:b]].view(np.int64) for own, a, b in zip(arrays, starts, ends)]
@@ -312,15 +332,15 @@ def score_texts(docs: DataFrame, training: DataFrame, how: FilterModel = FilterM
                 "row": row + np.arange(len(part)), "doc_id": part.doc_id.to_numpy(),
                 "n_tokens": ends - starts, "n_common": np.add.reduceat((~rare).astype(np.int64), starts),
                 "common_score": np.add.reduceat(base, starts), "score": np.add.reduceat(chances, starts),
-                "others": others, "unsure": [part.ravel() for part in involved], "asked": asked})
+                "others": others, "unsure": places, "asked": asked})
             row += len(part)
 
     # Written out, so that row numbers stay the same for both uses.
     scored = stored(docs.select(whole_id(doc_id).alias("doc_id"), F.coalesce(text, F.lit("")).alias("text"))
                     .mapInPandas(rate, "row bigint, doc_id bigint, n_tokens bigint, n_common bigint, common_score double, "
-                                       "score double, others array<bigint>, unsure array<bigint>, asked array<bigint>"), "scored-texts")
+                                       "score double, others array<bigint>, unsure array<int>, asked array<bigint>"), "scored-texts")
     if not own_part.complete:
-        scored = _with_rare_grams(scored, made, slices, held, whole, how)
+        scored = _with_rare_grams(scored, made, slices, whole, how)
     term = F.log10((F.col("count") + 0.1) / F.lit(whole))
     rest = (scored.select("row", F.explode("others").alias("gram")).groupBy("row", "gram").agg(F.count("*").alias("times"))
             .join(tokens, "gram").groupBy("row").agg(F.sum("times").alias("n_rare"), F.sum(F.col("times") * term).alias("rare_score")))

@@ -56,6 +56,17 @@ def test_a_spread_filter_gives_the_same_false_counts(spark, sf01):
     assert len(whole) > 900 and parts == pytest.approx(whole, rel=1e-12)
 
 
+def test_frequent_grams_come_in_packed_parts(texts, monkeypatch):
+    counts = count_filter.count_grams(texts, count_filter.FilterModel())
+    whole, _, _ = count_filter.for_every_task(counts, count_filter.FilterModel(room=1 << 12))
+    # Neither rows nor columns of single n-grams may gather at Spark's driver.
+    monkeypatch.setattr(type(texts), "toPandas", None)
+    part, _, _ = count_filter.for_every_task(counts, count_filter.FilterModel(room=1 << 12, most_bytes=1000))
+    assert 0 < len(part.grams) <= 1000 // 9 and part.grams.nbytes + part.held.nbytes == 9 * len(part.grams)
+    assert (part.grams[1:] > part.grams[:-1]).all()
+    assert part.steps(part.grams).all() and (part.steps(part.grams) == whole.steps(part.grams)).all()
+
+
 def test_held_out_toxicity(spark, sf01):
     docs, labels = read_table(spark, sf01, "documents"), read_table(spark, sf01, "labels")
     scores = toxicity.score(docs, toxicity.train(docs, labels.where("doc_id % 4 <> 2")))
