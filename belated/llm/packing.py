@@ -10,6 +10,7 @@ from __future__ import annotations
 
 import re
 import string
+import struct
 import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
@@ -30,6 +31,10 @@ _MARKS = string.punctuation.replace("'", "")
 _MARKED_WORD = re.compile(rf"([^\W\d_]+)([{re.escape(_MARKS)}]*)")
 
 
+def _packed(ids: list[int]) -> bytes:
+    return struct.pack(f"<{len(ids)}I", *ids)
+
+
 class Recent(dict):
     """Results of ``find`` by key, found when first asked for and kept while in use."""
 
@@ -76,11 +81,11 @@ class WordIds:
         return self._letters(part) if part.isascii() and part.isalpha() else self._whole(part)
 
     def _whole(self, text: str) -> bytes:
-        return np.array(self._tokenizer.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+        return _packed(self._tokenizer.encode(text, add_special_tokens=False).ids)
 
     def _letters(self, word: str) -> bytes:
         """The ids of lower-case ASCII letters, which need no clean-up first."""
-        return np.array([token.id for token in self._tokenizer.model.tokenize(word)], "<u4").tobytes()
+        return _packed([token.id for token in self._tokenizer.model.tokenize(word)])
 
     def encode(self, text: str) -> bytes:
         self._words.forget()
