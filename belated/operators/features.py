@@ -129,6 +129,52 @@ def report_totals(normalized: DataFrame, fixed: Sequence[str] = ("date", "sku_or
     return expanded.groupBy(*keys).agg(*[F.sum(m).cast("bigint").alias(m) for m in measures])
 
 
+def report_totals_in_place(normalized: DataFrame, fixed: Sequence[str] = ("date", "sku_or_item"),
+                           dims: Sequence[str] = CUBE_DIMENSIONS, measures: Sequence[str] = MEASURES,
+                           label: str = TOTAL_LABEL) -> DataFrame:
+    """The rows of :func:`report_totals` for large reports: cells are moved, not the many totals made of them.
+
+    The finest dimension, the last, has nearly as many totals as there are cells.  So
+    the cells of one of its values meet in one task first, and all totals that keep it
+    are added there, one dimension after the other.  They come out next to each other,
+    which keeps files small.  Totals over it are few once summed where they are made.
+
+    A row whose text is ``label`` counts in its total twice, as itself and as a part.
+    """
+    *coarse, finest = dims
+    near = normalized.repartition(*fixed, finest)
+
+    def labelled(dim: str) -> Column:
+        return F.col(dim).eqNullSafe(F.lit(label))
+
+    def amounts(dim: str) -> list[Column]:
+        return [(F.col(m) * F.when(labelled(dim), 2).otherwise(1)).alias(m) for m in measures]
+
+    keys = [*fixed, finest, *coarse]
+    same = Window.partitionBy(*keys)
+    rows = near.select(*keys, (F.row_number().over(same.orderBy(keys[-1])) == 1).alias("first"),
+                       *(F.sum(m).over(same).alias(m) for m in measures)).where("first").drop("first")
+    for dim in reversed(coarse):
+        others = [k for k in keys if k != dim]
+        group = Window.partitionBy(*others)
+        sums = rows.select(*keys, *measures, (F.row_number().over(group.orderBy(dim)) == 1).alias("first"),
+                           *(F.sum(amount).over(group).alias(f"total_{m}") for amount, m in zip(amounts(dim), measures)))
+        # Values of the finest dimension that read like its total are left to that total.  They are dropped here and
+        # not by a filter, which would reach the input and make the two parts of the report read it separately.
+        apart = ~labelled(finest) if dim == coarse[0] else F.lit(True)
+        own = F.struct(dim, *measures, (~labelled(dim) & apart).alias("kept"))
+        total = F.struct(F.lit(label).alias(dim), *(F.col(f"total_{m}").alias(m) for m in measures),
+                         (F.col("first") & apart).alias("kept"))
+        rows = sums.select(*others, F.inline(F.array(own, total))).where("kept").drop("kept")
+
+    variants = [F.struct(*((F.lit(label) if d not in keep else F.col(d)).alias(d) for d in coarse))
+                for keep in _subsets(coarse)]
+    report = [c for c in REPORT_KEYS if c in (*fixed, *dims)]
+    over_finest = near.select(*fixed, F.lit(label).alias(finest), *amounts(finest), F.inline(F.array(*variants))).groupBy(
+        *report).agg(*(F.sum(m).cast("bigint").alias(m) for m in measures))
+    return rows.select(*report, *(F.col(m).cast("bigint").alias(m) for m in measures)).unionByName(over_finest)
+
+
 def stage_mentions_by(mentions: DataFrame, keys: Sequence[str], stages: Sequence[str] = STAGES,
                       stage_columns: Sequence[str] | None = None) -> DataFrame:
     """Product mentions per stage for any grouping of mention rows (no all-stage requirement).

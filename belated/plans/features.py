@@ -10,7 +10,7 @@ from pyspark.sql import functions as F
 from belated.constants import MAX_LAG_DAYS, PRODUCT_KEYS, STAGES, TOKEN_SEPARATOR
 from belated.operators.events import affected_window, drop_late, product_mentions, project_events
 from belated.operators.features import (device_funnel, funnel, normalize_products, partial_counts, report_totals,
-                                        stage_mentions_by)
+                                        report_totals_in_place, stage_mentions_by)
 
 
 def feature_partials(events: DataFrame, keys: Iterable[str] = PRODUCT_KEYS, sep: str = TOKEN_SEPARATOR,
@@ -34,7 +34,7 @@ def mention_rows(events: DataFrame, keys: Iterable[str] = PRODUCT_KEYS, sep: str
 
 def report_from_partials(partials: DataFrame, require_all: bool = True, keep_null_keys: bool = False) -> DataFrame:
     """Funnel, normalising and 'All' totals over whatever partials are given."""
-    return report_totals(normalize_products(funnel(partials, require_all=require_all, keep_null_keys=keep_null_keys)))
+    return report_totals_in_place(normalize_products(funnel(partials, require_all=require_all, keep_null_keys=keep_null_keys)))
 
 
 def feature_report(partials: DataFrame, start, end=None, require_all: bool = True, keep_null_keys: bool = False,
@@ -55,7 +55,8 @@ def feature_report_from_events(events: DataFrame, start, end=None, keys: Iterabl
     Mentions feed the funnel's single aggregation directly (two shuffles in
     all), and the window and stage filters reach the event scan.
     """
-    return feature_report(mention_rows(events, keys, sep, max_lag), start, end, max_lag=max_lag)
+    window = affected_window(mention_rows(events, keys, sep, max_lag), start, end if end is not None else start, max_lag)
+    return report_totals(normalize_products(funnel(window)))
 
 
 def funnel_by_app_version(events: DataFrame, keys: Iterable[str] = PRODUCT_KEYS, sep: str = TOKEN_SEPARATOR,

@@ -76,6 +76,7 @@ def write_version(df: DataFrame, path: str, by: Sequence[str] = (), sort_by: Seq
     if by:
         write_partitioned(df, target, by, sort_by)
     else:
-        df.hint("rebalance").write.parquet(target)
+        # As the rows come: adaptive execution has merged small tasks, and moving whole reports again costs as much as making them.
+        df.write.parquet(target)
     mark, files = _hadoop_path(spark, target, _MARK)
     files.create(mark).close()

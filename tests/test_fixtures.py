@@ -3,9 +3,12 @@
 from __future__ import annotations
 
 import datetime as dt
+import itertools
+import re
 
 from pyspark.sql import functions as F
 
+from belated import schemas
 from belated.operators import events as ev
 from belated.operators import features as fe
 from belated.plans import features as fp
@@ -69,6 +72,25 @@ def test_cube_equals_fused_totals(spark):
     assert sorted(r.grouping_id for r in cube.where(F.col("sku_or_item") == "sku").collect()) == list(range(16))
 
 
+def test_totals_made_in_place_equal_the_cube(spark):
+    texts = ["All", "x", None]
+    cells = [(DAY, country, os, feature, value, kind, n % 7, n % 3 or None, n)
+             for n, (country, os, feature, value, kind) in enumerate(
+                 itertools.product(texts, texts, ["All", "wig"], ["All", "P", "Q"], ["sku", "item"])) if n % 5]
+    normalized = spark.createDataFrame(cells + cells[::4], schemas.FEATURE_REPORT)
+    assert_same_rows(spark_rows(fe.report_totals_in_place(normalized)),
+                     spark_rows(fe.consolidate(fe.cube_with_all(normalized))))
+
+
+def test_report_moves_cells_by_product_and_not_their_totals(spark):
+    report = fp.report_from_partials(fp.feature_partials(feature_fixture(spark)))
+    moved = re.findall(r"Exchange hashpartitioning\((.*?), \d+\)", report._jdf.queryExecution().executedPlan().toString())
+    by_columns = [re.findall(r"(\w+)#", keys) for keys in moved]
+    assert ["date", "sku_or_item", "value"] in by_columns
+    # All totals that keep the product id are made where its cells met.
+    assert not any({"country", "value", "sku_or_item"} <= set(columns) for columns in by_columns)
+
+
 def test_zero_fill_and_null_keys(spark):
     partials = fp.feature_partials(feature_fixture(spark))
     filled = {r[:6]: r[6:] for r in spark_rows(fp.feature_report(partials, DAY, DAY, require_all=False))}
