@@ -37,11 +37,13 @@ def event_stream(spark: SparkSession, landing: str, max_files_per_trigger: int |
     return reader.parquet(landing)
 
 
-def read_store(spark: SparkSession, path: str, schema: T.StructType, arrivals: Iterable | None = None) -> DataFrame:
+def read_store(spark: SparkSession, path: str, schema: T.StructType, arrivals: Iterable | None = None,
+               batch_id: int | None = None) -> DataFrame:
     """A stream store with its batch ids; empty before the first batch lands.
 
     With ``arrivals`` only those arrival-day folders are listed and read, so a
-    micro-batch's work does not grow with the number of batches stored.
+    micro-batch's work does not grow with the number of batches stored.  With
+    ``batch_id`` instead, only the rows which that micro-batch added.
     """
     full = with_batch(schema)
     target = path
@@ -50,6 +52,8 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType, arrivals: I
         if not days:
             return spark.createDataFrame([], full)
         target = f"{path}/received_date={{{','.join(d.isoformat() for d in days)}}}"
+    elif batch_id is not None:
+        target = f"{path}/received_date=*/{BATCH}={batch_id}"
     try:
         return spark.read.schema(full).option("basePath", path).parquet(target).select(*full.fieldNames())
     except AnalysisException as exc:
@@ -60,8 +64,10 @@ def read_store(spark: SparkSession, path: str, schema: T.StructType, arrivals: I
 
 def _write_batch(df: DataFrame, store: str, batch_id: int) -> None:
     # Leaves received_date=D/batch_id=N: a replay of the same batch replaces exactly its earlier attempt.
+    # Most bytes are product and device ids in hex digits, which zstd shortens and the default codec does not.
     (df.withColumn(BATCH, F.lit(batch_id).cast("bigint")).write.mode("overwrite")
-     .option("partitionOverwriteMode", "dynamic").partitionBy("received_date", BATCH).parquet(store))
+     .option("partitionOverwriteMode", "dynamic").option("compression", "zstd")
+     .partitionBy("received_date", BATCH).parquet(store))
 
 
 def _values(df: DataFrame, col: str) -> list:
@@ -93,20 +99,17 @@ class FeatureStoreUpdate:
 
     def __call__(self, batch: DataFrame, batch_id: int) -> None:
         spark = batch.sparkSession
-        partials = feature_partials(batch, self.keys, self.sep, self.max_lag).persist()
-        try:
-            _write_batch(partials, self.store, batch_id)
-            if self.report is None:
-                return
-            days = _values(partials, "date")
-            if not days:
-                return
-            stored = read_store(spark, self.store, schemas.FEATURE_PARTIALS,
-                                _arrivals_for(days, self.max_lag)).where(_dates_in("date", days))
-            fresh = report_from_partials(stored.drop(BATCH))
-            replace_partitions(spark, fresh, self.report, schemas.FEATURE_REPORT, ["date"], _dates_in("date", days))
-        finally:
-            partials.unpersist()
+        _write_batch(feature_partials(batch, self.keys, self.sep, self.max_lag), self.store, batch_id)
+        if self.report is None:
+            return
+        # Read back from the store, so that a large batch need not be kept in memory beside the work on it.
+        days = _values(read_store(spark, self.store, schemas.FEATURE_PARTIALS, batch_id=batch_id), "date")
+        if not days:
+            return
+        stored = read_store(spark, self.store, schemas.FEATURE_PARTIALS,
+                            _arrivals_for(days, self.max_lag)).where(_dates_in("date", days))
+        fresh = report_from_partials(stored.drop(BATCH))
+        replace_partitions(spark, fresh, self.report, schemas.FEATURE_REPORT, ["date"], _dates_in("date", days))
 
 
 def _null_safe(left: DataFrame, right: DataFrame, keys: Iterable[str]) -> Column:

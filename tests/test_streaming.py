@@ -3,7 +3,9 @@
 from __future__ import annotations
 
 import tempfile
+from pathlib import Path
 
+import pyarrow.parquet as pq
 import pytest
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -49,6 +51,21 @@ def test_replayed_batch_counts_once(spark, work):
     assert_same_rows(spark_rows(st.current_partials(spark, f"{work}/store")), spark_rows(fp.feature_partials(events)))
 
 
+def test_batches_are_stored_small_and_read_back_alone(spark, work):
+    events = feature_fixture(spark)
+    early = events.where(F.col("received_date") <= F.lit(D(2024, 1, 10)))
+    late = events.where(F.col("received_date") > F.lit(D(2024, 1, 10)))
+    store = f"{work}/store"
+    handler = st.FeatureStoreUpdate(store)
+    handler(early, 0)
+    handler(late, 1)
+    files = [pq.ParquetFile(path).metadata for path in Path(store).rglob("*.parquet")]
+    assert {file.row_group(0).column(0).compression for file in files} == {"ZSTD"}
+    second = st.read_store(spark, store, schemas.FEATURE_PARTIALS, batch_id=1).drop(st.BATCH)
+    assert_same_rows(spark_rows(second.select("value", "count")), spark_rows(fp.feature_partials(late).select("value", "count")))
+    assert st.read_store(spark, store, schemas.FEATURE_PARTIALS, batch_id=2).isEmpty()
+
+
 def test_repeated_upload_in_later_batch_adds_no_presence(spark, work):
     events = user_fixture(spark)
     landing, store, daily, report = f"{work}/landing", f"{work}/store", f"{work}/daily", f"{work}/report"
