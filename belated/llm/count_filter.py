@@ -18,7 +18,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from belated.llm.common import real_id, stored, whole_id
-from belated.llm.shingles import WordHashes, mix, plain_words
+from belated.llm.shingles import WordHashes, hashed_words, mix
 
 _END = b""
 #: Log2 of the bits in a slice. The filter is put together from slices, and an n-gram's bits all lie in one.
@@ -55,8 +55,8 @@ def _chunks(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
             yield part
 
 
-def _token_arrays(texts: pd.Series, hashes: WordHashes) -> list[np.ndarray]:
-    return [hashes([*plain_words(t), _END]) for t in texts]
+def _token_arrays(texts: pd.Series, end: np.uint64) -> list[np.ndarray]:
+    return [np.append(words, end) for words in hashed_words(texts)]
 
 
 def _grams(tokens: list[np.ndarray], order: int, end: np.uint64) -> list[np.ndarray]:
@@ -76,9 +76,9 @@ def _slice_of(grams: np.ndarray, slices: int) -> np.ndarray:
     return (grams >> np.uint64(32)) * np.uint64(slices) >> np.uint64(32)
 
 
-def _positions(grams: np.ndarray, step: int, slices: int, how: FilterModel) -> np.ndarray:
-    """The bits of each n-gram's entry for one step, as (probe, n-gram)."""
-    seeds = np.arange(how.probes, dtype=np.uint64)[:, None] + np.uint64(how.probes * step)
+def _positions(grams: np.ndarray, step: int | np.ndarray, slices: int, how: FilterModel) -> np.ndarray:
+    """The bits of each n-gram's entry for one step, or for a step of its own, as (probe, n-gram)."""
+    seeds = np.arange(how.probes, dtype=np.uint64)[:, None] + np.asarray(how.probes * step, np.uint64)
     places = mix(grams[None] + seeds * np.uint64(0xC2B2AE3D27D4EB4F)) >> np.uint64(64 - _SLICE_BITS)
     return (_slice_of(grams, slices) << np.uint64(_SLICE_BITS)) + places
 
@@ -99,10 +99,9 @@ def count_grams(docs: DataFrame, how: FilterModel, text: str = "text") -> DataFr
     """``size``, ``gram`` and ``count`` of every n-gram of ``docs`` up to the model's order, by hash."""
 
     def count(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        hashes = WordHashes()
-        end = hashes([_END])[0]
+        end = WordHashes()([_END])[0]
         for part in _chunks(batches):
-            for size, grams in enumerate(_grams(_token_arrays(part.text, hashes), how.order, end), 1):
+            for size, grams in enumerate(_grams(_token_arrays(part.text, end), how.order, end), 1):
                 kinds, counts = np.unique(grams, return_counts=True)
                 yield pd.DataFrame({"size": np.int32(size), "gram": kinds.view(np.int64), "count": counts})
 
@@ -126,17 +125,21 @@ def build_filter(counts: DataFrame, slices: int, how: FilterModel) -> DataFrame:
     """
 
     def fill(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
-        parts: dict[int, np.ndarray] = {}
+        place, parts = np.full(slices, -1), np.zeros((0, _SLICE_BYTES), np.uint8)
         for batch in batches:
-            grams, steps = batch.gram.to_numpy().view(np.uint64), batch.step.to_numpy()
-            for s in range(int(steps.max(initial=-1)) + 1):
-                at = np.unique(_positions(grams[steps >= s], s, slices, how))
-                where = (at >> np.uint64(3)).astype(np.int64)
-                for n in np.unique(where // _SLICE_BYTES).tolist():
-                    own = parts.setdefault(n, np.zeros(_SLICE_BYTES, np.uint8))
-                    a, b = np.searchsorted(where, [n * _SLICE_BYTES, (n + 1) * _SLICE_BYTES])
-                    np.bitwise_or.at(own, where[a:b] - n * _SLICE_BYTES, np.uint8(1) << (at[a:b] & np.uint64(7)).astype(np.uint8))
-        yield pd.DataFrame({"n": list(parts), "bits": [p.tobytes() for p in parts.values()]})
+            grams, entries = batch.gram.to_numpy().view(np.uint64), batch.step.to_numpy().astype(np.int64) + 1
+            own = np.unique(_slice_of(grams, slices)).astype(np.int64)
+            new = own[place[own] < 0]
+            place[new] = len(parts) + np.arange(len(new))
+            parts = np.concatenate([parts, np.zeros((len(new), _SLICE_BYTES), np.uint8)]) if len(new) else parts
+            steps = np.arange(entries.sum()) - np.repeat(np.cumsum(entries) - entries, entries)
+            at = _positions(np.repeat(grams, entries), steps, slices, how).ravel().astype(np.int64)
+            where, bit = place[at >> _SLICE_BITS] * _SLICE_BYTES + (at >> 3) % _SLICE_BYTES, at & 7
+            # One bit of the bytes at a time, so that entries which share a byte don't undo each other.
+            for n in range(8):
+                parts.reshape(-1)[where[bit == n]] |= np.uint8(1 << n)
+        held = np.flatnonzero(place >= 0)
+        yield pd.DataFrame({"n": held, "bits": [parts[k].tobytes() for k in place[held]]})
 
     return (counts.select("gram", _step().alias("step"))
             .repartition(_own_slice(slices)).mapInPandas(fill, "n int, bits binary"))
@@ -294,13 +297,13 @@ def score_texts(docs: DataFrame, training: DataFrame, how: FilterModel = FilterM
     def rate(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
         from pyspark import TaskContext
 
-        hashes, row = WordHashes(), TaskContext.get().partitionId() << 40
-        end, (common_grams, common_counts) = hashes([_END])[0], known.value
+        row = TaskContext.get().partitionId() << 40
+        end, (common_grams, common_counts) = WordHashes()([_END])[0], known.value
         # What stands before a text: end tokens.
         pads = np.concatenate(_grams([np.full(how.order, end)], how.order, end)).reshape(how.order, -1)[:-1, 0]
         pad_steps = held.value.steps(pads)
         for part in _chunks(batches):
-            arrays = _token_arrays(part.text, hashes)
+            arrays = _token_arrays(part.text, end)
             ends = _ends(arrays)
             starts = np.concatenate(([0], ends[:-1]))
             grams = _grams(arrays, how.order, end)

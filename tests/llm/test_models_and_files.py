@@ -13,7 +13,7 @@ from collections import Counter
 import numpy as np
 import pytest
 
-from belated.llm import count_filter, host_trust, packing, toxicity, warc
+from belated.llm import count_filter, host_trust, packing, shingles, toxicity, warc
 from belated.llm.common import read_table
 
 random.seed(3)
@@ -38,6 +38,28 @@ def test_exact_token_scores_with_frequent_and_rare_tokens(texts):
     assert unknown.agg({"n_known": "sum"}).first()[0] == 0
 
 
+def test_words_of_many_texts_have_the_hashes_of_single_words():
+    # Made up for the test, the broken characters too.
+    texts = ["", "The the\tTHE end\n", " \x0b", "12345678 123456789 1234567", "a\x00 a \x1c\x85\xa0b \u00c9t\u00c9",
+             "w" * 64 + " " + "w" * 65 + " " + "w" * 700, "\ud800 last"]
+    one_by_one = shingles.WordHashes()
+    for some in (texts, texts[:1], texts[-1:], texts[2:3] * 3):
+        found = shingles.hashed_words(some)
+        assert [own.tolist() for own in found] == [one_by_one(shingles.plain_words(text)).tolist() for text in some]
+
+
+def test_filter_keeps_every_entry_of_every_slice(spark):
+    how = count_filter.FilterModel()
+    counts = spark.range(30_000).selectExpr("xxhash64(id) AS gram", "1 + id % 9 AS count")
+    bits = np.zeros((3, 1 << 15), np.uint8)
+    for part in count_filter.build_filter(counts, 3, how).collect():
+        bits[part.n] = np.frombuffer(part.bits, np.uint8)
+    rows = counts.toPandas()
+    entered = np.floor(np.log2(rows["count"])) + 1
+    held = count_filter.stored_steps(rows.gram.to_numpy().view(np.uint64), bits.ravel(), how)
+    assert (held >= entered).all() and (held == entered).mean() > 0.8
+
+
 @pytest.mark.parametrize("order, room", [(1, 8), (2, 1 << 12), (3, 1 << 12)])
 def test_scores_are_the_same_when_the_filter_is_spread_over_tasks(texts, order, room):
     training = texts.where("doc_id % 3 <> 0")
